@@ -65,20 +65,32 @@ def paid_ratio(grain_stats: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def multi_grain_stats(orders: DataFrame, grains: Sequence[str] = ("day", "hour", "minute")) -> DataFrame:
-    """Several grains from one scan, one Expand and one shuffle.
+    """Several grains from one scan, in one result.
 
     Rows carry ``grain`` and the keys of that grain; keys of finer grains are
     null.  There is no grand-total row.
+
+    On a batch input the orders are first summed at the finest grain
+    requested (one hash aggregation over the raw rows), and the coarser
+    grains are rolled up from those sums, so the grouping-set expansion runs
+    over the per-minute rows, not over every order.  A streaming input is
+    expanded directly, since a stream allows one aggregation.
     """
+    keys = [c for c in ("day", "hour", "minute") if any(c in GRAINS[g] for g in grains)]
     sets = [list(GRAINS[g]) for g in grains]
-    grouped = orders.groupingSets(sets, "day", "hour", "minute").agg(
-        *measures(), F.grouping_id("day", "hour", "minute").alias("_gid"))
-    # grouping_id bits are (day, hour, minute); a set bit means "not grouped".
-    grain = (F.when(F.col("_gid") == 3, "day")
-             .when(F.col("_gid") == 1, "hour")
-             .when(F.col("_gid") == 0, "minute"))
-    return grouped.select(
-        grain.alias("grain"), "day", "hour", "minute", "total", "success", "fee")
+    if orders.isStreaming:
+        base, aggs = orders, measures()
+    else:
+        base = stats(orders, keys)
+        aggs = [F.sum(m).cast(T.LongType()).alias(m) for m in ("total", "success", "fee")]
+    depth = sum((F.lit(1) - F.grouping(c)) for c in keys)
+    grouped = base.groupingSets(sets, *keys).agg(*aggs, depth.alias("_depth"))
+    grain = (F.when(F.col("_depth") == 1, "day")
+             .when(F.col("_depth") == 2, "hour")
+             .when(F.col("_depth") == 3, "minute"))
+    cols = [F.col(c) if c in keys else F.lit(None).cast(T.StringType()).alias(c)
+            for c in ("day", "hour", "minute")]
+    return grouped.select(grain.alias("grain"), *cols, "total", "success", "fee")
 
 
 def cumulative_daily_fee(day_stats: DataFrame) -> DataFrame:
