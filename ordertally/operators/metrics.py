@@ -201,6 +201,24 @@ def approx_distinct_orders_daily(orders: DataFrame, rsd: float = 0.02) -> DataFr
             .agg(F.approx_count_distinct("orderid", rsd).cast(T.DoubleType()).alias("orders_estimate")))
 
 
+def course_daily_stats(orders: DataFrame) -> DataFrame:
+    """The three measures per day and course (a null course is its own group)."""
+    return stats(orders, ["day", "courseid"])
+
+
+def top_courses_daily(course_stats: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` courses with most paid revenue per day; ties by course text.
+
+    Ranked in hash shards of courses first, so a day with a huge catalogue
+    never sorts in one task.
+    """
+    from ordertally.operators.ranking import top_n_per_group
+
+    courses = course_stats.filter(F.col("courseid").isNotNull())
+    top = top_n_per_group(courses, ["day"], [F.col("fee").desc(), F.col("courseid").asc()], n, "courseid")
+    return top.select("day", "rank", "courseid", "fee", "success", "total")
+
+
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Fractional seconds from ``earlier`` to ``later``."""
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast(T.DoubleType()) / 1e6

@@ -13,21 +13,21 @@ from ordertally.sources.tables import counter_store, order_messages
 
 
 def _multi(spark: SparkSession, root: str) -> DataFrame:
-    return M.multi_grain_stats(O.measured_orders(order_messages(spark, root)), ("day", "hour"))
+    return M.multi_grain_stats(O.measured_orders(order_messages(spark, root, heavy_rows=True)), ("day", "hour"))
 
 
 def paid_count_kv(spark: SparkSession, root: str) -> DataFrame:
-    orders = O.measured_orders(order_messages(spark, root))
+    orders = O.measured_orders(order_messages(spark, root, heavy_rows=True))
     return C.paid_count_kv(M.daily_stats(orders))
 
 
 def daily_hash_kv(spark: SparkSession, root: str) -> DataFrame:
-    orders = O.measured_orders(order_messages(spark, root))
+    orders = O.measured_orders(order_messages(spark, root, heavy_rows=True))
     return C.daily_hash_kv(M.daily_stats(orders))
 
 
 def hourly_hash_kv(spark: SparkSession, root: str) -> DataFrame:
-    orders = O.measured_orders(order_messages(spark, root))
+    orders = O.measured_orders(order_messages(spark, root, heavy_rows=True))
     return C.hourly_hash_kv(M.hourly_stats(orders))
 
 

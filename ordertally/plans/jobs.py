@@ -71,7 +71,7 @@ def write_clean_orders(messages: DataFrame, path: str) -> None:
 
 def clean_orders_table(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "clean_orders_table")
-    write_clean_orders(order_messages(spark, root), path)
+    write_clean_orders(order_messages(spark, root, heavy_rows=True), path)
     return read_outcome(spark, path, "valid", CLEAN_ORDERS_SCHEMA).select(*CLEAN_ORDERS_SCHEMA.fieldNames())
 
 
@@ -100,7 +100,7 @@ def write_ingested_lines(lines: DataFrame, path: str) -> None:
 
 def access_log_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "access_log_ingest_job")
-    write_ingested_lines(access_lines(spark, root), path)
+    write_ingested_lines(access_lines(spark, root, heavy_rows=True), path)
     return read_outcome(spark, path, "parsed", INGESTED_SCHEMA)
 
 
@@ -128,7 +128,7 @@ def publish_orders(orders: DataFrame, topic_path: str) -> None:
 
 def order_producer_job(spark: SparkSession, root: str) -> DataFrame:
     topic_path = f"{run_dir(spark, 'order_producer_job')}/topic"
-    publish_orders(O.typed_orders(order_messages(spark, root)), topic_path)
+    publish_orders(O.typed_orders(order_messages(spark, root, heavy_rows=True)), topic_path)
     return spark.read.schema("key string, value string").parquet(topic_path)
 
 

@@ -10,37 +10,37 @@ from ordertally.sources.tables import order_messages
 
 
 def _measured(spark: SparkSession, root: str) -> DataFrame:
-    return O.measured_orders(order_messages(spark, root))
+    return O.measured_orders(order_messages(spark, root, heavy_rows=True))
 
 
 def decode_orders(spark: SparkSession, root: str) -> DataFrame:
-    return O.decode_orders(order_messages(spark, root)).select(
+    return O.decode_orders(order_messages(spark, root, heavy_rows=True)).select(
         "topic", "partition", "offset", "parsed",
         "time", "userid", "courseid", "fee", "flag", "orderid")
 
 
 def typed_orders(spark: SparkSession, root: str) -> DataFrame:
-    return O.typed_orders(order_messages(spark, root))
+    return O.typed_orders(order_messages(spark, root, heavy_rows=True))
 
 
 def order_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return O.order_rejects(order_messages(spark, root))
+    return O.order_rejects(order_messages(spark, root, heavy_rows=True))
 
 
 def time_buckets(spark: SparkSession, root: str) -> DataFrame:
-    return O.time_buckets(order_messages(spark, root))
+    return O.time_buckets(order_messages(spark, root, heavy_rows=True))
 
 
 def order_measures(spark: SparkSession, root: str) -> DataFrame:
-    return O.order_measures(order_messages(spark, root))
+    return O.order_measures(order_messages(spark, root, heavy_rows=True))
 
 
 def encode_orders(spark: SparkSession, root: str) -> DataFrame:
-    return O.encode_orders(O.typed_orders(order_messages(spark, root)))
+    return O.encode_orders(O.typed_orders(order_messages(spark, root, heavy_rows=True)))
 
 
 def preview_messages(spark: SparkSession, root: str) -> DataFrame:
-    return O.preview_messages(order_messages(spark, root), 10)
+    return O.preview_messages(order_messages(spark, root, heavy_rows=True), 10)
 
 
 def daily_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -105,13 +105,21 @@ def repeat_inflation_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_orderids(spark: SparkSession, root: str) -> DataFrame:
-    return M.duplicate_orderids(O.typed_orders(order_messages(spark, root)))
+    return M.duplicate_orderids(O.typed_orders(order_messages(spark, root, heavy_rows=True)))
 
 
 def approx_distinct_orders_daily(spark: SparkSession, root: str) -> DataFrame:
     return M.approx_distinct_orders_daily(_measured(spark, root))
 
 
+def course_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    return M.course_daily_stats(_measured(spark, root))
+
+
+def top_courses_daily(spark: SparkSession, root: str) -> DataFrame:
+    return M.top_courses_daily(M.course_daily_stats(_measured(spark, root)), 5)
+
+
 def order_lateness_report(spark: SparkSession, root: str) -> DataFrame:
     return M.order_lateness_report(_measured(spark, root))
 
@@ -290,3 +298,12 @@ CLEAN_ORDERS_TABLE_SQL = TYPED_ORDERS_SQL + """
 SELECT topic, "partition", "offset", "timestamp", "time", userid, courseid, orderid, fee, flag,
        day, hour, minute, event_time, paid, paid_fee FROM measured
 """
+
+COURSE_DAILY_STATS_SQL = TYPED_ORDERS_SQL + f"SELECT day, courseid, {_STATS} FROM measured GROUP BY day, courseid"
+
+TOP_COURSES_DAILY_SQL = TYPED_ORDERS_SQL + f"""
+, c AS (SELECT day, courseid, {_STATS} FROM measured WHERE courseid IS NOT NULL GROUP BY day, courseid)
+SELECT day, CAST(rank AS INTEGER) AS rank, courseid, fee, success, total FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY fee DESC, courseid) AS rank FROM c)
+WHERE rank <= 5
+"""

@@ -13,11 +13,11 @@ from ordertally.sources.tables import offset_commits, order_messages
 
 
 def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
-    return P.reject_reason_summary(O.classify_orders(order_messages(spark, root)))
+    return P.reject_reason_summary(O.classify_orders(order_messages(spark, root, heavy_rows=True)))
 
 
 def arrival_rate_per_minute(spark: SparkSession, root: str) -> DataFrame:
-    return P.arrival_rate_per_minute(O.classify_orders(order_messages(spark, root)))
+    return P.arrival_rate_per_minute(O.classify_orders(order_messages(spark, root, heavy_rows=True)))
 
 
 def committed_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +50,7 @@ def producer_resends(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_orders_daily(spark: SparkSession, root: str) -> DataFrame:
-    return M.approx_distinct_orders_daily(O.measured_orders(order_messages(spark, root)))
+    return M.approx_distinct_orders_daily(O.measured_orders(order_messages(spark, root, heavy_rows=True)))
 
 
 def batch_offset_ranges_table(spark: SparkSession, root: str) -> DataFrame:

@@ -10,32 +10,32 @@ from ordertally.sources.tables import documents, text_lines, word_blacklist
 
 
 def drop_blacklisted_words(spark: SparkSession, root: str) -> DataFrame:
-    return W.drop_blacklisted_words(text_lines(spark, root))
+    return W.drop_blacklisted_words(text_lines(spark, root, heavy_rows=True))
 
 
 def count_blacklisted_words(spark: SparkSession, root: str) -> DataFrame:
-    return W.count_blacklisted_words(text_lines(spark, root))
+    return W.count_blacklisted_words(text_lines(spark, root, heavy_rows=True))
 
 
 def blacklisted_counts_by_word(spark: SparkSession, root: str) -> DataFrame:
-    return W.blacklisted_counts_by_word(text_lines(spark, root))
+    return W.blacklisted_counts_by_word(text_lines(spark, root, heavy_rows=True))
 
 
 def table_blacklist_filter(spark: SparkSession, root: str) -> DataFrame:
-    return W.table_blacklist_filter(text_lines(spark, root), word_blacklist(spark, root))
+    return W.table_blacklist_filter(text_lines(spark, root, heavy_rows=True), word_blacklist(spark, root))
 
 
 def table_blacklist_counts(spark: SparkSession, root: str) -> DataFrame:
-    return W.table_blacklist_counts(text_lines(spark, root), word_blacklist(spark, root))
+    return W.table_blacklist_counts(text_lines(spark, root, heavy_rows=True), word_blacklist(spark, root))
 
 
 def dropped_tokens_by_source_day(spark: SparkSession, root: str) -> DataFrame:
-    return W.dropped_tokens_by_source_day(text_lines(spark, root))
+    return W.dropped_tokens_by_source_day(text_lines(spark, root, heavy_rows=True))
 
 
 def documents_blacklist_counts(spark: SparkSession, root: str) -> DataFrame:
     """Kept and removed tokens of the default blacklist over whole documents."""
-    docs = documents(spark, root).select(F.col("doc_id").alias("line_id"), "text")
+    docs = documents(spark, root, heavy_rows=True).select(F.col("doc_id").alias("line_id"), "text")
     return W.count_blacklisted_words(docs)
 
 

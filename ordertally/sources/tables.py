@@ -73,34 +73,66 @@ SCHEMAS = {
 }
 
 
+# Columns identifying a row (or a copy of it) in each table.
+ROW_KEYS = {
+    "order_messages": ("topic", "partition", "offset"),
+    "offset_commits": ("group_id", "topic", "partition", "committed_at"),
+    "access_lines": ("file", "line_no"),
+    "text_lines": ("line_id",),
+    "counter_store": ("key", "field"),
+    "documents": ("doc_id",),
+}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw table with its fixed schema (UTC session)."""
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Spread a scan over every core when the files give fewer splits than cores.
+
+    A table stored as one row group (or one unsplittable file) is read by one
+    task, which would then decode every message alone.  Such a scan is
+    hash-partitioned on its row key: deterministic on retry and even however
+    skewed the data.  Scans already split at least as finely as the cluster
+    are returned unchanged, so large inputs pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if not keys or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)
+
+
+def read_table(spark: SparkSession, root: str, name: str, heavy_rows: bool = False) -> DataFrame:
+    """Read one raw table with its fixed schema (UTC session).
+
+    ``heavy_rows`` marks reads followed by costly per-row work (JSON
+    decoding, log regexes, tokenizing); such scans are spread over all
+    cores when the files split too coarsely (see :func:`spread`).
+    """
     use_utc(spark)
     reader = spark.read
     schema = SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    df = reader.parquet(table_path(root, name))
+    return spread(df, ROW_KEYS.get(name, ())) if heavy_rows else df
 
 
-def order_messages(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "order_messages")
+def order_messages(spark: SparkSession, root: str, heavy_rows: bool = False) -> DataFrame:
+    return read_table(spark, root, "order_messages", heavy_rows)
 
 
 def offset_commits(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "offset_commits")
 
 
-def access_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "access_lines")
+def access_lines(spark: SparkSession, root: str, heavy_rows: bool = False) -> DataFrame:
+    return read_table(spark, root, "access_lines", heavy_rows)
 
 
-def text_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "text_lines")
+def text_lines(spark: SparkSession, root: str, heavy_rows: bool = False) -> DataFrame:
+    return read_table(spark, root, "text_lines", heavy_rows)
 
 
 def word_blacklist(spark: SparkSession, root: str) -> DataFrame:
@@ -111,5 +143,5 @@ def counter_store(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "counter_store")
 
 
-def documents(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "documents")
+def documents(spark: SparkSession, root: str, heavy_rows: bool = False) -> DataFrame:
+    return read_table(spark, root, "documents", heavy_rows)

@@ -1,5 +1,7 @@
 """Physical-plan checks: one JSON parse, pruned scans, no Python per row."""
 
+import re
+
 import pytest
 
 from ordertally.plans import logs as PL
@@ -25,9 +27,13 @@ def test_daily_stats_parses_once_and_shuffles_once(spark, data_dir):
     df = PO.daily_stats(spark, f"{data_dir}/sf0.001")
     text = plan_text(df)
     assert text.count("from_json(") == 1
-    assert text.count("Exchange hashpartitioning") == 1
-    assert "ReadSchema: struct<value:string>" in df._jdf.queryExecution().executedPlan().toJSON() or \
-        "struct<value:string>" in text
+    # one shuffle for the aggregation; a one-split sample adds one spreading shuffle
+    assert text.count("Exchange hashpartitioning(day") == 1
+    assert text.count("Exchange hashpartitioning") <= 2
+    read = re.search(r"ReadSchema: struct<([^>]*)>", text).group(1)
+    columns = {field.split(":")[0] for field in read.split(",")}
+    # the value, plus the row key when a one-split sample is spread over the cores
+    assert "value" in columns and columns <= {"value", "topic", "partition", "offset"}
 
 
 def test_counting_words_does_not_explode(spark, data_dir):
