@@ -110,7 +110,10 @@ def event_time(time: Column) -> Column:
         hours=part(9, 2), mins=part(11, 2),
         secs=part(13, 2).cast(T.DecimalType(16, 6)), timezone=F.lit("UTC"),
     )
-    return F.when(time.rlike(_FOURTEEN_DIGITS), stamp)
+    # make_timestamp reads second 60 as a leap second (the next minute);
+    # such a time is not a real one here.
+    real_second = F.substring(time, 13, 2) < F.lit("60")
+    return F.when(time.rlike(_FOURTEEN_DIGITS) & real_second, stamp)
 
 
 def paid(flag: Column) -> Column:

@@ -88,12 +88,14 @@ def test_time_buckets_without_calendar_check(spark):
         '{"time":"2025-09-10 12:00:00","fee":"1","flag":"1"}',
         '{"time":"202001091200","fee":"1","flag":"1"}',
         '{"time":"20200229235959","fee":"1","flag":"1"}',
+        '{"time":"20200109120060","fee":"1","flag":"1"}',
+        '{"time":"20200109240000","fee":"1","flag":"1"}',
     ])
     rows = O.with_buckets(O.typed_orders(msgs)).orderBy("offset").collect()
     assert [(r["day"], r["hour"], r["minute"]) for r in rows] == [
         ("20201399", "99", "61"), ("2025-09-", "10", " 1"), ("20200109", "12", "00"),
-        ("20200229", "23", "59")]
-    assert [r["event_time"] is None for r in rows] == [True, True, True, False]
+        ("20200229", "23", "59"), ("20200109", "12", "00"), ("20200109", "24", "00")]
+    assert [r["event_time"] is None for r in rows] == [True, True, True, False, True, True]
 
 
 def test_encode_round_trip(spark):
