@@ -4,45 +4,116 @@ Each micro-batch writes its rows under ``batch_id=<n>`` and overwrites that
 folder if the batch is retried, so a replay after a failure leaves one copy.
 Readers either add the per-batch rows (deltas) or keep the row of the
 latest batch per key (running totals).
+
+For current-state tables, :func:`compact` periodically writes a snapshot
+``snapshot_id=<n>`` holding the latest row per key as of batch ``n``;
+:func:`read_current` then reads the newest snapshot plus the batches after
+it, so a read never scans the whole history.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_BATCH_DIR = re.compile(r"batch_id=(\d+)$")
+_SNAPSHOT_DIR = re.compile(r"snapshot_id=(\d+)$")
+
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
 
 
+def snapshot_path(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/snapshot_id={batch_id}"
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write (or rewrite) one batch's rows."""
     df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
-    """All batches' rows with a ``batch_id`` column."""
-    if isinstance(schema, str):
-        schema = T._parse_datatype_string(schema)
+def _schema(schema: T.StructType | str) -> T.StructType:
+    return T._parse_datatype_string(schema) if isinstance(schema, str) else schema
+
+
+def _list(spark: SparkSession, root: str, pattern: re.Pattern) -> list[int]:
+    """Ids of the complete folders matching ``pattern`` under ``root``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    ids = []
+    for status in fs.listStatus(path):
+        m = pattern.search(status.getPath().getName())
+        if m and status.isDirectory() and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(m.group(1)))
+    return sorted(ids)
+
+
+def _read_dirs(spark: SparkSession, root: str, prefix: str, ids: Sequence[int],
+               schema: T.StructType) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).option("basePath", root).parquet(f"{root.rstrip('/')}/batch_id=*")
-    except Exception as err:  # no batch written yet
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+    if not ids:
+        return spark.createDataFrame([], full)
+    paths = [f"{root.rstrip('/')}/{prefix}={i}" for i in ids]
+    frames = [spark.read.schema(schema).parquet(p).withColumn("batch_id", F.lit(i).cast(T.LongType()))
+              for p, i in zip(paths, ids)]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType | str,
+                 after: int = -1, before: int | None = None) -> DataFrame:
+    """Rows of the batches with ``after < batch_id < before``, with ``batch_id``."""
+    schema = _schema(schema)
+    ids = [i for i in _list(spark, root, _BATCH_DIR) if i > after and (before is None or i < before)]
+    if not ids:
+        return _read_dirs(spark, root, "batch_id", [], schema)
+    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
+    every = spark.read.schema(full).option("basePath", root).parquet(f"{root.rstrip('/')}/batch_id=*")
+    return every.filter(F.col("batch_id").isin(ids))
 
 
 def latest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The row of the latest batch for each key (null keys group as values)."""
     values = [c for c in batches.columns if c not in keys and c != "batch_id"]
     latest = batches.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+        F.max_by(F.struct(*values, "batch_id"), F.col("batch_id")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values + ["batch_id"]])
+
+
+def read_current(spark: SparkSession, root: str, schema: T.StructType | str, keys: Sequence[str],
+                 before: int | None = None) -> DataFrame:
+    """Latest row per key over batches below ``before`` (all when None).
+
+    Reads the newest snapshot taken below ``before`` and only the batches
+    written after it.
+    """
+    schema = _schema(schema)
+    snaps = [i for i in _list(spark, root, _SNAPSHOT_DIR) if before is None or i < before]
+    base = snaps[-1] if snaps else -1
+    parts = read_batches(spark, root, schema, after=base, before=before)
+    if snaps:
+        parts = _read_dirs(spark, root, "snapshot_id", [base], schema).unionByName(parts)
+    return latest_rows(parts, keys).drop("batch_id")
+
+
+def compact(spark: SparkSession, root: str, schema: T.StructType | str, keys: Sequence[str],
+            batch_id: int, every: int) -> None:
+    """Every ``every`` batches, snapshot the current rows as of ``batch_id``."""
+    if every <= 0 or batch_id % every != every - 1:
+        return
+    current = read_current(spark, root, schema, keys, before=batch_id + 1)
+    current.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
 
 
 def summed_rows(batches: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:

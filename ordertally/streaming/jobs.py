@@ -51,10 +51,12 @@ class JobOptions:
     trigger: dict = field(default_factory=lambda: dict(DEFAULT_TRIGGER))
     after_write: BatchHook | None = None
     query_name: str | None = None
+    compact_every: int = 100
 
     def sub(self, name: str) -> "JobOptions":
         return JobOptions(f"{self.checkpoint.rstrip('/')}/{name}", self.trigger, self.after_write,
-                          f"{self.query_name}-{name}" if self.query_name else None)
+                          f"{self.query_name}-{name}" if self.query_name else None,
+                          self.compact_every)
 
 
 def _start(df: DataFrame, opts: JobOptions, sink: Callable[[DataFrame, int], None],
@@ -168,12 +170,17 @@ def start_running_totals(messages: DataFrame, totals: str, quarantine: str, opts
                          grains: Sequence[str] = ("day", "hour", "minute")) -> list[StreamingQuery]:
     """Totals per grain; each batch writes the buckets it changed."""
     stats = running_stats(messages, grains)
-    q = _start(stats, opts.sub("totals"), lambda b, i: V.write_batch(b, totals, i))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        V.write_batch(batch, totals, batch_id)
+        V.compact(batch.sparkSession, totals, TOTALS_SCHEMA, TOTALS_KEYS, batch_id, opts.compact_every)
+
+    q = _start(stats, opts.sub("totals"), sink)
     return [q, start_quarantine(messages, quarantine, opts.sub("quarantine"))]
 
 
 def read_running_totals(spark, totals: str) -> DataFrame:
-    return V.latest_rows(V.read_batches(spark, totals, TOTALS_SCHEMA), TOTALS_KEYS)
+    return V.read_current(spark, totals, TOTALS_SCHEMA, TOTALS_KEYS)
 
 
 def start_daily_paid_counter(messages: DataFrame, store: CounterStore, quarantine: str,
@@ -279,12 +286,17 @@ def start_filtered_word_count(lines: DataFrame, out: str, opts: JobOptions,
     observed = toks.observe("word_filter", F.count_if(listed).alias("removed"),
                             F.count(F.lit(1)).alias("tokens"))
     counts = observed.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return _start(counts, opts, lambda b, i: V.write_batch(b, out, i))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        V.write_batch(batch, out, batch_id)
+        V.compact(batch.sparkSession, out, WORDS_SCHEMA, ["word"], batch_id, opts.compact_every)
+
+    return _start(counts, opts, sink)
 
 
 def read_word_counts(spark, out: str, blacklist: Sequence[str] = DEFAULT_BLACKLIST) -> tuple[DataFrame, DataFrame]:
     """(kept word counts, one-row removed total) from the job's output."""
-    latest = V.latest_rows(V.read_batches(spark, out, WORDS_SCHEMA), ["word"])
+    latest = V.read_current(spark, out, WORDS_SCHEMA, ["word"])
     listed = F.col("word").isin(*blacklist)
     kept = latest.filter(~listed)
     removed = latest.filter(listed).agg(
@@ -315,8 +327,7 @@ def start_top_paths(lines: DataFrame, out: str, opts: JobOptions, n: int = 3,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        earlier = V.read_batches(spark, out, TOP_PATHS_SCHEMA).filter(F.col("batch_id") < batch_id)
-        current = V.latest_rows(earlier, ["window_start", "rank"])
+        current = V.read_current(spark, out, TOP_PATHS_SCHEMA, ["window_start", "rank"], before=batch_id)
         touched = batch.select("window_start").distinct()
         previous = current.join(touched, "window_start", "left_semi").select(
             "window_start", "path", "requests")
@@ -325,9 +336,10 @@ def start_top_paths(lines: DataFrame, out: str, opts: JobOptions, n: int = 3,
         top = top_n_per_group(candidates, ["window_start"],
                               [F.col("requests").desc(), F.col("path").asc()], n, "path")
         V.write_batch(top.select("window_start", "rank", "path", "requests"), out, batch_id)
+        V.compact(spark, out, TOP_PATHS_SCHEMA, ["window_start", "rank"], batch_id, opts.compact_every)
 
     return _start(counts, opts, sink)
 
 
 def read_top_paths(spark, out: str) -> DataFrame:
-    return V.latest_rows(V.read_batches(spark, out, TOP_PATHS_SCHEMA), ["window_start", "rank"])
+    return V.read_current(spark, out, TOP_PATHS_SCHEMA, ["window_start", "rank"])

@@ -29,8 +29,9 @@ def land(frames, folder):
         time.sleep(1.1)  # distinct modification times keep the order
 
 
-def opts(path, hook=None):
-    return J.JobOptions(checkpoint=f"{path}/checkpoint", trigger=dict(AVAILABLE_NOW), after_write=hook)
+def opts(path, hook=None, compact_every=100):
+    return J.JobOptions(checkpoint=f"{path}/checkpoint", trigger=dict(AVAILABLE_NOW), after_write=hook,
+                        compact_every=compact_every)
 
 
 def order_files(spark, scratch):
@@ -41,7 +42,7 @@ def order_files(spark, scratch):
 def test_stream_totals_equal_batch(spark, scratch):
     root = order_files(spark, scratch)
     stream = table_stream(spark, root, "order_messages", max_files_per_trigger=1)
-    J.await_all(J.start_running_totals(stream, f"{scratch}/totals", f"{scratch}/q", opts(scratch)))
+    J.await_all(J.start_running_totals(stream, f"{scratch}/totals", f"{scratch}/q", opts(scratch, compact_every=1)))
     got = J.read_running_totals(spark, f"{scratch}/totals")
     batch = envelope(spark, BATCH_0).unionByName(envelope(spark, BATCH_1, start_offset=100))
     assert rows_of(got) == rows_of(M.multi_grain_stats(O.measured_orders(batch)))
@@ -149,7 +150,8 @@ def test_top_paths_stream_equals_batch(spark, scratch):
     lines = spark.createDataFrame(rows, "file string, line_no bigint, line string")
     land([lines.filter(F.col("line_no") % 3 == k) for k in range(3)], f"{scratch}/in/access_lines.parquet")
     stream = table_stream(spark, f"{scratch}/in", "access_lines", max_files_per_trigger=1)
-    J.await_all([J.start_top_paths(stream, f"{scratch}/top", opts(scratch))])
+    J.await_all([J.start_top_paths(stream, f"{scratch}/top", opts(scratch, compact_every=2))])
+    assert os.path.isdir(f"{scratch}/top/snapshot_id=1")
     got = J.read_top_paths(spark, f"{scratch}/top")
     parsed = L.ingested_lines(lines)
     counts = (parsed.select(F.window("event_time", "1 hour", "15 minutes").start.alias("window_start"),
