@@ -126,6 +126,19 @@ def publish_orders(orders: DataFrame, topic_path: str) -> None:
      .write.mode("overwrite").parquet(topic_path))
 
 
+def publish_orders_to_kafka(orders: DataFrame, bootstrap_servers: str, topic: str) -> None:
+    """Publish encoded orders to a Kafka topic (needs the Kafka connector).
+
+    The Kafka writer flushes its producers when each task ends, so every
+    message is sent before the job returns.
+    """
+    (O.encode_orders(orders).select("key", "value")
+     .write.format("kafka")
+     .option("kafka.bootstrap.servers", bootstrap_servers)
+     .option("topic", topic)
+     .save())
+
+
 def order_producer_job(spark: SparkSession, root: str) -> DataFrame:
     topic_path = f"{run_dir(spark, 'order_producer_job')}/topic"
     publish_orders(O.typed_orders(order_messages(spark, root, heavy_rows=True)), topic_path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ordertally.session import use_utc
-from ordertally.sources.tables import SCHEMAS, table_path
+from ordertally.sources.tables import ROW_KEYS, SCHEMAS, table_path
 
 
 def kafka_order_stream(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str],
@@ -49,7 +49,9 @@ def table_stream(spark: SparkSession, root: str, name: str,
     """Read a landed table as a stream of its parquet files, oldest first.
 
     ``<root>/<name>.parquet`` may be a folder of part files (one micro-batch
-    per ``max_files_per_trigger`` files) or a single file.
+    per ``max_files_per_trigger`` files) or a single file.  A single file is
+    one split, so its rows are hash-spread over the cores on their row key
+    before any per-row work.
     """
     use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -58,7 +60,9 @@ def table_stream(spark: SparkSession, root: str, name: str,
     path = table_path(root, name)
     if _is_dir(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    single = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    keys = ROW_KEYS.get(name, ())
+    return single.repartition(spark.sparkContext.defaultParallelism, *keys) if keys else single
 
 
 def order_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
