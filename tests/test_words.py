@@ -38,3 +38,10 @@ def test_source_day_share(spark):
     assert (r["lines"], r["tokens"], r["dropped"], r["dropped_share"]) == (2, 2, 1, 0.5)
     empty = W.dropped_tokens_by_source_day(df.filter("text is null")).first()
     assert empty["dropped_share"] is None
+
+
+def test_documents_token_totals(spark, data_dir):
+    from ordertally.plans.words import documents_blacklist_counts
+
+    r = documents_blacklist_counts(spark, f"{data_dir}/sf0.01").first()
+    assert (r["kept"], r["dropped"]) == (387_371, 2_800)
