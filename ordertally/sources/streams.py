@@ -20,8 +20,13 @@ from ordertally.sources.tables import ROW_KEYS, SCHEMAS, table_path
 
 def kafka_order_stream(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str],
                        starting_offsets: str = "earliest",
-                       max_offsets_per_trigger: int | None = None) -> DataFrame:
-    """Subscribe to order topics on Kafka (needs the Kafka connector on the classpath)."""
+                       max_offsets_per_trigger: int | None = None,
+                       min_partitions: int | None = None) -> DataFrame:
+    """Subscribe to order topics on Kafka (needs the Kafka connector on the classpath).
+
+    ``min_partitions`` splits large topic partitions across more tasks, so a
+    hot partition is decoded by several cores.
+    """
     use_utc(spark)
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -30,6 +35,8 @@ def kafka_order_stream(spark: SparkSession, bootstrap_servers: str, topics: Sequ
               .option("failOnDataLoss", "true"))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     raw = reader.load()
     return raw.select(
         F.col("key").cast(T.StringType()).alias("key"),
