@@ -3,8 +3,10 @@
 Each aggregate is a single hash aggregation (partial per task, then final
 after one shuffle on the grouping keys), so a hot day or user only grows the
 map-side partial sums, never one task's input.  Inputs are the rows of
-:func:`ordertally.operators.orders.measured_orders`; every function works on
-a batch or a streaming DataFrame.
+:func:`ordertally.operators.orders.measured_orders`.  The grouped counters
+work on batch and streaming DataFrames alike; the reports that rank or
+accumulate over the grouped rows (month-to-date, peak hour, top courses)
+are batch-only.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordertally.operators.ranking import top_n_per_group
+
 GRAINS = {
     "day": ("day",),
     "hour": ("day", "hour"),
@@ -212,8 +216,6 @@ def top_courses_daily(course_stats: DataFrame, n: int = 5) -> DataFrame:
     Ranked in hash shards of courses first, so a day with a huge catalogue
     never sorts in one task.
     """
-    from ordertally.operators.ranking import top_n_per_group
-
     courses = course_stats.filter(F.col("courseid").isNotNull())
     top = top_n_per_group(courses, ["day"], [F.col("fee").desc(), F.col("courseid").asc()], n, "courseid")
     return top.select("day", "rank", "courseid", "fee", "success", "total")

@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordertally.operators import counters as C
 from ordertally.operators import logs as L
-from ordertally.operators import metrics as M
 from ordertally.operators import orders as O
 from ordertally.operators import topics as P
 from ordertally.plans.counters import counter_deltas

@@ -36,7 +36,9 @@ def test_offset_gaps_across_buckets(spark):
 def test_commits_lag_and_rewinds(spark):
     spec = [("t", 0, o, "k") for o in (0, 1, 2, 5, 6, 9)]
     msgs = messages(spark, spec)
-    c = lambda g, o, m: (g, "t", 0, o, T0 + dt.timedelta(minutes=m), None)
+    def c(group, offset, minute):
+        return (group, "t", 0, offset, T0 + dt.timedelta(minutes=minute), None)
+
     commits = spark.createDataFrame(
         [c("g1", 2, 1), c("g1", 6, 2), c("g1", 6, 2), c("g1", 3, 3), c("g1", -1, 4),
          c("g2", 10, 1), c("g3", -1, 1)], OFFSET_COMMITS_SCHEMA)
