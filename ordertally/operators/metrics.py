@@ -128,25 +128,32 @@ def peak_paid_hour_per_day(hour_stats: DataFrame) -> DataFrame:
             .select("day", "hour", "success", "total", "fee"))
 
 
-def window_stats(orders: DataFrame, size: str, slide: str | None = None) -> DataFrame:
+def window_stats(orders: DataFrame, size: str, slide: str | None = None,
+                 watermark: str | None = None) -> DataFrame:
     """Measures per epoch-aligned, half-open event-time window.
 
     Orders without an event time are left out.  With ``slide`` each order
-    falls in ``size / slide`` windows.
+    falls in ``size / slide`` windows.  Without ``watermark`` no order is too
+    late (a stream keeps every window's state); with one, a stream drops
+    orders later than the watermark and can finalize and forget windows.
     """
     timed = orders.filter(F.col("event_time").isNotNull())
+    if watermark:
+        timed = timed.withWatermark("event_time", watermark)
     win = F.window("event_time", size, slide) if slide else F.window("event_time", size)
     return (timed.groupBy(win.alias("w")).agg(*measures())
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "total", "success", "fee"))
 
 
-def tumbling_window_stats(orders: DataFrame, size: str = "10 minutes") -> DataFrame:
-    return window_stats(orders, size)
+def tumbling_window_stats(orders: DataFrame, size: str = "10 minutes",
+                          watermark: str | None = None) -> DataFrame:
+    return window_stats(orders, size, None, watermark)
 
 
-def sliding_window_stats(orders: DataFrame, size: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
-    return window_stats(orders, size, slide)
+def sliding_window_stats(orders: DataFrame, size: str = "1 hour", slide: str = "15 minutes",
+                         watermark: str | None = None) -> DataFrame:
+    return window_stats(orders, size, slide, watermark)
 
 
 def first_message_per_order(orders: DataFrame) -> DataFrame:

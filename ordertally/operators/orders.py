@@ -66,9 +66,26 @@ def rejected_orders(classified: DataFrame) -> DataFrame:
     )
 
 
-def typed_orders(messages: DataFrame) -> DataFrame:
-    """Valid orders with the fee as bigint; nothing is deduplicated."""
-    return valid_orders(classify_orders(messages))
+QUARANTINE = "quarantine"
+FAIL = "fail"
+
+
+def typed_orders(messages: DataFrame, on_error: str = QUARANTINE) -> DataFrame:
+    """Valid orders with the fee as bigint; nothing is deduplicated.
+
+    With ``on_error="quarantine"`` (the default) rejected messages are left
+    out (see :func:`order_rejects`); with ``on_error="fail"`` the first
+    rejected message fails the job, naming its position and reason.
+    """
+    classified = classify_orders(messages)
+    if on_error == FAIL:
+        where = F.concat_ws(" ", F.lit("rejected order message:"), F.col("reason"), F.lit("at"),
+                            F.col("topic"), F.col("partition").cast("string"), F.col("offset").cast("string"))
+        classified = classified.withColumn(
+            "reason", F.when(F.col("reason").isNotNull(), F.raise_error(where)).otherwise(F.col("reason")))
+    elif on_error != QUARANTINE:
+        raise ValueError(f"on_error must be {QUARANTINE!r} or {FAIL!r}")
+    return valid_orders(classified)
 
 
 def order_rejects(messages: DataFrame) -> DataFrame:

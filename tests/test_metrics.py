@@ -8,7 +8,7 @@ from ordertally.operators import counters as C
 from ordertally.operators import metrics as M
 from ordertally.operators import orders as O
 from tests.golden import BATCH_0, BATCH_1, DAILY, HASHES, MINUTES, PAID_COUNTERS, SLIDING_10_BY_5
-from tests.helpers import envelope, rows_of
+from tests.helpers import envelope, order, rows_of
 
 
 def golden(spark):
@@ -98,3 +98,36 @@ def test_cumulative_and_peak(spark):
             for r in M.peak_paid_hour_per_day(M.hourly_stats(orders)).collect()}
     assert peak["20200110"] == ("00", 3)
     assert peak["20200111"] == ("12", 0)
+
+
+def test_windows_on_a_stream_with_and_without_watermark(spark, scratch):
+    import os
+    import time
+
+    from ordertally.sources.streams import table_stream
+
+    folder = f"{scratch}/in/order_messages.parquet"
+    os.makedirs(folder)
+    # the late order (23:58) arrives two batches after the watermark passed its
+    # window: Spark drops late rows by the watermark of the previous batch
+    later = [order("o7", "20200111120000", 55, 0)]
+    late = [order("o6", "20200109235800", 7, 1)]
+    for i, batch in enumerate((BATCH_0, later, late)):
+        envelope(spark, batch, start_offset=100 * i).coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
+    results = {}
+    for name, mark in (("unbounded", None), ("bounded", "1 minute")):
+        stream = table_stream(spark, f"{scratch}/in", "order_messages", max_files_per_trigger=1)
+        stats = M.tumbling_window_stats(O.measured_orders(stream), "10 minutes", watermark=mark)
+        q = (stats.writeStream.outputMode("update").format("memory").queryName(f"win_{name}")
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        rows = spark.sql(f"SELECT * FROM win_{name}").collect()
+        latest = {}
+        for r in rows:
+            key = r["window_start"]
+            latest[key] = max(latest.get(key, (0, 0, 0)), (r["total"], r["success"], r["fee"]))
+        results[name] = latest
+    first = dt.datetime(2020, 1, 9, 23, 50)
+    assert results["unbounded"][first] == (3, 2, 107)
+    assert results["bounded"][first] == (2, 1, 100)

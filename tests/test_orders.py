@@ -111,3 +111,11 @@ def test_encode_round_trip(spark):
     keys = [r["key"] for r in encoded.orderBy("offset").collect()]
     assert keys == ["7", None]
     assert '"fee":"5"' in encoded.orderBy("offset").first()["value"]
+
+
+def test_strict_mode_fails_on_a_bad_message(spark):
+    good = envelope(spark, [BASE])
+    assert O.typed_orders(good, on_error="fail").count() == 1
+    with pytest.raises(Exception, match="bad_fee"):
+        O.typed_orders(envelope(spark, [BASE, '{"time":"20200109120000","fee":"x"}']),
+                       on_error="fail").collect()
