@@ -56,11 +56,27 @@ def day_hour_hash_kv(multi: DataFrame, prefix: str = HASH_PREFIX) -> DataFrame:
                        F.col("value").cast(T.LongType()).alias("value"))
 
 
-def all_counters_kv(multi: DataFrame) -> DataFrame:
-    """Plain paid counters plus the day and hour hashes, as key/field/value rows."""
-    plain = paid_count_kv(multi.filter(F.col("grain") == "day")).select(
-        "key", F.lit(None).cast(T.StringType()).alias("field"), "value")
-    return plain.unionByName(day_hour_hash_kv(multi))
+def all_counters_kv(multi: DataFrame, paid_prefix: str = PAID_COUNT_PREFIX,
+                    hash_prefix: str = HASH_PREFIX) -> DataFrame:
+    """Plain paid counters plus the day and hour hashes, as key/field/value rows.
+
+    One pass over the multi-grain rows: a day row yields its three hash
+    fields and its plain counter, an hour row its three hour fields.
+    """
+    kept = multi.filter(F.col("grain").isin("day", "hour"))
+    hash_key = F.concat(F.lit(hash_prefix), F.col("day"))
+    is_day = F.col("grain") == "day"
+
+    def entry(key, field, value):
+        return F.struct(key.alias("key"), field.cast(T.StringType()).alias("field"),
+                        F.col(value).cast(T.LongType()).alias("value"))
+
+    day_entries = F.array(
+        *[entry(hash_key, F.lit(m), m) for m in MEASURES],
+        entry(F.concat(F.lit(paid_prefix), F.col("day")), F.lit(None), "success"))
+    hour_entries = F.array(
+        *[entry(hash_key, F.concat(F.lit(m), F.col("hour")), m) for m in MEASURES])
+    return kept.select(F.inline(F.when(is_day, day_entries).otherwise(hour_entries)))
 
 
 def counter_store_latest(store: DataFrame) -> DataFrame:

@@ -63,7 +63,8 @@ def write_clean_orders(messages: DataFrame, path: str) -> None:
         *[F.when(F.col("reason").isNull(), F.col(c)).alias(c) if c not in
           ("topic", "partition", "offset", "timestamp") else F.col(c)
           for c in CLEAN_ORDERS_SCHEMA.fieldNames()],
-        "value", "reason")
+        # the raw text is kept for rejects only
+        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason")
     write_with_quarantine(rows, path, "valid", "rejected", partition_by=["day"])
 
 
@@ -92,7 +93,9 @@ def write_ingested_lines(lines: DataFrame, path: str) -> None:
     parsed = L.parse_access_log(L.distinct_lines(lines))
     rows = parsed.select(
         F.when(F.col("matched"), "parsed").otherwise("unmatched").alias(OUTCOME),
-        *INGESTED_SCHEMA.fieldNames(), "line")
+        *INGESTED_SCHEMA.fieldNames(),
+        # the raw line is kept for unmatched lines only
+        F.when(~F.col("matched"), F.col("line")).alias("line"))
     write_with_quarantine(rows, path, "parsed", "unmatched")
 
 
