@@ -187,10 +187,21 @@ def hot_message_keys(messages: DataFrame, n: int = 10) -> DataFrame:
         (F.col("messages").cast(T.DoubleType()) / all_rows).alias("share"))
 
 
-def producer_resends(messages: DataFrame) -> DataFrame:
-    """Values delivered more than once, byte for byte, within a topic."""
-    grouped = (messages.filter(F.col("value").isNotNull() & (F.col("value") != ""))
-               .groupBy("topic", "value")
+def producer_resends(messages: DataFrame, max_candidates: int = 5_000_000) -> DataFrame:
+    """Values delivered more than once, byte for byte, within a topic.
+
+    Two phases keep the shuffle small: first the values are grouped by
+    (topic, two independent hashes of the text), which moves a few bytes per
+    message instead of the text; then only messages whose hashes repeat are
+    grouped by their exact text.  A hash collision only adds a candidate,
+    which the exact second phase drops, so the result is exact.
+    """
+    present = messages.filter(F.col("value").isNotNull() & (F.col("value") != ""))
+    hashed = present.withColumns({"_h1": F.xxhash64("value"), "_h2": F.hash("value")})
+    candidates = (hashed.groupBy("topic", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
+                  .filter(F.col("_n") > 1).drop("_n"))
+    repeated = hashed.join(small_side(candidates, max_candidates), ["topic", "_h1", "_h2"], "left_semi")
+    grouped = (repeated.groupBy("topic", "value")
                .agg(F.count(F.lit(1)).alias("copies"),
                     F.count_distinct("partition").alias("partitions"),
                     F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),

@@ -69,3 +69,13 @@ def test_arrival_slots(spark):
     got = [(r["batch_start"].second, r["from_offset"], r["until_offset"], r["n"])
            for r in P.batch_offset_ranges(msgs).orderBy("batch_start").collect()]
     assert got == [(0, 0, 5, 2), (5, 5, 10, 2), (10, 10, 11, 1)]
+
+
+def test_producer_resends_are_exact(spark):
+    rows = [("k", "v1", "t", 0, 1, T0), ("k", "v1", "t", 1, 7, T0 + dt.timedelta(seconds=3)),
+            ("k", "v1", "u", 0, 1, T0), ("k", "v1 ", "t", 0, 2, T0), ("k", "", "t", 0, 3, T0),
+            ("k", "", "t", 0, 4, T0), (None, None, "t", 0, 5, T0), (None, None, "t", 0, 6, T0)]
+    msgs = spark.createDataFrame(rows, ENVELOPE_SCHEMA)
+    got = [(r["topic"], r["value"], r["copies"], r["partitions"], r["first_offset"], r["span_seconds"])
+           for r in P.producer_resends(msgs).collect()]
+    assert got == [("t", "v1", 2, 2, 1, 3.0)]
