@@ -97,10 +97,14 @@ def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     skewed the data.  Scans already split at least as finely as the cluster
     are returned unchanged, so large inputs pay no extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if not keys or df.rdd.getNumPartitions() >= cores:
+    if not keys:
         return df
-    return df.repartition(cores, *keys)
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without a local context (e.g. Spark Connect)
+        return df
+    return df if splits >= cores else df.repartition(cores, *keys)
 
 
 def read_table(spark: SparkSession, root: str, name: str, heavy_rows: bool = False) -> DataFrame:
