@@ -79,8 +79,8 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType | str,
     if not ids:
         return _read_dirs(spark, root, "batch_id", [], schema)
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    every = spark.read.schema(full).option("basePath", root).parquet(f"{root.rstrip('/')}/batch_id=*")
-    return every.filter(F.col("batch_id").isin(ids))
+    # explicit folders: only the needed batches are listed, not the whole history
+    return spark.read.schema(full).option("basePath", root).parquet(*[batch_path(root, i) for i in ids])
 
 
 def latest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
