@@ -92,15 +92,15 @@ def start_quarantine(messages: DataFrame, quarantine: str, opts: JobOptions,
     With ``daily_fee_console`` the batch's paid fee per day is printed too.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # each micro-batch is decoded once, then serves every output
+        classified = O.classify_orders(batch).persist()
         try:
-            classified = O.classify_orders(batch)
             V.write_batch(O.rejected_orders(classified), quarantine, batch_id)
             if daily_fee_console:
                 measured = O.with_measures(O.with_buckets(O.valid_orders(classified)))
                 print_rows(M.daily_paid_fee(measured).orderBy("day"), batch_id, "daily paid fee")
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     return _start(messages, opts, sink, mode="append")
 
@@ -113,20 +113,20 @@ def start_batch_reports(messages: DataFrame, out: str, opts: JobOptions, console
     each row set under its micro-batch id (replaced if the batch is retried).
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        # each micro-batch is decoded once, then serves every output
+        classified = O.classify_orders(batch).persist()
         try:
-            classified = O.classify_orders(batch)
             measured = O.with_measures(O.with_buckets(O.valid_orders(classified)))
             slot = P.arrival_slot(F.col("timestamp"), seconds).alias("batch_start")
             deltas = measured.groupBy(slot, "day").agg(*M.measures())
             V.write_batch(deltas, f"{out}/deltas", batch_id)
-            V.write_batch(P.batch_offset_ranges(batch, seconds), f"{out}/offsets", batch_id)
+            V.write_batch(P.batch_offset_ranges(classified, seconds), f"{out}/offsets", batch_id)
             V.write_batch(O.rejected_orders(classified), f"{out}/quarantine", batch_id)
             if console:
                 print_rows(deltas.select("batch_start", "day", "fee").orderBy("batch_start", "day"),
                            batch_id, "paid fee per arrival slot and day")
         finally:
-            batch.unpersist()
+            classified.unpersist()
 
     return _start(messages, opts, sink, mode="append")
 
@@ -327,15 +327,20 @@ def start_top_paths(lines: DataFrame, out: str, opts: JobOptions, n: int = 3,
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = V.read_current(spark, out, TOP_PATHS_SCHEMA, ["window_start", "rank"], before=batch_id)
-        touched = batch.select("window_start").distinct()
-        previous = current.join(touched, "window_start", "left_semi").select(
-            "window_start", "path", "requests")
-        candidates = (previous.unionByName(batch.select("window_start", "path", "requests"))
-                      .groupBy("window_start", "path").agg(F.max("requests").alias("requests")))
-        top = top_n_per_group(candidates, ["window_start"],
-                              [F.col("requests").desc(), F.col("path").asc()], n, "path")
-        V.write_batch(top.select("window_start", "rank", "path", "requests"), out, batch_id)
+        updated = batch.select("window_start", "path", "requests").persist()  # used twice below
+        try:
+            current = V.read_current(spark, out, TOP_PATHS_SCHEMA, ["window_start", "rank"],
+                                     before=batch_id)
+            touched = updated.select("window_start").distinct()
+            previous = current.join(touched, "window_start", "left_semi").select(
+                "window_start", "path", "requests")
+            candidates = (previous.unionByName(updated)
+                          .groupBy("window_start", "path").agg(F.max("requests").alias("requests")))
+            top = top_n_per_group(candidates, ["window_start"],
+                                  [F.col("requests").desc(), F.col("path").asc()], n, "path")
+            V.write_batch(top.select("window_start", "rank", "path", "requests"), out, batch_id)
+        finally:
+            updated.unpersist()
         V.compact(spark, out, TOP_PATHS_SCHEMA, ["window_start", "rank"], batch_id, opts.compact_every)
 
     return _start(counts, opts, sink)
