@@ -217,6 +217,15 @@ def course_daily_stats(orders: DataFrame) -> DataFrame:
     return stats(orders, ["day", "courseid"])
 
 
+def user_daily_orders(orders: DataFrame) -> DataFrame:
+    """The three measures per day and user (a null user is its own group).
+
+    One user may send a large share of all orders; partial sums on each task
+    keep that user's rows from piling up in one task.
+    """
+    return stats(orders, ["day", "userid"])
+
+
 def top_courses_daily(course_stats: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` courses with most paid revenue per day; ties by course text.
 

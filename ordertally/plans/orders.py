@@ -116,6 +116,10 @@ def course_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     return M.course_daily_stats(_measured(spark, root))
 
 
+def user_daily_orders(spark: SparkSession, root: str) -> DataFrame:
+    return M.user_daily_orders(_measured(spark, root))
+
+
 def top_courses_daily(spark: SparkSession, root: str) -> DataFrame:
     return M.top_courses_daily(M.course_daily_stats(_measured(spark, root)), 5)
 
@@ -307,3 +311,5 @@ SELECT day, CAST(rank AS INTEGER) AS rank, courseid, fee, success, total FROM (
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY fee DESC, courseid) AS rank FROM c)
 WHERE rank <= 5
 """
+
+USER_DAILY_ORDERS_SQL = TYPED_ORDERS_SQL + f"SELECT day, userid, {_STATS} FROM measured GROUP BY day, userid"
