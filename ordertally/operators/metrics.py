@@ -160,16 +160,16 @@ def first_message_per_order(orders: DataFrame) -> DataFrame:
     """Keep one message per non-null orderid: earliest arrival, then
     topic, partition and offset.  Messages without an orderid are all kept.
 
-    The choice is a ``min`` over a struct, so it aggregates partially on
-    each task before the shuffle on orderid.
+    One aggregation: a message without an orderid is keyed by its own
+    position, so it forms a group of one.  The choice is a ``min`` over a
+    struct, aggregated partially on each task before the shuffle.
     """
     carried = ["timestamp", "topic", "partition", "offset", "day", "paid", "paid_fee"]
-    keyed = orders.filter(F.col("orderid").isNotNull())
-    firsts = (keyed.groupBy("orderid")
-              .agg(F.min(F.struct(*carried)).alias("m"))
-              .select(*[F.col(f"m.{c}").alias(c) for c in carried]))
-    loose = orders.filter(F.col("orderid").isNull()).select(*carried)
-    return firsts.unionByName(loose)
+    loose = F.col("orderid").isNull()
+    key = [F.col("orderid").alias("_id")] + [F.when(loose, F.col(c)).alias(f"_{c}")
+                                            for c in ("topic", "partition", "offset")]
+    firsts = orders.groupBy(*key).agg(F.min(F.struct(*carried)).alias("m"))
+    return firsts.select(*[F.col(f"m.{c}").alias(c) for c in carried])
 
 
 def distinct_order_daily_stats(orders: DataFrame) -> DataFrame:
