@@ -62,3 +62,20 @@ def test_encode_then_decode_returns_the_order(spark, batch):
     assert sorted((tuple(r) for r in back.select(*cols).collect()), key=repr) == want
     expected_valid = [o for o in batch if o["time"] is not None and len(o["time"]) >= 12]
     assert len(want) == len(expected_valid)
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from(["d1", "d2", "d3"]), st.text(alphabet="abcdef", min_size=1, max_size=3),
+                               st.integers(min_value=0, max_value=4)), min_size=1, max_size=60))
+def test_top_n_per_group_matches_a_full_sort(spark, rows):
+    from ordertally.operators.ranking import top_n_per_group
+
+    dedup = {(g, k): v for g, k, v in rows}
+    df = spark.createDataFrame([(g, k, v) for (g, k), v in dedup.items()], "g string, k string, v bigint")
+    got = sorted((r["g"], r["rank"], r["k"], r["v"])
+                 for r in top_n_per_group(df, ["g"], [F.col("v").desc(), F.col("k").asc()], 3, "k", shards=4).collect())
+    want = []
+    for g in sorted({g for g, _ in dedup}):
+        members = sorted(((k, v) for (gg, k), v in dedup.items() if gg == g), key=lambda kv: (-kv[1], kv[0]))
+        want += [(g, i + 1, k, v) for i, (k, v) in enumerate(members[:3])]
+    assert got == sorted(want)
