@@ -18,6 +18,7 @@ Two stores are provided:
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import sys
@@ -51,18 +52,30 @@ class CounterStore(Protocol):
 
 
 def _send_partition(store: CounterStore, batch_id: int, rows: Iterator[Row]) -> None:
+    first = next(rows, None)
+    if first is None:  # no counters here: open no connection
+        return
     ctx = TaskContext.get()
     partition_id = ctx.partitionId() if ctx is not None else 0
     client = store.open(batch_id, partition_id)
     try:
-        client.write((r["key"], r["field"], r["value"]) for r in rows)
+        client.write((r["key"], r["field"], r["value"]) for r in itertools.chain([first], rows))
     finally:
         client.close()
 
 
-def write_counters(kv: DataFrame, store: CounterStore, batch_id: int = 0) -> None:
-    """Send every ``key, field, value`` row to ``store`` from the executors."""
+def write_counters(kv: DataFrame, store: CounterStore, batch_id: int = 0,
+                   max_writers: int | None = None) -> None:
+    """Send every ``key, field, value`` row to ``store`` from the executors.
+
+    Partitions without rows open no connection.  ``max_writers`` caps the
+    number of concurrent connections by hashing the rows on their key into
+    that many partitions (a small shuffle of counter rows, which leaves the
+    partitioning of the stage that produced them untouched).
+    """
     rows = kv.select("key", "field", "value")
+    if max_writers:
+        rows = rows.repartition(max_writers, "key")
     rows.foreachPartition(lambda it: _send_partition(store, batch_id, it))
 
 

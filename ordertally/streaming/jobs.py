@@ -45,6 +45,8 @@ class JobOptions:
     ``after_write`` runs after a batch's sink write and before Spark records
     the batch as done; it lets operators (and tests) observe or interrupt a
     batch at the point where a crash is hardest to recover from.
+    ``compact_every`` sets how often current-state sinks are snapshotted and
+    ``store_writers`` caps the connections a batch opens to a counter store.
     """
 
     checkpoint: str
@@ -52,11 +54,12 @@ class JobOptions:
     after_write: BatchHook | None = None
     query_name: str | None = None
     compact_every: int = 100
+    store_writers: int | None = None
 
     def sub(self, name: str) -> "JobOptions":
         return JobOptions(f"{self.checkpoint.rstrip('/')}/{name}", self.trigger, self.after_write,
                           f"{self.query_name}-{name}" if self.query_name else None,
-                          self.compact_every)
+                          self.compact_every, self.store_writers)
 
 
 def _start(df: DataFrame, opts: JobOptions, sink: Callable[[DataFrame, int], None],
@@ -191,7 +194,7 @@ def start_daily_paid_counter(messages: DataFrame, store: CounterStore, quarantin
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         kv = C.paid_count_kv(batch).select("key", F.lit(None).cast("string").alias("field"), "value")
-        write_counters(kv, store, batch_id)
+        write_counters(kv, store, batch_id, opts.store_writers)
 
     q = _start(stats, opts.sub("counters"), sink)
     return [q, start_quarantine(messages, quarantine, opts.sub("quarantine"), daily_fee_console=True)]
@@ -203,7 +206,7 @@ def start_day_hour_counter(messages: DataFrame, store: CounterStore, quarantine:
     stats = running_stats(messages, ["day", "hour"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_counters(C.day_hour_hash_kv(batch), store, batch_id)
+        write_counters(C.day_hour_hash_kv(batch), store, batch_id, opts.store_writers)
 
     q = _start(stats, opts.sub("counters"), sink)
     return [q, start_quarantine(messages, quarantine, opts.sub("quarantine"))]

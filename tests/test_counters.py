@@ -1,6 +1,7 @@
 """Counter-store merges and the command-log store."""
 
 import datetime as dt
+import os
 
 from ordertally.operators import counters as C
 from ordertally.sinks.kv_store import CommandLogStore, write_counters
@@ -50,5 +51,7 @@ def test_command_log_store_is_idempotent(spark, scratch):
     write_counters(rows, store, batch_id=0)
     write_counters(rows, store, batch_id=0)
     assert as_dict(store.read(spark)) == {("a", None): 1, ("h", "f"): 2}
-    write_counters(kv(spark, [("h", "f", 5)]), store, batch_id=1)
+    write_counters(kv(spark, [("h", "f", 5)]).repartition(4), store, batch_id=1, max_writers=2)
     assert as_dict(store.read(spark)) == {("a", None): 1, ("h", "f"): 5}
+    # empty partitions open no connection, so only one file is written for batch 1
+    assert len(os.listdir(f"{scratch}/store/batch={1:012d}")) == 1
