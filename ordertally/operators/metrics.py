@@ -41,22 +41,27 @@ def stats(orders: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def daily_stats(orders: DataFrame) -> DataFrame:
+    """total, success and fee per day."""
     return stats(orders, GRAINS["day"])
 
 
 def hourly_stats(orders: DataFrame) -> DataFrame:
+    """total, success and fee per day and hour (an hour of that day)."""
     return stats(orders, GRAINS["hour"])
 
 
 def minute_stats(orders: DataFrame) -> DataFrame:
+    """total, success and fee per day, hour and minute."""
     return stats(orders, GRAINS["minute"])
 
 
 def daily_paid_count(orders: DataFrame) -> DataFrame:
+    """Paid orders per day (0 for a day with orders but none paid)."""
     return orders.groupBy("day").agg(F.sum("paid").cast(T.LongType()).alias("success"))
 
 
 def daily_paid_fee(orders: DataFrame) -> DataFrame:
+    """Paid revenue per day (negative fees count)."""
     return orders.groupBy("day").agg(F.sum("paid_fee").cast(T.LongType()).alias("fee"))
 
 
@@ -148,11 +153,13 @@ def window_stats(orders: DataFrame, size: str, slide: str | None = None,
 
 def tumbling_window_stats(orders: DataFrame, size: str = "10 minutes",
                           watermark: str | None = None) -> DataFrame:
+    """Counters per fixed event-time window."""
     return window_stats(orders, size, None, watermark)
 
 
 def sliding_window_stats(orders: DataFrame, size: str = "1 hour", slide: str = "15 minutes",
                          watermark: str | None = None) -> DataFrame:
+    """Counters per overlapping event-time window."""
     return window_stats(orders, size, slide, watermark)
 
 
@@ -173,6 +180,7 @@ def first_message_per_order(orders: DataFrame) -> DataFrame:
 
 
 def distinct_order_daily_stats(orders: DataFrame) -> DataFrame:
+    """Daily counters over the first message of each order id."""
     return daily_stats(first_message_per_order(orders))
 
 

@@ -118,12 +118,14 @@ def measured_orders(messages: DataFrame) -> DataFrame:
 
 
 def time_buckets(messages: DataFrame) -> DataFrame:
+    """Bucket keys and event time of each valid order."""
     return with_buckets(typed_orders(messages)).select(
         "topic", "partition", "offset", "day", "hour", "minute", "event_time",
     )
 
 
 def order_measures(messages: DataFrame) -> DataFrame:
+    """paid and paid_fee of each valid order."""
     return with_measures(typed_orders(messages)).select(
         "topic", "partition", "offset", "paid", "paid_fee",
     )

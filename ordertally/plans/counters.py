@@ -16,16 +16,19 @@ def _multi(spark: SparkSession, root: str) -> DataFrame:
 
 
 def paid_count_kv(spark: SparkSession, root: str) -> DataFrame:
+    """Daily paid counts laid out as plain counters OrderCount-<day>."""
     orders = O.measured_orders(order_messages(spark, root, heavy_rows=True))
     return C.paid_count_kv(M.daily_stats(orders))
 
 
 def daily_hash_kv(spark: SparkSession, root: str) -> DataFrame:
+    """Daily counters laid out as hash fields total, success, fee of OrderCount2-<day>."""
     orders = O.measured_orders(order_messages(spark, root, heavy_rows=True))
     return C.daily_hash_kv(M.daily_stats(orders))
 
 
 def hourly_hash_kv(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly counters laid out as hash fields total<HH>, success<HH>, fee<HH>."""
     orders = O.measured_orders(order_messages(spark, root, heavy_rows=True))
     return C.hourly_hash_kv(M.hourly_stats(orders))
 
@@ -36,15 +39,18 @@ def counter_deltas(spark: SparkSession, root: str) -> DataFrame:
 
 
 def counter_store_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The exported counter store cleaned to one current value per key and field."""
     return C.counter_store_latest(counter_store(spark, root))
 
 
 def counter_store_increment_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Counter deltas of the topic added onto the stored counters."""
     stored = C.counter_store_latest(counter_store(spark, root))
     return C.increment_merge(stored, counter_deltas(spark, root))
 
 
 def counter_store_absolute_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Recomputed counters replacing the stored ones they cover."""
     stored = C.counter_store_latest(counter_store(spark, root))
     return C.absolute_upsert(stored, counter_deltas(spark, root))
 

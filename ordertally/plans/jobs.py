@@ -69,12 +69,14 @@ def write_clean_orders(messages: DataFrame, path: str) -> None:
 
 
 def clean_orders_table(spark: SparkSession, root: str) -> DataFrame:
+    """Valid orders with buckets and measures, written as a table partitioned by day (rejects to a quarantine), read back."""
     path = run_dir(spark, "clean_orders_table")
     write_clean_orders(order_messages(spark, root, heavy_rows=True), path)
     return read_outcome(spark, path, "valid", CLEAN_ORDERS_SCHEMA).select(*CLEAN_ORDERS_SCHEMA.fieldNames())
 
 
 def read_order_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine written by :func:`write_clean_orders`."""
     return read_outcome(spark, path, "rejected", QUARANTINE_SCHEMA)
 
 
@@ -100,12 +102,14 @@ def write_ingested_lines(lines: DataFrame, path: str) -> None:
 
 
 def access_log_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Access-log lines parsed once each into a table (unmatched lines to a quarantine), read back."""
     path = run_dir(spark, "access_log_ingest_job")
     write_ingested_lines(access_lines(spark, root, heavy_rows=True), path)
     return read_outcome(spark, path, "parsed", INGESTED_SCHEMA)
 
 
 def read_unmatched_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantine written by :func:`write_ingested_lines`."""
     return read_outcome(spark, path, "unmatched", ACCESS_LINES_SCHEMA)
 
 
@@ -141,6 +145,7 @@ def publish_orders_to_kafka(orders: DataFrame, bootstrap_servers: str, topic: st
 
 
 def order_producer_job(spark: SparkSession, root: str) -> DataFrame:
+    """Valid orders published to an output topic keyed by user id, read back."""
     topic_path = f"{run_dir(spark, 'order_producer_job')}/topic"
     publish_orders(O.typed_orders(order_messages(spark, root, heavy_rows=True)), topic_path)
     return spark.read.schema("key string, value string").parquet(topic_path)
@@ -166,6 +171,7 @@ def consume_from_saved_offsets(messages: DataFrame, commits: DataFrame, group_id
 
 
 def restart_from_saved_offsets_job(spark: SparkSession, root: str) -> DataFrame:
+    """The messages after the group's saved positions; the new positions are saved after the output."""
     run = run_dir(spark, "restart_from_saved_offsets_job")
     return consume_from_saved_offsets(order_messages(spark, root), offset_commits(spark, root),
                                       "hour-counter-eo", f"{run}/consumed", f"{run}/commits")
@@ -174,6 +180,7 @@ def restart_from_saved_offsets_job(spark: SparkSession, root: str) -> DataFrame:
 # --- streaming jobs ---------------------------------------------------------
 
 def order_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The order topics consumed as a stream from the first offset and landed unchanged, read back."""
     run = run_dir(spark, "order_stream")
     q = J.start_message_copy(S.order_stream(spark, root), f"{run}/messages", _opts(run))
     J.await_all([q])
@@ -181,6 +188,7 @@ def order_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_paid_counter_job(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming paid-order counters per day in the key-value store; prints each batch's daily paid fee."""
     run = run_dir(spark, "daily_paid_counter_job")
     store = CommandLogStore(f"{run}/store")
     J.await_all(J.start_daily_paid_counter(S.order_stream(spark, root), store,
@@ -197,6 +205,7 @@ def _day_hour_counters(spark: SparkSession, root: str, run: str, restarts: int =
 
 
 def day_hour_counter_job(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming day and hour counters kept in one hash per day in the key-value store."""
     return _day_hour_counters(spark, root, run_dir(spark, "day_hour_counter_job"))
 
 
@@ -214,10 +223,12 @@ def _totals(spark: SparkSession, root: str, name: str, restarts: int = 0) -> Dat
 
 
 def running_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming totals per day, hour and minute that accept late orders of any age."""
     return _totals(spark, root, "running_totals")
 
 
 def resumable_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The running totals, stopped and restarted on their saved progress."""
     return _totals(spark, root, "resumable_totals", restarts=1)
 
 
@@ -228,19 +239,23 @@ def _batch_reports(spark: SparkSession, root: str, name: str, console: bool = Fa
 
 
 def batch_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Daily counters of each 5-second arrival batch on its own."""
     return J.read_batch_deltas(spark, _batch_reports(spark, root, "batch_deltas"))
 
 
 def console_daily_fee(spark: SparkSession, root: str) -> DataFrame:
+    """Paid fee per day of each 5-second arrival batch, as printed to the console."""
     run = _batch_reports(spark, root, "console_daily_fee", console=True)
     return J.read_batch_deltas(spark, run).select("batch_start", "day", "fee")
 
 
 def batch_offset_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Audit of the offset range each arrival batch consumed per topic and partition."""
     return J.read_batch_offsets(spark, _batch_reports(spark, root, "batch_offset_ranges"))
 
 
 def watermarked_window_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming 10-minute windows finalized after a 10-minute watermark."""
     run = run_dir(spark, "watermarked_window_stats")
     J.await_all([J.start_watermarked_windows(S.order_stream(spark, root), f"{run}/windows", _opts(run))])
     return spark.read.schema(
@@ -249,6 +264,7 @@ def watermarked_window_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_stream_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming daily counters that drop an order id repeated within a day of its first arrival."""
     run = run_dir(spark, "dedup_stream_daily_stats")
     J.await_all(J.start_dedup_daily(S.order_stream(spark, root), f"{run}/daily",
                                     f"{run}/quarantine", _opts(run)))
@@ -256,6 +272,7 @@ def dedup_stream_daily_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filtered_word_count_job(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming word count of the text lines without blacklisted words."""
     run = run_dir(spark, "filtered_word_count_job")
     J.await_all([J.start_filtered_word_count(S.table_stream(spark, root, "text_lines"),
                                              f"{run}/words", _opts(run))])
@@ -264,6 +281,7 @@ def filtered_word_count_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_paths_sliding_window(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming top three request paths per one-hour window sliding every 15 minutes."""
     run = run_dir(spark, "top_paths_sliding_window")
     J.await_all([J.start_top_paths(S.table_stream(spark, root, "access_lines"),
                                    f"{run}/top", _opts(run))])

@@ -14,117 +14,145 @@ def _measured(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Every message with its six order fields as text and whether it is one JSON object."""
     return O.decode_orders(order_messages(spark, root, heavy_rows=True)).select(
         "topic", "partition", "offset", "parsed",
         "time", "userid", "courseid", "fee", "flag", "orderid")
 
 
 def typed_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Messages the counters can use, with the fee as a 64-bit integer."""
     return O.typed_orders(order_messages(spark, root, heavy_rows=True))
 
 
 def order_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Messages the counters cannot use, each with the first reason it fails."""
     return O.order_rejects(order_messages(spark, root, heavy_rows=True))
 
 
 def time_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Day, hour and minute keys and the UTC event time of each valid order."""
     return O.time_buckets(order_messages(spark, root, heavy_rows=True))
 
 
 def order_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Counting measures of each valid order: paid (1 or 0) and the paid fee."""
     return O.order_measures(order_messages(spark, root, heavy_rows=True))
 
 
 def encode_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Valid orders rendered as messages keyed by user id, ready to publish."""
     return O.encode_orders(O.typed_orders(order_messages(spark, root, heavy_rows=True)))
 
 
 def preview_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The first ten raw message values, in topic, partition and offset order."""
     return O.preview_messages(order_messages(spark, root, heavy_rows=True), 10)
 
 
 def daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Orders placed, orders paid and paid revenue per day."""
     return M.daily_stats(_measured(spark, root))
 
 
 def hourly_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Orders placed, orders paid and paid revenue per day and hour."""
     return M.hourly_stats(_measured(spark, root))
 
 
 def minute_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Orders placed, orders paid and paid revenue per day, hour and minute."""
     return M.minute_stats(_measured(spark, root))
 
 
 def daily_paid_count(spark: SparkSession, root: str) -> DataFrame:
+    """Paid orders per day."""
     return M.daily_paid_count(_measured(spark, root))
 
 
 def daily_paid_fee(spark: SparkSession, root: str) -> DataFrame:
+    """Paid revenue per day."""
     return M.daily_paid_fee(_measured(spark, root))
 
 
 def daily_paid_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Share of orders paid per day, from the day's whole counts."""
     return M.paid_ratio(daily_stats(spark, root), ["day"])
 
 
 def hourly_paid_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Share of orders paid per day and hour."""
     return M.paid_ratio(hourly_stats(spark, root), ["day", "hour"])
 
 
 def minute_paid_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Share of orders paid per day, hour and minute."""
     return M.paid_ratio(minute_stats(spark, root), ["day", "hour", "minute"])
 
 
 def multi_grain_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Day, hour and minute counters in one result, tagged by grain."""
     return M.multi_grain_stats(_measured(spark, root))
 
 
 def cumulative_daily_fee(spark: SparkSession, root: str) -> DataFrame:
+    """Month-to-date paid revenue and paid orders per real calendar day."""
     return M.cumulative_daily_fee(daily_stats(spark, root))
 
 
 def peak_paid_hour_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """For each day, the hour with the most paid orders."""
     return M.peak_paid_hour_per_day(hourly_stats(spark, root))
 
 
 def tumbling_window_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Counters per 10-minute event-time window."""
     return M.tumbling_window_stats(_measured(spark, root))
 
 
 def sliding_window_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Counters per one-hour event-time window, every 15 minutes."""
     return M.sliding_window_stats(_measured(spark, root))
 
 
 def distinct_order_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Daily counters counting each order id once (its first arrival)."""
     return M.distinct_order_daily_stats(_measured(spark, root))
 
 
 def repeat_inflation_daily(spark: SparkSession, root: str) -> DataFrame:
+    """How much repeated order ids add to each day's counters."""
     orders = _measured(spark, root)
     return M.repeat_inflation_daily(M.daily_stats(orders), M.distinct_order_daily_stats(orders))
 
 
 def duplicate_orderids(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids carried by more than one valid message, and whether the copies agree."""
     return M.duplicate_orderids(O.typed_orders(order_messages(spark, root, heavy_rows=True)))
 
 
 def approx_distinct_orders_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct order ids per day, from fixed-size sketches."""
     return M.approx_distinct_orders_daily(_measured(spark, root))
 
 
 def course_daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Orders placed, paid and paid revenue per day and course."""
     return M.course_daily_stats(_measured(spark, root))
 
 
 def user_daily_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders placed, paid and paid revenue per day and user."""
     return M.user_daily_orders(_measured(spark, root))
 
 
 def top_courses_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The five courses with the most paid revenue per day."""
     return M.top_courses_daily(M.course_daily_stats(_measured(spark, root)), 5)
 
 
 def order_lateness_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, how late orders arrive behind their own time."""
     return M.order_lateness_report(_measured(spark, root))
 
 

@@ -13,43 +13,53 @@ from ordertally.sources.tables import offset_commits, order_messages
 
 
 def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Messages per arrival day and topic, split by validation outcome."""
     return P.reject_reason_summary(O.classify_orders(order_messages(spark, root, heavy_rows=True)))
 
 
 def arrival_rate_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Messages, usable orders and payload bytes per topic and arrival minute."""
     return P.arrival_rate_per_minute(O.classify_orders(order_messages(spark, root, heavy_rows=True)))
 
 
 def committed_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """Current saved position of each consumer group on each partition."""
     return P.committed_offsets(offset_commits(spark, root))
 
 
 def consumer_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How far each consumer group is behind the log end of each partition."""
     positions = P.committed_offsets(offset_commits(spark, root))
     return P.consumer_lag(positions, order_messages(spark, root))
 
 
 def offset_commit_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Commits that moved a group's position backwards."""
     return P.offset_commit_regressions(offset_commits(spark, root))
 
 
 def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of offsets missing inside each partition."""
     return P.offset_gaps(order_messages(spark, root))
 
 
 def partition_load(spark: SparkSession, root: str) -> DataFrame:
+    """Message volume and key skew per topic partition."""
     return P.partition_load(order_messages(spark, root))
 
 
 def hot_message_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The ten message keys with the most messages."""
     return P.hot_message_keys(order_messages(spark, root), 10)
 
 
 def producer_resends(spark: SparkSession, root: str) -> DataFrame:
+    """Message values delivered more than once, byte for byte, per topic."""
     return P.producer_resends(order_messages(spark, root))
 
 
 def approx_distinct_orders_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct order ids per day, from fixed-size sketches."""
     return M.approx_distinct_orders_daily(O.measured_orders(order_messages(spark, root, heavy_rows=True)))
 
 

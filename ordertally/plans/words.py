@@ -10,26 +10,32 @@ from ordertally.sources.tables import documents, text_lines, word_blacklist
 
 
 def drop_blacklisted_words(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of the text lines without the default blacklist words."""
     return W.drop_blacklisted_words(text_lines(spark, root, heavy_rows=True))
 
 
 def count_blacklisted_words(spark: SparkSession, root: str) -> DataFrame:
+    """Removed and kept token counts for the default blacklist."""
     return W.count_blacklisted_words(text_lines(spark, root, heavy_rows=True))
 
 
 def blacklisted_counts_by_word(spark: SparkSession, root: str) -> DataFrame:
+    """How often each default blacklist word was removed."""
     return W.blacklisted_counts_by_word(text_lines(spark, root, heavy_rows=True))
 
 
 def table_blacklist_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens of the text lines without the words listed in the blacklist table."""
     return W.table_blacklist_filter(text_lines(spark, root, heavy_rows=True), word_blacklist(spark, root))
 
 
 def table_blacklist_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Removed tokens per entry of the blacklist table."""
     return W.table_blacklist_counts(text_lines(spark, root, heavy_rows=True), word_blacklist(spark, root))
 
 
 def dropped_tokens_by_source_day(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens and removed tokens per text source and day."""
     return W.dropped_tokens_by_source_day(text_lines(spark, root, heavy_rows=True))
 
 

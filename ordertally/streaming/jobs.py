@@ -142,11 +142,13 @@ QUARANTINE_SCHEMA = ("topic string, partition int, offset bigint, timestamp time
 
 
 def read_batch_deltas(spark, out: str) -> DataFrame:
+    """Per (arrival slot, day) counters, adding up the rows of every micro-batch."""
     batches = V.read_batches(spark, f"{out}/deltas", DELTAS_SCHEMA)
     return V.summed_rows(batches, ["batch_start", "day"], ["total", "success", "fee"])
 
 
 def read_batch_offsets(spark, out: str) -> DataFrame:
+    """Offset ranges per (arrival slot, topic, partition) over every micro-batch."""
     batches = V.read_batches(spark, f"{out}/offsets", OFFSETS_SCHEMA)
     return batches.groupBy("batch_start", "topic", "partition").agg(
         F.min("from_offset").alias("from_offset"), F.max("until_offset").alias("until_offset"),
@@ -154,6 +156,7 @@ def read_batch_offsets(spark, out: str) -> DataFrame:
 
 
 def read_quarantine(spark, path: str) -> DataFrame:
+    """Every rejected message written by the job."""
     return V.read_batches(spark, path, QUARANTINE_SCHEMA).drop("batch_id")
 
 
@@ -183,6 +186,7 @@ def start_running_totals(messages: DataFrame, totals: str, quarantine: str, opts
 
 
 def read_running_totals(spark, totals: str) -> DataFrame:
+    """The current totals: the latest row of each bucket."""
     return V.read_current(spark, totals, TOTALS_SCHEMA, TOTALS_KEYS)
 
 
@@ -258,6 +262,7 @@ def start_dedup_daily(messages: DataFrame, out: str, quarantine: str, opts: JobO
 
 
 def read_dedup_daily(spark, out: str) -> DataFrame:
+    """Deduplicated daily counters, adding up the micro-batches."""
     batches = V.read_batches(spark, out, "day string, total bigint, success bigint, fee bigint")
     return V.summed_rows(batches, ["day"], ["total", "success", "fee"])
 
@@ -350,4 +355,5 @@ def start_top_paths(lines: DataFrame, out: str, opts: JobOptions, n: int = 3,
 
 
 def read_top_paths(spark, out: str) -> DataFrame:
+    """The current top paths of every window."""
     return V.read_current(spark, out, TOP_PATHS_SCHEMA, ["window_start", "rank"])
