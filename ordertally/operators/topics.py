@@ -72,34 +72,25 @@ def committed_offsets(commits: DataFrame) -> DataFrame:
                          F.col("c.committed_at").alias("committed_at"))
 
 
-def log_ends(messages: DataFrame) -> DataFrame:
-    """Largest offset + 1 per topic partition."""
-    return messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("log_end"))
-
-
 def consumer_lag(positions: DataFrame, messages: DataFrame, max_positions: int = 1_000_000) -> DataFrame:
     """How far each group is behind the log end of each partition.
 
     ``messages_behind`` counts the messages at or after the group's position.
     The positions (groups x partitions) are broadcast when their count is
-    within ``max_positions``; each message then meets only the positions of
-    its own partition and is summed map-side before the shuffle.
+    within ``max_positions``.  Every message of a partition with a position
+    meets it in the join, so one aggregation over the joined rows gives both
+    the partition's log end and the messages behind: one scan, partial sums
+    per task, one small shuffle.
     """
-    pos = positions.select("group_id", "topic", "partition", "committed_offset")
-    pos = small_side(pos, max_positions)
-    behind = (messages.select("topic", "partition", "offset")
-              .join(pos, ["topic", "partition"])
-              .filter(F.col("offset") >= F.col("committed_offset"))
-              .groupBy("group_id", "topic", "partition")
-              .agg(F.count(F.lit(1)).alias("messages_behind")))
-    ends = log_ends(messages)
-    out = (positions.join(ends, ["topic", "partition"])
-           .join(behind, ["group_id", "topic", "partition"], "left"))
-    return out.select(
+    pos = small_side(positions.select("group_id", "topic", "partition", "committed_offset"),
+                     max_positions)
+    joined = messages.select("topic", "partition", "offset").join(pos, ["topic", "partition"])
+    per_group = joined.groupBy("group_id", "topic", "partition", "committed_offset").agg(
+        (F.max("offset") + 1).alias("log_end"),
+        F.count_if(F.col("offset") >= F.col("committed_offset")).alias("messages_behind"))
+    return per_group.select(
         "group_id", "topic", "partition", "committed_offset", "log_end",
-        (F.col("log_end") - F.col("committed_offset")).alias("offset_lag"),
-        F.coalesce(F.col("messages_behind"), F.lit(0)).cast(T.LongType()).alias("messages_behind"),
-    )
+        (F.col("log_end") - F.col("committed_offset")).alias("offset_lag"), "messages_behind")
 
 
 def offset_commit_regressions(commits: DataFrame) -> DataFrame:
