@@ -139,6 +139,30 @@ def clean_orders(messages: DataFrame) -> DataFrame:
     )
 
 
+VALIDATED_COLUMNS = (
+    "topic", "partition", "offset", "timestamp", "time", "userid", "courseid", "orderid",
+    "fee", "flag", "day", "hour", "minute", "event_time", "paid", "paid_fee",
+)
+
+
+def validated_rows(messages: DataFrame) -> DataFrame:
+    """Every message once, decoded once, tagged ``outcome`` ``valid`` or ``rejected``.
+
+    Valid rows carry the typed order with its buckets and measures; rejected
+    rows carry the raw value and the reason.  Written as one table
+    partitioned by outcome, this is both the clean order table and its
+    quarantine.
+    """
+    classified = with_measures(with_buckets(classify_orders(messages).withColumn("fee", F.col("fee_long"))))
+    ok = F.col("reason").isNull()
+    kept = ("topic", "partition", "offset", "timestamp")
+    return classified.select(
+        F.when(ok, "valid").otherwise("rejected").alias("outcome"),
+        *[F.col(c) if c in kept else F.when(ok, F.col(c)).alias(c) for c in VALIDATED_COLUMNS],
+        # the raw text is kept for rejects only
+        F.when(~ok, F.col("value")).alias("value"), "reason")
+
+
 def encode_orders(orders: DataFrame) -> DataFrame:
     """Render valid orders as keyed messages of six string fields.
 

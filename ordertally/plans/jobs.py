@@ -55,16 +55,7 @@ def write_clean_orders(messages: DataFrame, path: str) -> None:
 
     A rerun over the same input replaces both tables.
     """
-    classified = O.classify_orders(messages)
-    valid = O.with_measures(O.with_buckets(
-        classified.withColumn("fee", F.col("fee_long"))))
-    rows = valid.select(
-        F.when(F.col("reason").isNull(), "valid").otherwise("rejected").alias(OUTCOME),
-        *[F.when(F.col("reason").isNull(), F.col(c)).alias(c) if c not in
-          ("topic", "partition", "offset", "timestamp") else F.col(c)
-          for c in CLEAN_ORDERS_SCHEMA.fieldNames()],
-        # the raw text is kept for rejects only
-        F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason")
+    rows = O.validated_rows(messages)
     write_with_quarantine(rows, path, "valid", "rejected", partition_by=["day"])
 
 
@@ -187,20 +178,25 @@ def order_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{run}/messages")
 
 
+def _validated(spark: SparkSession, root: str, run: str):
+    """Run the validation stage over the order topic; return the valid orders as a stream."""
+    table = f"{run}/validated"
+    J.await_all([J.start_validation(S.order_stream(spark, root), table, _opts(f"{run}/validation"))])
+    return J.validated_orders(spark, table)
+
+
 def daily_paid_counter_job(spark: SparkSession, root: str) -> DataFrame:
     """Streaming paid-order counters per day in the key-value store; prints each batch's daily paid fee."""
     run = run_dir(spark, "daily_paid_counter_job")
     store = CommandLogStore(f"{run}/store")
-    J.await_all(J.start_daily_paid_counter(S.order_stream(spark, root), store,
-                                           f"{run}/quarantine", _opts(run)))
+    J.await_all(J.start_daily_paid_counter(_validated(spark, root, run), store, _opts(run)))
     return store.read(spark).select("key", "value")
 
 
 def _day_hour_counters(spark: SparkSession, root: str, run: str, restarts: int = 0) -> DataFrame:
     store = CommandLogStore(f"{run}/store")
     for _ in range(restarts + 1):
-        J.await_all(J.start_day_hour_counter(S.order_stream(spark, root), store,
-                                             f"{run}/quarantine", _opts(run)))
+        J.await_all(J.start_day_hour_counter(_validated(spark, root, run), store, _opts(run)))
     return store.read(spark)
 
 
@@ -210,15 +206,14 @@ def day_hour_counter_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def exactly_once_counter_job(spark: SparkSession, root: str) -> DataFrame:
-    """The day and hour counter job, stopped and restarted on its checkpoint."""
+    """The day and hour counter job, stopped and restarted on its checkpoints."""
     return _day_hour_counters(spark, root, run_dir(spark, "exactly_once_counter_job"), restarts=1)
 
 
 def _totals(spark: SparkSession, root: str, name: str, restarts: int = 0) -> DataFrame:
     run = run_dir(spark, name)
     for _ in range(restarts + 1):
-        J.await_all(J.start_running_totals(S.order_stream(spark, root), f"{run}/totals",
-                                           f"{run}/quarantine", _opts(run)))
+        J.await_all(J.start_running_totals(_validated(spark, root, run), f"{run}/totals", _opts(run)))
     return J.read_running_totals(spark, f"{run}/totals")
 
 

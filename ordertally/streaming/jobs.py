@@ -7,8 +7,10 @@ age updates its old bucket); sinks are written per micro-batch id and are
 idempotent, so a batch replayed after a failure (for instance after its sink
 write but before its offsets were committed) leaves the outputs unchanged.
 
-Jobs that need a batch's own rows (quarantine, per-batch reports, offset
-audits) run as stateless companion queries with their own checkpoint.
+Counting jobs run in two stages: :func:`start_validation` decodes each
+message once into a table partitioned by outcome (valid orders and the
+quarantine), and the stateful counters read its valid part as a stream.
+Per-batch reports run as stateless queries with their own checkpoint.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ordertally.functions.words import DEFAULT_BLACKLIST
@@ -88,22 +91,10 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 # --- stateless companions ---------------------------------------------------
 
-def start_quarantine(messages: DataFrame, quarantine: str, opts: JobOptions,
-                     daily_fee_console: bool = False) -> StreamingQuery:
-    """Write each batch's rejected messages (with their reason) under its batch id.
-
-    With ``daily_fee_console`` the batch's paid fee per day is printed too.
-    """
+def start_quarantine(messages: DataFrame, quarantine: str, opts: JobOptions) -> StreamingQuery:
+    """Write each batch's rejected messages (with their reason) under its batch id."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # each micro-batch is decoded once, then serves every output
-        classified = O.classify_orders(batch).persist()
-        try:
-            V.write_batch(O.rejected_orders(classified), quarantine, batch_id)
-            if daily_fee_console:
-                measured = O.with_measures(O.with_buckets(O.valid_orders(classified)))
-                print_rows(M.daily_paid_fee(measured).orderBy("day"), batch_id, "daily paid fee")
-        finally:
-            classified.unpersist()
+        V.write_batch(O.order_rejects(batch), quarantine, batch_id)
 
     return _start(messages, opts, sink, mode="append")
 
@@ -160,11 +151,54 @@ def read_quarantine(spark, path: str) -> DataFrame:
     return V.read_batches(spark, path, QUARANTINE_SCHEMA).drop("batch_id")
 
 
+# --- validation stage -------------------------------------------------------
+
+VALIDATED_SCHEMA = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("timestamp", T.TimestampType()),
+    T.StructField("time", T.StringType()), T.StructField("userid", T.StringType()),
+    T.StructField("courseid", T.StringType()), T.StructField("orderid", T.StringType()),
+    T.StructField("fee", T.LongType()), T.StructField("flag", T.StringType()),
+    T.StructField("day", T.StringType()), T.StructField("hour", T.StringType()),
+    T.StructField("minute", T.StringType()), T.StructField("event_time", T.TimestampType()),
+    T.StructField("paid", T.LongType()), T.StructField("paid_fee", T.LongType()),
+    T.StructField("value", T.StringType()), T.StructField("reason", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+])
+
+
+def start_validation(messages: DataFrame, table: str, opts: JobOptions) -> StreamingQuery:
+    """Decode and validate every message once, into one table partitioned by outcome.
+
+    ``outcome=valid`` holds the typed orders with their buckets and measures,
+    ``outcome=rejected`` the raw messages with their reason (the quarantine).
+    The file sink records each batch's files in its log, so a replayed batch
+    never lands twice and readers see whole batches only.
+    """
+    return (O.validated_rows(messages).writeStream.outputMode("append").format("parquet")
+            .partitionBy("outcome").option("path", table)
+            .option("checkpointLocation", opts.checkpoint).trigger(**opts.trigger).start())
+
+
+def validated_orders(spark, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The valid orders of a validation table, as a stream (no second decode)."""
+    reader = spark.readStream.schema(VALIDATED_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(table).filter(F.col("outcome") == "valid")
+
+
+def read_rejected(spark, table: str) -> DataFrame:
+    """The quarantine part of a validation table."""
+    rows = spark.read.schema(VALIDATED_SCHEMA).parquet(table).filter(F.col("outcome") == "rejected")
+    return rows.select("topic", "partition", "offset", "timestamp", "value", "reason")
+
+
 # --- running totals ---------------------------------------------------------
 
-def running_stats(messages: DataFrame, grains: Sequence[str]) -> DataFrame:
-    """Streaming multi-grain totals: one state store keyed by grain keys."""
-    return M.multi_grain_stats(O.measured_orders(messages), grains)
+def running_stats(orders: DataFrame, grains: Sequence[str]) -> DataFrame:
+    """Streaming multi-grain totals over valid orders: one state store keyed by grain keys."""
+    return M.multi_grain_stats(orders, grains)
 
 
 TOTALS_KEYS = ["grain", "day", "hour", "minute"]
@@ -172,17 +206,17 @@ TOTALS_SCHEMA = ("grain string, day string, hour string, minute string, "
                  "total bigint, success bigint, fee bigint")
 
 
-def start_running_totals(messages: DataFrame, totals: str, quarantine: str, opts: JobOptions,
+def start_running_totals(orders: DataFrame, totals: str, opts: JobOptions,
                          grains: Sequence[str] = ("day", "hour", "minute")) -> list[StreamingQuery]:
-    """Totals per grain; each batch writes the buckets it changed."""
-    stats = running_stats(messages, grains)
+    """Totals per grain over a stream of valid orders (see :func:`validated_orders`);
+    each batch writes the buckets it changed."""
+    stats = running_stats(orders, grains)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         V.write_batch(batch, totals, batch_id)
         V.compact(batch.sparkSession, totals, TOTALS_SCHEMA, TOTALS_KEYS, batch_id, opts.compact_every)
 
-    q = _start(stats, opts.sub("totals"), sink)
-    return [q, start_quarantine(messages, quarantine, opts.sub("quarantine"))]
+    return [_start(stats, opts.sub("totals"), sink)]
 
 
 def read_running_totals(spark, totals: str) -> DataFrame:
@@ -190,30 +224,33 @@ def read_running_totals(spark, totals: str) -> DataFrame:
     return V.read_current(spark, totals, TOTALS_SCHEMA, TOTALS_KEYS)
 
 
-def start_daily_paid_counter(messages: DataFrame, store: CounterStore, quarantine: str,
+def start_daily_paid_counter(orders: DataFrame, store: CounterStore,
                              opts: JobOptions) -> list[StreamingQuery]:
-    """Paid orders per day into ``OrderCount-<day>`` counters; prints each
-    batch's paid fee per day."""
-    stats = running_stats(messages, ["day"])
+    """Paid orders per day into ``OrderCount-<day>`` counters, from a stream of
+    valid orders; a stateless companion prints each batch's paid fee per day."""
+    stats = running_stats(orders, ["day"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         kv = C.paid_count_kv(batch).select("key", F.lit(None).cast("string").alias("field"), "value")
         write_counters(kv, store, batch_id, opts.store_writers)
 
-    q = _start(stats, opts.sub("counters"), sink)
-    return [q, start_quarantine(messages, quarantine, opts.sub("quarantine"), daily_fee_console=True)]
+    def show_fee(batch: DataFrame, batch_id: int) -> None:
+        print_rows(M.daily_paid_fee(batch).orderBy("day"), batch_id, "daily paid fee")
 
+    return [_start(stats, opts.sub("counters"), sink),
+            _start(orders, opts.sub("console"), show_fee, mode="append")]
 
-def start_day_hour_counter(messages: DataFrame, store: CounterStore, quarantine: str,
+
+def start_day_hour_counter(orders: DataFrame, store: CounterStore,
                            opts: JobOptions) -> list[StreamingQuery]:
-    """total, success and fee per day and per hour in one hash per day."""
-    stats = running_stats(messages, ["day", "hour"])
+    """total, success and fee per day and per hour in one hash per day, from a
+    stream of valid orders."""
+    stats = running_stats(orders, ["day", "hour"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_counters(C.day_hour_hash_kv(batch), store, batch_id, opts.store_writers)
 
-    q = _start(stats, opts.sub("counters"), sink)
-    return [q, start_quarantine(messages, quarantine, opts.sub("quarantine"))]
+    return [_start(stats, opts.sub("counters"), sink)]
 
 
 # --- windows ----------------------------------------------------------------

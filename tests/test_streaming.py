@@ -34,6 +34,13 @@ def opts(path, hook=None, compact_every=100):
                         compact_every=compact_every)
 
 
+def validated(spark, root, scratch, files_per_batch=1):
+    """Run the validation stage over the landed order files; the valid orders as a stream."""
+    stream = table_stream(spark, root, "order_messages", max_files_per_trigger=1)
+    J.await_all([J.start_validation(stream, f"{scratch}/validated", opts(f"{scratch}/validation"))])
+    return J.validated_orders(spark, f"{scratch}/validated", max_files_per_trigger=files_per_batch)
+
+
 def order_files(spark, scratch):
     land([envelope(spark, BATCH_0), envelope(spark, BATCH_1, start_offset=100)], f"{scratch}/in/order_messages.parquet")
     return f"{scratch}/in"
@@ -41,8 +48,8 @@ def order_files(spark, scratch):
 
 def test_stream_totals_equal_batch(spark, scratch):
     root = order_files(spark, scratch)
-    stream = table_stream(spark, root, "order_messages", max_files_per_trigger=1)
-    J.await_all(J.start_running_totals(stream, f"{scratch}/totals", f"{scratch}/q", opts(scratch, compact_every=1)))
+    orders = validated(spark, root, scratch)
+    J.await_all(J.start_running_totals(orders, f"{scratch}/totals", opts(scratch, compact_every=1)))
     got = J.read_running_totals(spark, f"{scratch}/totals")
     batch = envelope(spark, BATCH_0).unionByName(envelope(spark, BATCH_1, start_offset=100))
     assert rows_of(got) == rows_of(M.multi_grain_stats(O.measured_orders(batch)))
@@ -59,8 +66,7 @@ def test_counter_job_survives_crash_after_write(spark, scratch):
             raise RuntimeError("stop after the store write, before the commit")
 
     def run(hook=None):
-        stream = table_stream(spark, root, "order_messages", max_files_per_trigger=1)
-        J.await_all(J.start_day_hour_counter(stream, store, f"{scratch}/q", opts(scratch, hook)))
+        J.await_all(J.start_day_hour_counter(validated(spark, root, scratch), store, opts(scratch, hook)))
 
     with pytest.raises(Exception):
         run(crash_once)
@@ -73,8 +79,7 @@ def test_counter_job_survives_crash_after_write(spark, scratch):
 def test_daily_paid_counter_and_console(spark, scratch, capsys):
     root = order_files(spark, scratch)
     store = CommandLogStore(f"{scratch}/store")
-    stream = table_stream(spark, root, "order_messages", max_files_per_trigger=1)
-    J.await_all(J.start_daily_paid_counter(stream, store, f"{scratch}/q", opts(scratch)))
+    J.await_all(J.start_daily_paid_counter(validated(spark, root, scratch), store, opts(scratch)))
     assert {r["key"]: r["value"] for r in store.read(spark).collect()} == PAID_COUNTERS
     printed = capsys.readouterr().out
     assert "20200110\t399" in printed and "20200110\t399" in printed.split("batch 1")[1]
@@ -107,8 +112,8 @@ def test_late_orders_and_watermark(spark, scratch):
     got = {r["window_start"].strftime("%H:%M"): r["total"] for r in spark.read.parquet(f"{scratch}/w").collect()}
     assert got == {"00:00": 1, "01:00": 1, "02:00": 1}
     # without a lateness limit the late order counts in its old window
-    stream = table_stream(spark, f"{scratch}/in", "order_messages", max_files_per_trigger=1)
-    J.await_all(J.start_running_totals(stream, f"{scratch}/t", f"{scratch}/q", opts(f"{scratch}/rt")))
+    orders = validated(spark, f"{scratch}/in", f"{scratch}/rt")
+    J.await_all(J.start_running_totals(orders, f"{scratch}/t", opts(f"{scratch}/rt")))
     minutes = J.read_running_totals(spark, f"{scratch}/t").filter("grain = 'hour' AND hour = '00'").first()
     assert minutes["total"] == 2
 
@@ -160,3 +165,15 @@ def test_top_paths_stream_equals_batch(spark, scratch):
     want = top_n_per_group(counts, ["window_start"], [F.col("requests").desc(), F.col("path").asc()], 3, "path")
     cols = ["window_start", "rank", "path", "requests"]
     assert rows_of(got, cols) == rows_of(want, cols)
+
+
+def test_validation_table_holds_orders_and_quarantine(spark, scratch):
+    # the broken values are made up for the test
+    values = BATCH_0 + ["not json", '{"time":"2020","fee":"1"}']
+    land([envelope(spark, values)], f"{scratch}/in/order_messages.parquet")
+    orders = validated(spark, f"{scratch}/in", scratch)
+    q = orders.writeStream.format("memory").queryName("valid_orders").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.sql("SELECT count(*) FROM valid_orders").first()[0] == len(BATCH_0)
+    rejected = {(r["offset"], r["reason"]) for r in J.read_rejected(spark, f"{scratch}/validated").collect()}
+    assert rejected == {(5, "bad_json"), (6, "bad_time")}
