@@ -252,7 +252,7 @@ def batch_offset_ranges(spark: SparkSession, root: str) -> DataFrame:
 def watermarked_window_stats(spark: SparkSession, root: str) -> DataFrame:
     """Streaming 10-minute windows finalized after a 10-minute watermark."""
     run = run_dir(spark, "watermarked_window_stats")
-    J.await_all([J.start_watermarked_windows(S.order_stream(spark, root), f"{run}/windows", _opts(run))])
+    J.await_all([J.start_watermarked_windows(_validated(spark, root, run), f"{run}/windows", _opts(run))])
     return spark.read.schema(
         "window_start timestamp, window_end timestamp, total bigint, success bigint, fee bigint"
     ).parquet(f"{run}/windows")
@@ -261,8 +261,7 @@ def watermarked_window_stats(spark: SparkSession, root: str) -> DataFrame:
 def dedup_stream_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     """Streaming daily counters that drop an order id repeated within a day of its first arrival."""
     run = run_dir(spark, "dedup_stream_daily_stats")
-    J.await_all(J.start_dedup_daily(S.order_stream(spark, root), f"{run}/daily",
-                                    f"{run}/quarantine", _opts(run)))
+    J.await_all(J.start_dedup_daily(_validated(spark, root, run), f"{run}/daily", _opts(run)))
     return J.read_dedup_daily(spark, f"{run}/daily")
 
 

@@ -89,15 +89,7 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
             raise RuntimeError(f"streaming query {q.name or q.id} failed") from None
 
 
-# --- stateless companions ---------------------------------------------------
-
-def start_quarantine(messages: DataFrame, quarantine: str, opts: JobOptions) -> StreamingQuery:
-    """Write each batch's rejected messages (with their reason) under its batch id."""
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        V.write_batch(O.order_rejects(batch), quarantine, batch_id)
-
-    return _start(messages, opts, sink, mode="append")
-
+# --- per-batch reports -----------------------------------------------------
 
 def start_batch_reports(messages: DataFrame, out: str, opts: JobOptions, console: bool = False,
                         seconds: int = P.BATCH_SECONDS) -> StreamingQuery:
@@ -255,14 +247,15 @@ def start_day_hour_counter(orders: DataFrame, store: CounterStore,
 
 # --- windows ----------------------------------------------------------------
 
-def start_watermarked_windows(messages: DataFrame, out: str, opts: JobOptions,
+def start_watermarked_windows(orders: DataFrame, out: str, opts: JobOptions,
                               size: str = "10 minutes", lateness: str = "10 minutes") -> StreamingQuery:
-    """Event-time windows finalized once the watermark passes their end.
+    """Event-time windows over a stream of valid orders, finalized once the
+    watermark passes their end.
 
     Orders later than ``lateness`` behind the largest event time seen are
     dropped; each window is appended once, when final.
     """
-    timed = O.measured_orders(messages).filter(F.col("event_time").isNotNull())
+    timed = orders.filter(F.col("event_time").isNotNull())
     stats = (timed.withWatermark("event_time", lateness)
              .groupBy(F.window("event_time", size).alias("w")).agg(*M.measures())
              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -275,27 +268,26 @@ def start_watermarked_windows(messages: DataFrame, out: str, opts: JobOptions,
 
 # --- deduplication ----------------------------------------------------------
 
-def start_dedup_daily(messages: DataFrame, out: str, quarantine: str, opts: JobOptions,
+def start_dedup_daily(orders: DataFrame, out: str, opts: JobOptions,
                       horizon: str = "24 hours") -> list[StreamingQuery]:
-    """Daily counters that count an order id once within ``horizon`` of arrival.
+    """Daily counters over a stream of valid orders that count an order id
+    once within ``horizon`` of arrival.
 
     A message whose order id was already seen less than ``horizon`` earlier
     (by arrival time) is dropped; messages without an order id all count.
     Deduplication state expires with the arrival watermark, so it stays
     bounded; each batch's daily deltas are written under its batch id.
     """
-    valid = O.measured_orders(messages)
     key = F.coalesce(F.col("orderid"),
                      F.concat_ws("/", F.lit("\u0000no-id"), "topic", "partition", "offset"))
-    deduped = (valid.withColumn("_dedup_key", key)
+    deduped = (orders.withColumn("_dedup_key", key)
                .withWatermark("timestamp", horizon)
                .dropDuplicatesWithinWatermark(["_dedup_key"]))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         V.write_batch(M.daily_stats(batch), out, batch_id)
 
-    q = _start(deduped, opts.sub("dedup"), sink, mode="append")
-    return [q, start_quarantine(messages, quarantine, opts.sub("quarantine"))]
+    return [_start(deduped, opts.sub("dedup"), sink, mode="append")]
 
 
 def read_dedup_daily(spark, out: str) -> DataFrame:

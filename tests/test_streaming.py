@@ -106,8 +106,8 @@ def test_late_orders_and_watermark(spark, scratch):
               envelope(spark, [paid("0200")], start_offset=10, arrival=base),
               envelope(spark, [paid("0002"), paid("0300")], start_offset=20, arrival=base)]
     land(frames, f"{scratch}/in/order_messages.parquet")
-    stream = table_stream(spark, f"{scratch}/in", "order_messages", max_files_per_trigger=1)
-    q = J.start_watermarked_windows(stream, f"{scratch}/w", opts(f"{scratch}/wm"))
+    q = J.start_watermarked_windows(validated(spark, f"{scratch}/in", f"{scratch}/wm"), f"{scratch}/w",
+                                    opts(f"{scratch}/wm"))
     J.await_all([q])
     got = {r["window_start"].strftime("%H:%M"): r["total"] for r in spark.read.parquet(f"{scratch}/w").collect()}
     assert got == {"00:00": 1, "01:00": 1, "02:00": 1}
@@ -124,8 +124,8 @@ def test_dedup_within_horizon(spark, scratch):
               envelope(spark, [order("o1", "20200109235958", 100, 1)], start_offset=10,
                        arrival=base + dt.timedelta(minutes=5))]
     land(frames, f"{scratch}/in/order_messages.parquet")
-    stream = table_stream(spark, f"{scratch}/in", "order_messages", max_files_per_trigger=1)
-    J.await_all(J.start_dedup_daily(stream, f"{scratch}/d", f"{scratch}/q", opts(scratch), "1 hour"))
+    J.await_all(J.start_dedup_daily(validated(spark, f"{scratch}/in", scratch), f"{scratch}/d", opts(scratch),
+                                    "1 hour"))
     got = {r["day"]: (r["total"], r["success"], r["fee"]) for r in J.read_dedup_daily(spark, f"{scratch}/d").collect()}
     assert got == {"20200109": (2, 1, 100), "20200110": (3, 2, 399)}
 
