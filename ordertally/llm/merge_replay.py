@@ -108,21 +108,21 @@ class Vocabulary:
         self.special = special
         self.special_split = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
         single = {t: i for i, t in enumerate(tokens) if len(t) == 1}
-        self.byte_ids = np.array([single[bytes([b])] for b in range(256)], np.int64)
+        self.byte_ids = np.array([single[bytes([b])] for b in range(256)], np.int32)
         keys = np.array([a * self.size + b for a, b in pairs], np.int64)
         order = np.argsort(keys)
         self.keys = np.append(keys[order], np.iinfo(np.int64).max)
         made = np.array(list(pairs.values()), np.int64)[order]
-        self.ranks = np.append(made[:, 0], -1)
-        self.made = np.zeros(int(self.ranks.max()) + 1, np.int64)
+        self.ranks = np.append(made[:, 0], -1).astype(np.int32)
+        self.made = np.zeros(int(self.ranks.max()) + 1, np.int32)
         self.made[made[:, 0]] = made[:, 1]
         self.split = regex.compile(SPLIT_PATTERN)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the merge that joins each pair, or -1."""
-        key = left * self.size + right
+        key = left.astype(np.int64) * self.size + right
         at = np.searchsorted(self.keys, key)
-        return np.where(self.keys[at] == key, self.ranks[at], -1)
+        return np.where(self.keys[at] == key, self.ranks[at], np.int32(-1))
 
 
 def _byte_letters() -> dict[str, int]:
@@ -174,16 +174,16 @@ def replay(vocabulary: Vocabulary, symbols: np.ndarray, lengths: np.ndarray) ->
     size = len(symbols)
     if not size:
         return Ragged(symbols, lengths)
-    token = np.append(symbols, -1)
+    token = np.append(symbols, np.int32(-1))
     ends = np.cumsum(lengths)
-    following = np.arange(1, size + 2)
+    following = np.arange(1, size + 2, dtype=np.int32)
     following[ends[lengths > 0] - 1] = size
     following[size] = size
-    previous = np.arange(-1, size)
+    previous = np.arange(-1, size, dtype=np.int32)
     previous[(ends - lengths)[lengths > 0]] = size
     previous[size] = size
     # The rank at each position is that of the pair it starts; -1 if none joins it.
-    rank = np.full(size + 1, -1, np.int64)
+    rank = np.full(size + 1, -1, np.int32)
     inner = np.flatnonzero(following[:size] < size)
     rank[inner] = vocabulary.rank(token[inner], token[inner + 1])
 
@@ -230,7 +230,7 @@ def replay(vocabulary: Vocabulary, symbols: np.ndarray, lengths: np.ndarray) ->
         touched = touched[touched < size]
         left_of = token[touched]
         right_of = token[following[touched]]
-        fresh = np.where((right_of >= 0) & (left_of >= 0), vocabulary.rank(left_of, right_of), -1)
+        fresh = np.where((right_of >= 0) & (left_of >= 0), vocabulary.rank(left_of, right_of), np.int32(-1))
         rank[touched] = fresh
         touched = touched[fresh >= 0]
         if len(touched):
@@ -278,7 +278,7 @@ class Block:
         at = np.fromiter(known, np.int64, len(known))
         lengths = merged.lengths.copy()
         lengths[at] = 1
-        flat = np.empty(int(lengths.sum()), np.int64)
+        flat = np.empty(int(lengths.sum()), np.int32)
         starts = np.cumsum(lengths) - lengths
         single = np.zeros(len(flat), bool)
         single[starts[at]] = True
@@ -292,7 +292,7 @@ class Block:
 
 
 #: Bytes of text whose words are merged together; a task's memory follows this bound.
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 16_000_000
 
 
 def encode(documents: DataFrame, rank_file: str) -> DataFrame:

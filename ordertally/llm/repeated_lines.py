@@ -31,9 +31,9 @@ LINE_BREAK = r"\n(?=[^\S\n]*\S)"
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """One row per line with a word: its number from 0, two hashes as its id, and its words."""
+    """One row per line with a word: its number from 0, two hashes as its id, and its words, cut at spaces."""
     def described(line: Column) -> Column:
-        text = F.trim(F.regexp_replace(line, r"\s+", " "))
+        text = F.btrim(line, F.lit(" \t\r\n"))
         return F.struct(F.xxhash64(text).alias("id"), F.hash(text).alias("id2"),
                         F.when(text != "", F.size(F.split(text, " "))).otherwise(0).alias("words"))
 
@@ -79,7 +79,7 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     Lines are counted from 0.  Every run has at least ``min_words`` words; runs
     may overlap.
     """
-    places = saved(_stretches(_lines(documents), min_words), "line_places")
+    places = saved(_stretches(saved(_lines(documents), "lines"), min_words), "line_places")
     ahead = places.select("doc_id", "version", "line", F.col("ahead").alias("lines"))
     behind = places.select("doc_id", "version", F.expr("line - behind + 1").alias("line"), "behind")
     runs = ahead.union(behind).filter("lines IS NOT NULL").distinct()
