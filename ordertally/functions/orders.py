@@ -27,10 +27,12 @@ HASH_PREFIX = "OrderCount2-"
 MEASURES = ("total", "success", "fee")
 
 _CORRUPT = "_corrupt_record"
-_DECODE_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in ORDER_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
-)
+_ORDERS, _END = "orders", "_end_of_value"
+_DECODE_SCHEMA = T.StructType([
+    T.StructField(_ORDERS, T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in ORDER_FIELDS]))),
+    T.StructField(_END, T.BooleanType()),
+    T.StructField(_CORRUPT, T.StringType()),
+])
 # Strict JSON: no single quotes, no NaN/Infinity; malformed text lands in
 # the corrupt-record field instead of failing the batch.
 _JSON_OPTIONS = {
@@ -48,27 +50,34 @@ _FOURTEEN_DIGITS = r"\A[0-9]{14}\z"
 
 
 def parse_order_json(value: Column) -> Column:
-    """Parse a message value into a struct of the six fields as text.
+    """Parse a message value; read the result with :func:`is_parsed` and :func:`order_field`.
 
-    String fields keep their content unchanged; numbers and booleans keep
-    their JSON text.  The struct has an extra ``_corrupt_record`` field that is
-    non-null when the text is not one JSON object.
+    The parser stops after the first JSON value and ignores what follows.  So
+    the message is parsed as the only element of an array, with a marker after
+    it that is only reached if nothing else stands between.
     """
-    return F.from_json(value, _DECODE_SCHEMA, _JSON_OPTIONS)
+    wrapped = F.concat(F.lit(f'{{"{_ORDERS}":['), value, F.lit(f'],"{_END}":true}}'))
+    return F.from_json(wrapped, _DECODE_SCHEMA, _JSON_OPTIONS)
+
+
+def order_field(parsed: Column, name: str) -> Column:
+    """One of the six fields as text: strings unchanged, numbers and booleans as their JSON text."""
+    return F.get(parsed[_ORDERS], F.lit(0))[name]
 
 
 def is_parsed(parsed: Column, value: Column) -> Column:
     """True when ``value`` is exactly one JSON object.
 
-    Null or empty text gives a null struct; arrays, scalars and broken text
-    fill the corrupt-record field.  Text led by a byte-order mark is not
-    JSON text either.
+    Null and empty texts, arrays, scalars, broken text, several values and text
+    after the object are not, nor is text led by a byte-order mark.
     """
-    return (
-        parsed.isNotNull()
+    orders = parsed[_ORDERS]
+    return F.coalesce(
+        (F.size(orders) == 1)
+        & F.get(orders, F.lit(0)).isNotNull()
+        & parsed[_END]
         & parsed[_CORRUPT].isNull()
-        & ~value.startswith(_BOM)
-    )
+        & ~value.startswith(_BOM), F.lit(False))
 
 
 def fee_as_long(fee: Column) -> Column:

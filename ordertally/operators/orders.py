@@ -30,7 +30,7 @@ def decode_orders(messages: DataFrame) -> DataFrame:
         F.explode(F.array(parsed)).alias(_PARSED),
     )
     ok = X.is_parsed(F.col(_PARSED), F.col("value"))
-    fields = [F.when(ok, F.col(f"{_PARSED}.{name}")).alias(name) for name in X.ORDER_FIELDS]
+    fields = [F.when(ok, X.order_field(F.col(_PARSED), name)).alias(name) for name in X.ORDER_FIELDS]
     return decoded.select(
         "topic", "partition", "offset", "timestamp", "value",
         ok.alias("parsed"), *fields,

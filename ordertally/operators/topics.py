@@ -178,7 +178,7 @@ def hot_message_keys(messages: DataFrame, n: int = 10) -> DataFrame:
         (F.col("messages").cast(T.DoubleType()) / all_rows).alias("share"))
 
 
-def producer_resends(messages: DataFrame, max_candidates: int = 5_000_000) -> DataFrame:
+def producer_resends(messages: DataFrame) -> DataFrame:
     """Values delivered more than once, byte for byte, within a topic.
 
     Two phases keep the shuffle small: first the values are grouped by
@@ -191,7 +191,7 @@ def producer_resends(messages: DataFrame, max_candidates: int = 5_000_000) -> Da
     hashed = present.withColumns({"_h1": F.xxhash64("value"), "_h2": F.hash("value")})
     candidates = (hashed.groupBy("topic", "_h1", "_h2").agg(F.count(F.lit(1)).alias("_n"))
                   .filter(F.col("_n") > 1).drop("_n"))
-    repeated = hashed.join(small_side(candidates, max_candidates), ["topic", "_h1", "_h2"], "left_semi")
+    repeated = hashed.join(candidates, ["topic", "_h1", "_h2"], "left_semi")
     grouped = (repeated.groupBy("topic", "value")
                .agg(F.count(F.lit(1)).alias("copies"),
                     F.count_distinct("partition").alias("partitions"),

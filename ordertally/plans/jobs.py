@@ -17,11 +17,12 @@ from ordertally.operators import orders as O
 from ordertally.operators import topics as P
 from ordertally.plans.counters import counter_deltas
 from ordertally.session import run_dir
+from ordertally.sinks import versioned as V
 from ordertally.sinks.kv_store import CommandLogStore, write_counters
 from ordertally.sinks.tables import OUTCOME, read_outcome, write_with_quarantine
 from ordertally.sources import streams as S
-from ordertally.sources.tables import (ACCESS_LINES_SCHEMA, ENVELOPE_SCHEMA, access_lines,
-                                       offset_commits, order_messages)
+from ordertally.sources.tables import (ACCESS_LINES_SCHEMA, ENVELOPE_SCHEMA, OFFSET_COMMITS_SCHEMA,
+                                       access_lines, offset_commits, order_messages)
 from ordertally.streaming import jobs as J
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -144,28 +145,39 @@ def order_producer_job(spark: SparkSession, root: str) -> DataFrame:
 
 def consume_from_saved_offsets(messages: DataFrame, commits: DataFrame, group_id: str,
                                out: str, commit_log: str) -> DataFrame:
-    """Consume the messages after the group's saved positions, store them,
-    then save the new positions (next offset per partition) to ``commit_log``.
+    """Consume the messages after the group's saved positions and return them.
+
+    Positions come from ``commits`` and from ``commit_log``, where each run saves
+    the next offsets after it has stored its messages as a new batch under
+    ``out``.  A run that stops in between is repeated under the same batch
+    number, so every message is stored once.
     """
-    positions = P.committed_offsets(commits.filter(F.col("group_id") == group_id))
+    spark = messages.sparkSession
+    own = V.read_batches(spark, commit_log, OFFSET_COMMITS_SCHEMA)
+    batch_id = V.next_batch(spark, commit_log)
+    positions = P.committed_offsets(
+        commits.unionByName(own.drop("batch_id")).filter(F.col("group_id") == group_id))
     starts = positions.select("topic", "partition", F.col("committed_offset").alias("start"))
-    consumed = P.messages_after(messages, starts)
-    consumed.write.mode("overwrite").parquet(out)
-    stored = messages.sparkSession.read.schema(ENVELOPE_SCHEMA).parquet(out)
+    V.write_batch(P.messages_after(messages, starts), out, batch_id)
+    stored = V.read_batches(spark, out, ENVELOPE_SCHEMA, after=batch_id - 1).drop("batch_id")
     new_positions = (stored.groupBy("topic", "partition")
                      .agg((F.max("offset") + 1).alias("committed_offset"))
                      .select(F.lit(group_id).alias("group_id"), "topic", "partition",
                              "committed_offset", F.current_timestamp().alias("committed_at"),
                              F.lit(None).cast("string").alias("metadata")))
-    new_positions.write.mode("append").parquet(commit_log)
+    V.write_batch(new_positions, commit_log, batch_id)
     return stored
 
 
-def restart_from_saved_offsets_job(spark: SparkSession, root: str) -> DataFrame:
-    """The messages after the group's saved positions; the new positions are saved after the output."""
-    run = run_dir(spark, "restart_from_saved_offsets_job")
+def restart_from_saved_offsets_job(spark: SparkSession, root: str, group_id: str = "hour-counter-eo",
+                                   folder: str | None = None) -> DataFrame:
+    """The messages after the group's saved positions; the new positions are saved after the output.
+
+    Runs that share a ``folder`` continue where the last one stopped.
+    """
+    run = folder or run_dir(spark, "restart_from_saved_offsets_job")
     return consume_from_saved_offsets(order_messages(spark, root), offset_commits(spark, root),
-                                      "hour-counter-eo", f"{run}/consumed", f"{run}/commits")
+                                      group_id, f"{run}/consumed", f"{run}/commits")
 
 
 # --- streaming jobs ---------------------------------------------------------

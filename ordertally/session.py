@@ -25,8 +25,9 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-shared folder for checkpoints and job tables.
 
     The folder comes from ``spark.checkpoint.dir`` (or the checkpoint folder
-    already set on the context).  Only when neither is set, as in a local
-    test session, a fresh folder is created and registered.
+    already set on the context).  Where neither is set, a session on a local
+    master gets a fresh folder; on a cluster that is an error, since executors
+    can't see each other's folders.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -34,6 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="ordertally-")
     spark.sparkContext.setCheckpointDir(local)
     return local
@@ -45,3 +48,9 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)

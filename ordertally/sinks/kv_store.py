@@ -10,27 +10,24 @@ Two stores are provided:
 
 * :class:`RedisStore`, for a Redis server (the ``redis`` client package is
   imported on the executors only when used);
-* :class:`CommandLogStore`, which records each task's commands in one file
-  per (batch, task) under a shared folder and reads the store back by
-  keeping the last write per key and field.  It stands in for Redis where
+* :class:`CommandLogStore`, which keeps each batch's writes as a table under a
+  shared folder and reads the store back by keeping the last write per key
+  and field.  It stands in for Redis where
   no server is available and doubles as an audit trail.
 """
 
 from __future__ import annotations
 
 import itertools
-import json
-import os
 import sys
-import uuid
 from collections.abc import Iterable, Iterator
 from typing import Protocol
 
 from pyspark import TaskContext
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from ordertally.sinks.versioned import read_current, write_batch
 
 PIPELINE_CHUNK = 1000
 
@@ -64,7 +61,7 @@ def _send_partition(store: CounterStore, batch_id: int, rows: Iterator[Row]) ->
         client.close()
 
 
-def write_counters(kv: DataFrame, store: CounterStore, batch_id: int = 0,
+def write_counters(kv: DataFrame, store: CounterStore | CommandLogStore, batch_id: int = 0,
                    max_writers: int | None = None) -> None:
     """Send every ``key, field, value`` row to ``store`` from the executors.
 
@@ -76,6 +73,9 @@ def write_counters(kv: DataFrame, store: CounterStore, batch_id: int = 0,
     rows = kv.select("key", "field", "value")
     if max_writers:
         rows = rows.repartition(max_writers, "key")
+    if isinstance(store, CommandLogStore):
+        store.write(rows, batch_id)
+        return
     rows.foreachPartition(lambda it: _send_partition(store, batch_id, it))
 
 
@@ -114,48 +114,21 @@ class RedisStore:
         return RedisClient(self.host, self.port, self.db)
 
 
-class _LogClient:
-    def __init__(self, path: str, batch_id: int):
-        self._path = path
-        self._batch = batch_id
-        self._tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-        os.makedirs(os.path.dirname(path), exist_ok=True)
-        self._out = open(self._tmp, "w", encoding="utf-8")
-
-    def write(self, rows: Iterable[tuple[str, str | None, int]]) -> None:
-        for key, field, value in rows:
-            op = "SET" if field is None else "HSET"
-            self._out.write(json.dumps({"batch": self._batch, "op": op, "key": key,
-                                        "field": field, "value": value}) + "\n")
-
-    def close(self) -> None:
-        # The file appears whole or not at all; a retried task replaces it.
-        self._out.close()
-        os.replace(self._tmp, self._path)
-
-
 class CommandLogStore:
-    """Counters kept as a log of absolute writes, one file per batch and task."""
+    """Counters kept as a table of absolute writes, one folder per batch.
+
+    Spark writes and reads the table, so any shared file system will do.  A
+    batch appears only once it is complete, and a replayed batch replaces itself.
+    """
 
-    LOG_SCHEMA = T.StructType([
-        T.StructField("batch", T.LongType()),
-        T.StructField("op", T.StringType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("field", T.StringType()),
-        T.StructField("value", T.LongType()),
-    ])
+    SCHEMA = "key string, field string, value bigint"
 
     def __init__(self, root: str):
-        self.root = root.removeprefix("file:")
+        self.root = root
 
-    def open(self, batch_id: int, partition_id: int) -> _LogClient:
-        return _LogClient(f"{self.root}/batch={batch_id:012d}/part-{partition_id:05d}.jsonl", batch_id)
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        write_batch(rows, self.root, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Current contents: the write of the latest batch per key and field."""
-        if not os.path.isdir(self.root):
-            return spark.createDataFrame([], "key string, field string, value bigint")
-        log = (spark.read.schema(self.LOG_SCHEMA).option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", "*.jsonl").json(self.root))
-        latest = log.groupBy("key", "field").agg(F.max_by("value", "batch").alias("value"))
-        return latest.select("key", "field", F.col("value").cast(T.LongType()).alias("value"))
+        return read_current(spark, self.root, self.SCHEMA, ["key", "field"])

@@ -57,6 +57,11 @@ def _list(spark: SparkSession, root: str, pattern: re.Pattern) -> list[int]:
     return sorted(ids)
 
 
+def next_batch(spark: SparkSession, root: str) -> int:
+    """The number after the last complete batch."""
+    return max(_list(spark, root, _BATCH_DIR), default=-1) + 1
+
+
 def _read_dirs(spark: SparkSession, root: str, prefix: str, ids: Sequence[int],
                schema: T.StructType) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])

@@ -51,8 +51,12 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
 
 
+#: Landed files that one micro-batch reads at most; the others wait for the next.
+FILES_PER_BATCH = 1_000
+
+
 def table_stream(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Read a landed table as a stream of its parquet files, oldest first.
 
     ``<root>/<name>.parquet`` may be a folder of part files (one micro-batch
@@ -72,22 +76,20 @@ def table_stream(spark: SparkSession, root: str, name: str,
     return single.repartition(spark.sparkContext.defaultParallelism, *keys) if keys else single
 
 
-def order_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def order_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """The order topics as landed broker messages, from the first file present."""
     return table_stream(spark, root, "order_messages", max_files_per_trigger)
 
 
-def kafka_starting_offsets(positions: DataFrame, max_partitions: int = 100_000) -> str:
+def kafka_starting_offsets(positions: DataFrame) -> str:
     """Kafka ``startingOffsets`` JSON from saved positions (topic, partition, start).
 
-    The positions table has one row per partition; its size is checked
-    before it is brought to the driver.
+    There is one row per topic partition, and the Kafka source holds all
+    partitions on the driver in any case.
     """
     import json
 
-    rows = positions.select("topic", "partition", "start").limit(max_partitions + 1).collect()
-    if len(rows) > max_partitions:
-        raise ValueError(f"more than {max_partitions} saved partition positions")
+    rows = positions.select("topic", "partition", "start").collect()
     spec: dict[str, dict[str, int]] = {}
     for r in rows:
         spec.setdefault(r["topic"], {})[str(r["partition"])] = int(r["start"])

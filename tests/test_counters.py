@@ -1,10 +1,12 @@
 """Counter-store merges and the command-log store."""
 
 import datetime as dt
-import os
+
+import pytest
+from pyspark.sql import functions as F
 
 from ordertally.operators import counters as C
-from ordertally.sinks.kv_store import CommandLogStore, write_counters
+from ordertally.sinks.kv_store import CommandLogStore, _send_partition, write_counters
 from ordertally.sources.tables import COUNTER_STORE_SCHEMA
 
 T0 = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
@@ -53,5 +55,21 @@ def test_command_log_store_is_idempotent(spark, scratch):
     assert as_dict(store.read(spark)) == {("a", None): 1, ("h", "f"): 2}
     write_counters(kv(spark, [("h", "f", 5)]).repartition(4), store, batch_id=1, max_writers=2)
     assert as_dict(store.read(spark)) == {("a", None): 1, ("h", "f"): 5}
-    # empty partitions open no connection, so only one file is written for batch 1
-    assert len(os.listdir(f"{scratch}/store/batch={1:012d}")) == 1
+
+
+def test_a_failed_write_publishes_nothing(spark, scratch):
+    store = CommandLogStore(f"{scratch}/failing")
+    write_counters(kv(spark, [("h", "f", 1)]), store, batch_id=0)
+    broken = kv(spark, [("h", "f", 2), ("h", "g", 3)]).withColumn(
+        "value", F.when(F.col("field") == "g", F.raise_error(F.lit("lost")).cast("bigint")).otherwise(F.col("value")))
+    with pytest.raises(Exception, match="lost"):
+        write_counters(broken, store, batch_id=1)
+    assert [tuple(r) for r in store.read(spark).collect()] == [("h", "f", 1)]
+
+
+def test_partitions_without_counters_open_no_connection():
+    class Unreachable:
+        def open(self, batch_id, partition_id):
+            raise AssertionError("opened a connection")
+
+    _send_partition(Unreachable(), 0, iter([]))

@@ -37,6 +37,13 @@ CASES = [
     ('{"time":"20200109120000","fee":"12"', "bad_json", None, None),
     ("﻿" + BASE, "bad_json", None, None),
     ("{'time':'20200109120000','fee':'12'}", "bad_json", None, None),
+    (BASE + " x", "bad_json", None, None),
+    (BASE + BASE, "bad_json", None, None),
+    (BASE + ",", "bad_json", None, None),
+    (BASE + "," + BASE, "bad_json", None, None),
+    (BASE + " ]", "bad_json", None, None),
+    ("null", "bad_json", None, None),
+    (f" \n{BASE}\n ", None, 12, 1),
 ]
 
 

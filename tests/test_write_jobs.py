@@ -1,8 +1,11 @@
 """Write jobs: valid rows and their quarantine in one pass; reruns replace."""
 
+import datetime as dt
 import os
 
 from ordertally.plans import jobs as PJ
+from ordertally.sinks import versioned as V
+from ordertally.sources.tables import ENVELOPE_SCHEMA, OFFSET_COMMITS_SCHEMA
 from tests.golden import BATCH_0
 from tests.helpers import envelope
 
@@ -32,3 +35,18 @@ def test_ingested_lines_and_unmatched(spark, scratch):
     assert [(r["line_no"], r["status"]) for r in parsed.collect()] == [(1, 200)]
     unmatched = sorted((r["line_no"], r["line"]) for r in PJ.read_unmatched_lines(spark, path).collect())
     assert unmatched == [(2, "broken line"), (3, "")]
+
+
+def test_a_second_run_continues_from_saved_offsets(spark, scratch):
+    first = envelope(spark, BATCH_0)
+    more = first.union(envelope(spark, BATCH_0[:2], start_offset=len(BATCH_0)))
+    commits = spark.createDataFrame(
+        [("g", "t", 0, 1, dt.datetime(2020, 1, 10), None), ("other", "t", 0, 4, dt.datetime(2020, 1, 11), None)],
+        OFFSET_COMMITS_SCHEMA)
+    folders = f"{scratch}/consumed", f"{scratch}/commits"
+    runs = [[r["offset"] for r in PJ.consume_from_saved_offsets(m, commits, "g", *folders).orderBy("offset").collect()]
+            for m in (first, more, more)]
+    size = len(BATCH_0)
+    assert runs == [list(range(1, size)), [size, size + 1], []]
+    stored = V.read_batches(spark, folders[0], ENVELOPE_SCHEMA)
+    assert sorted(r["offset"] for r in stored.collect()) == list(range(1, size + 2))
