@@ -29,7 +29,7 @@ PROBED = 0.8
 #: Vectors per cell, which one task holds.
 CELL = 16_384
 #: Columns read between two tests, and how unlikely a candidate must be to be dropped.
-COLUMNS, SURE = 16, 2.1
+COLUMNS, SURE = 16, 1.5
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -68,7 +68,10 @@ class Cell:
         own = nearest_lists(vectors, centres)
         order = np.argsort(own, kind="stable")
         self.lists, self.ids, self.vectors = own[order], ids[order], vectors[order]
-        self.rotated = self.vectors @ rotation
+        rotated = self.vectors @ rotation
+        starts = range(0, rotated.shape[1], COLUMNS)
+        self.columns = [np.ascontiguousarray(rotated[:, i:i + COLUMNS]) for i in starts]
+        self.squares = [(block**2).sum(axis=1) for block in self.columns]
         self.norms = (self.vectors**2).sum(axis=1)
         self.centres, self.rotation = centres, rotation
         self.bounds = np.searchsorted(self.lists, np.arange(len(centres) + 1))
@@ -78,22 +81,27 @@ class Cell:
         near = np.argsort(-(self.centres @ query - 0.5 * (self.centres**2).sum(axis=1)), kind="stable")
         near = near[:max(1, int(np.ceil(probed * len(near))))]
         sizes = np.cumsum(self.bounds[near + 1] - self.bounds[near])
-        first = int(np.searchsorted(sizes, 4 * count)) + 1
-        rows = [np.arange(self.bounds[i], self.bounds[i + 1]) for i in near]
-        seen = np.concatenate(rows[:first])
+        first = near[:int(np.searchsorted(sizes, 4 * count)) + 1]
+        seen = np.concatenate([np.arange(self.bounds[i], self.bounds[i + 1]) for i in first])
         scores = self.vectors[seen] @ query
-        rest = np.concatenate(rows[first:]) if first < len(rows) else np.empty(0, np.int64)
+        visited = np.zeros(len(self.centres), bool)
+        visited[near[len(first):]] = True
+        rest = np.flatnonzero(visited[self.lists])
         if len(rest) and len(seen) >= count:
             # A score over the threshold means a squared distance under `limit`.
             threshold = np.partition(scores, -count)[-count]
-            limit = self.norms[rest] + query @ query - 2 * threshold
+            limit = self.norms + (query @ query - 2 * threshold)
             turned = query @ self.rotation
-            so_far, size = np.zeros(len(rest)), len(query)
-            for start in range(0, size, COLUMNS):
-                end = min(start + COLUMNS, size)
-                so_far += ((self.rotated[rest, start:end] - turned[start:end])**2).sum(axis=1)
-                kept = so_far * size / end <= limit * (1 + SURE / np.sqrt(end) * (end < size))**2 + 1e-9
-                rest, so_far, limit = rest[kept], so_far[kept], limit[kept]
+            so_far, read = np.zeros(len(rest)), 0
+            for block, squares in zip(self.columns, self.squares):
+                part = turned[read:read + COLUMNS]
+                read += len(part)
+                # The first block is read as a whole, as most candidates are still in.
+                products = (block @ part)[rest] if read == len(part) else block[rest] @ part
+                so_far += squares[rest] - 2 * products + part @ part
+                slack = (1 + SURE / np.sqrt(read) * (read < len(query)))**2 * read / len(query)
+                kept = so_far <= limit[rest] * slack + 1e-9
+                rest, so_far = rest[kept], so_far[kept]
         seen, scores = np.append(seen, rest), np.append(scores, self.vectors[rest] @ query)
         best = np.lexsort((self.ids[seen], -scores))[:count]
         return self.ids[seen[best]], scores[best]
