@@ -184,12 +184,25 @@ def distinct_order_daily_stats(orders: DataFrame) -> DataFrame:
     return daily_stats(first_message_per_order(orders))
 
 
-def repeat_inflation_daily(day_stats: DataFrame, distinct_day_stats: DataFrame) -> DataFrame:
-    """How much repeated order ids inflate each day's counters."""
-    d = distinct_day_stats.select(
-        "day", F.col("total").alias("distinct_total"), F.col("success").alias("distinct_success"))
-    joined = day_stats.join(d, "day", "left").fillna(0, ["distinct_total", "distinct_success"])
-    return joined.select(
+def repeat_inflation_daily(orders: DataFrame) -> DataFrame:
+    """How much repeated order ids inflate each day's counters.
+
+    Orders are read once: messages are summed per order id and day, and of the
+    days of an order id only that of its first message counts as distinct.
+    Messages without an order id repeat nothing.
+    """
+    first = F.min(F.struct("timestamp", "topic", "partition", "offset", "day", "paid")).alias("first")
+    per_order = orders.groupBy("orderid", "day").agg(*measures(), first)
+    opens = F.col("first") == F.min("first").over(Window.partitionBy("orderid"))
+
+    def distinct(of_messages: str, of_first: Column) -> Column:
+        return F.when(F.col("orderid").isNull(), F.col(of_messages)).when(F.col("opens"), of_first).otherwise(0)
+
+    days = (per_order.withColumn("opens", opens).groupBy("day")
+            .agg(F.sum("total").alias("total"), F.sum("success").alias("success"),
+                 F.sum(distinct("total", F.lit(1))).alias("distinct_total"),
+                 F.sum(distinct("success", F.col("first.paid"))).alias("distinct_success")))
+    return days.select(
         "day", "total", "distinct_total",
         (F.col("total") - F.col("distinct_total")).alias("extra_total"),
         "success", "distinct_success",

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordertally.operators import counters as C
 from ordertally.operators import metrics as M
 from ordertally.operators import orders as O
 from ordertally.plans.orders import TYPED_ORDERS_SQL
+from ordertally.session import run_dir
+from ordertally.sinks.kv_store import CommandLogStore, write_counters
 from ordertally.sources.tables import counter_store, order_messages
 
 
@@ -43,16 +47,23 @@ def counter_store_latest(spark: SparkSession, root: str) -> DataFrame:
     return C.counter_store_latest(counter_store(spark, root))
 
 
+def _updated_store(spark: SparkSession, root: str, job: str,
+                   merge: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Load the exported counters into a store, update it there with those of the topic, and read it back."""
+    store = CommandLogStore(f"{run_dir(spark, job)}/store")
+    write_counters(C.counter_store_latest(counter_store(spark, root)), store, batch_id=0)
+    store.update(counter_deltas(spark, root), merge, batch_id=1)
+    return store.read(spark)
+
+
 def counter_store_increment_merge(spark: SparkSession, root: str) -> DataFrame:
     """Counter deltas of the topic added onto the stored counters."""
-    stored = C.counter_store_latest(counter_store(spark, root))
-    return C.increment_merge(stored, counter_deltas(spark, root))
+    return _updated_store(spark, root, "counter_store_increment_merge", C.increment_merge)
 
 
 def counter_store_absolute_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Recomputed counters replacing the stored ones they cover."""
-    stored = C.counter_store_latest(counter_store(spark, root))
-    return C.absolute_upsert(stored, counter_deltas(spark, root))
+    return _updated_store(spark, root, "counter_store_absolute_upsert", C.absolute_upsert)
 
 
 # Reference SQL (DuckDB).

@@ -8,7 +8,7 @@ stops) and returns what the job wrote, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,24 @@ def clean_orders_table(spark: SparkSession, root: str) -> DataFrame:
     return read_outcome(spark, path, "valid", CLEAN_ORDERS_SCHEMA).select(*CLEAN_ORDERS_SCHEMA.fieldNames())
 
 
+def _typed_table(spark: SparkSession, root: str, job: str) -> str:
+    """Write every message, typed or to the quarantine, into a new folder."""
+    path = run_dir(spark, job)
+    write_with_quarantine(O.validated_rows(order_messages(spark, root, heavy_rows=True)), path, "valid", "rejected")
+    return path
+
+
+def typed_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Messages the counters can use, with the fee as a 64-bit integer; the others go to a quarantine."""
+    return read_outcome(spark, _typed_table(spark, root, "typed_orders"), "valid", CLEAN_ORDERS_SCHEMA).select(
+        "topic", "partition", "offset", "timestamp", "time", "userid", "courseid", "fee", "flag", "orderid")
+
+
+def order_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine of messages the counters cannot use, each with the first reason it fails."""
+    return read_order_quarantine(spark, _typed_table(spark, root, "order_rejects"))
+
+
 def read_order_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantine written by :func:`write_clean_orders`."""
     return read_outcome(spark, path, "rejected", QUARANTINE_SCHEMA)
@@ -258,7 +276,9 @@ def console_daily_fee(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_offset_ranges(spark: SparkSession, root: str) -> DataFrame:
     """Audit of the offset range each arrival batch consumed per topic and partition."""
-    return J.read_batch_offsets(spark, _batch_reports(spark, root, "batch_offset_ranges"))
+    run = run_dir(spark, "batch_offset_ranges")
+    J.await_all([J.start_offset_audit(S.order_stream(spark, root), run, _opts(run))])
+    return J.read_batch_offsets(spark, run)
 
 
 def watermarked_window_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -277,13 +297,16 @@ def dedup_stream_daily_stats(spark: SparkSession, root: str) -> DataFrame:
     return J.read_dedup_daily(spark, f"{run}/daily")
 
 
-def filtered_word_count_job(spark: SparkSession, root: str) -> DataFrame:
-    """Streaming word count of the text lines without blacklisted words."""
+def filtered_word_count_job(spark: SparkSession, root: str, metric: Observation | None = None) -> DataFrame:
+    """Streaming word count of the text lines without blacklisted words.
+
+    How many words the blacklist removed is reported as ``removed`` of
+    ``metric`` (or of the observed metric ``removed_words``) once the result is computed.
+    """
     run = run_dir(spark, "filtered_word_count_job")
     J.await_all([J.start_filtered_word_count(S.table_stream(spark, root, "text_lines"),
                                              f"{run}/words", _opts(run))])
-    kept, _removed = J.read_word_counts(spark, f"{run}/words")
-    return kept
+    return J.report_word_counts(spark, f"{run}/words", metric or Observation("removed_words"))
 
 
 def top_paths_sliding_window(spark: SparkSession, root: str) -> DataFrame:

@@ -20,16 +20,6 @@ def decode_orders(spark: SparkSession, root: str) -> DataFrame:
         "time", "userid", "courseid", "fee", "flag", "orderid")
 
 
-def typed_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Messages the counters can use, with the fee as a 64-bit integer."""
-    return O.typed_orders(order_messages(spark, root, heavy_rows=True))
-
-
-def order_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Messages the counters cannot use, each with the first reason it fails."""
-    return O.order_rejects(order_messages(spark, root, heavy_rows=True))
-
-
 def time_buckets(spark: SparkSession, root: str) -> DataFrame:
     """Day, hour and minute keys and the UTC event time of each valid order."""
     return O.time_buckets(order_messages(spark, root, heavy_rows=True))
@@ -122,8 +112,7 @@ def distinct_order_daily_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def repeat_inflation_daily(spark: SparkSession, root: str) -> DataFrame:
     """How much repeated order ids add to each day's counters."""
-    orders = _measured(spark, root)
-    return M.repeat_inflation_daily(M.daily_stats(orders), M.distinct_order_daily_stats(orders))
+    return M.repeat_inflation_daily(_measured(spark, root))
 
 
 def duplicate_orderids(spark: SparkSession, root: str) -> DataFrame:

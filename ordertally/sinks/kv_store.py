@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import itertools
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import Protocol
 
 from pyspark import TaskContext
@@ -129,6 +129,13 @@ class CommandLogStore:
     def write(self, rows: DataFrame, batch_id: int) -> None:
         write_batch(rows, self.root, batch_id)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Current contents: the write of the latest batch per key and field."""
-        return read_current(spark, self.root, self.SCHEMA, ["key", "field"])
+    def update(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int) -> None:
+        """Write ``merge(contents, rows)``, where the contents are those before the batch.
+
+        A replayed batch therefore starts from the same values, and increments count once.
+        """
+        self.write(merge(self.read(rows.sparkSession, before=batch_id), rows), batch_id)
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """Contents now, or before a batch: the latest write per key and field."""
+        return read_current(spark, self.root, self.SCHEMA, ["key", "field"], before)

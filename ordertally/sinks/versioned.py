@@ -100,11 +100,12 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType | str, key
                  before: int | None = None) -> DataFrame:
     """Latest row per key over batches below ``before`` (all when None).
 
-    Reads the newest snapshot taken below ``before`` and only the batches
-    written after it.
+    Reads the newest snapshot and only the batches written after it.  With
+    ``before``, the snapshot is older than the last batch wanted, so that a
+    replayed batch can rewrite its own snapshot without reading it.
     """
     schema = _schema(schema)
-    snaps = [i for i in _list(spark, root, _SNAPSHOT_DIR) if before is None or i < before]
+    snaps = [i for i in _list(spark, root, _SNAPSHOT_DIR) if before is None or i < before - 1]
     base = snaps[-1] if snaps else -1
     parts = read_batches(spark, root, schema, after=base, before=before)
     if snaps:

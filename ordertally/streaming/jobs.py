@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -117,6 +117,15 @@ def start_batch_reports(messages: DataFrame, out: str, opts: JobOptions, console
     return _start(messages, opts, sink, mode="append")
 
 
+def start_offset_audit(messages: DataFrame, out: str, opts: JobOptions,
+                       seconds: int = P.BATCH_SECONDS) -> StreamingQuery:
+    """Only the ``offsets`` table of :func:`start_batch_reports`; no message is decoded."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        V.write_batch(P.batch_offset_ranges(batch, seconds), f"{out}/offsets", batch_id)
+
+    return _start(messages, opts, sink, mode="append")
+
+
 DELTAS_SCHEMA = "batch_start timestamp, day string, total bigint, success bigint, fee bigint"
 OFFSETS_SCHEMA = ("batch_start timestamp, topic string, partition int, from_offset bigint, "
                   "until_offset bigint, n bigint")
@@ -341,6 +350,13 @@ def read_word_counts(spark, out: str, blacklist: Sequence[str] = DEFAULT_BLACKLI
     return kept, removed
 
 
+def report_word_counts(spark, out: str, metric: Observation, blacklist: Sequence[str] = DEFAULT_BLACKLIST) -> DataFrame:
+    """Kept word counts from the job's output; ``metric`` gets the total of ``removed`` words on the way."""
+    listed = F.col("word").isin(*blacklist)
+    removed = F.coalesce(F.sum(F.when(listed, F.col("count"))), F.lit(0)).alias("removed")
+    return V.read_current(spark, out, WORDS_SCHEMA, ["word"]).observe(metric, removed).filter(~listed)
+
+
 # --- top paths per sliding window -------------------------------------------
 
 TOP_PATHS_SCHEMA = "window_start timestamp, rank int, path string, requests bigint"

@@ -73,3 +73,14 @@ def test_partitions_without_counters_open_no_connection():
             raise AssertionError("opened a connection")
 
     _send_partition(Unreachable(), 0, iter([]))
+
+
+def test_a_replayed_update_adds_once(spark, scratch):
+    store = CommandLogStore(scratch)
+    store.write(kv(spark, [("a", None, 1), ("h", "x", 5)]), 0)
+    deltas = kv(spark, [("a", None, 2), ("h", "y", 3)])
+    for _ in range(2):
+        store.update(deltas, C.increment_merge, 1)
+        assert as_dict(store.read(spark)) == {("a", None): 3, ("h", "x"): 5, ("h", "y"): 3}
+    store.update(deltas, C.absolute_upsert, 2)
+    assert as_dict(store.read(spark)) == {("a", None): 2, ("h", "x"): 5, ("h", "y"): 3}

@@ -29,3 +29,11 @@ def test_snapshots_give_the_same_rows(spark, scratch):
 
 def test_empty_table(spark, scratch):
     assert current(spark, f"{scratch}/none") == {}
+
+
+def test_a_replayed_batch_rewrites_its_snapshot(spark, scratch):
+    root = f"{scratch}/t"
+    for i in (0, 1, 1):
+        write(spark, root, i, [("a", i), (f"only{i}", i)])
+        V.compact(spark, root, SCHEMA, ["k"], i, every=2)
+    assert current(spark, root) == {"a": 1, "only0": 0, "only1": 1}

@@ -3,9 +3,12 @@
 import datetime as dt
 import os
 
+from pyspark.sql import Observation
+
 from ordertally.plans import jobs as PJ
+from ordertally.plans.words import count_blacklisted_words
 from ordertally.sinks import versioned as V
-from ordertally.sources.tables import ENVELOPE_SCHEMA, OFFSET_COMMITS_SCHEMA
+from ordertally.sources.tables import ENVELOPE_SCHEMA, OFFSET_COMMITS_SCHEMA, order_messages
 from tests.golden import BATCH_0
 from tests.helpers import envelope
 
@@ -50,3 +53,17 @@ def test_a_second_run_continues_from_saved_offsets(spark, scratch):
     assert runs == [list(range(1, size)), [size, size + 1], []]
     stored = V.read_batches(spark, folders[0], ENVELOPE_SCHEMA)
     assert sorted(r["offset"] for r in stored.collect()) == list(range(1, size + 2))
+
+
+def test_typed_orders_and_quarantine_hold_every_message(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    typed, rejects = PJ.typed_orders(spark, root), PJ.order_rejects(spark, root)
+    assert all("outcome=valid" in f for f in typed.inputFiles())
+    assert all("outcome=rejected" in f for f in rejects.inputFiles())
+    assert typed.count() + rejects.count() == order_messages(spark, root).count()
+
+
+def test_word_count_reports_removed_words(spark, data_dir):
+    metric = Observation()
+    PJ.filtered_word_count_job(spark, f"{data_dir}/sf0.001", metric).collect()
+    assert metric.get["removed"] == count_blacklisted_words(spark, f"{data_dir}/sf0.001").first()[0]
