@@ -136,10 +136,9 @@ def test_windows_on_a_stream_with_and_without_watermark(spark, scratch):
 def test_repeats_count_on_the_day_of_the_first_message(spark):
     # made-up orders: "a" is sent three times on two days, and two orders have no id
     first, second = "20200109120000", "20200110120000"
-    values = [order("a", first, 5, 1), order("a", first, 5, 0), order("a", second, 5, 0), order("b", second, 7, 0),
+    values = [order("a", first, 5, 1), order("a", first, 5, 0), order("a", second, 5, 1), order("b", second, 7, 0),
               order(None, second, 1, 0), order(None, second, 1, 0)]
     days = M.repeat_inflation_daily(O.measured_orders(envelope(spark, values))).orderBy("day").collect()
-    paid_first = O.measured_orders(envelope(spark, values[:1])).first()["paid"]
     assert [r["day"] for r in days] == ["20200109", "20200110"]
     assert [(r["total"], r["distinct_total"], r["extra_total"]) for r in days] == [(2, 1, 1), (4, 3, 1)]
-    assert days[0]["distinct_success"] == paid_first
+    assert [(r["success"], r["distinct_success"], r["extra_success"]) for r in days] == [(1, 1, 0), (1, 0, 1)]
