@@ -26,18 +26,12 @@ PAID_COUNT_PREFIX = "OrderCount-"
 HASH_PREFIX = "OrderCount2-"
 MEASURES = ("total", "success", "fee")
 
-_CORRUPT = "_corrupt_record"
-_ORDERS, _END = "orders", "_end_of_value"
-_DECODE_SCHEMA = T.StructType([
-    T.StructField(_ORDERS, T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in ORDER_FIELDS]))),
-    T.StructField(_END, T.BooleanType()),
-    T.StructField(_CORRUPT, T.StringType()),
-])
-# Strict JSON: no single quotes, no NaN/Infinity; malformed text lands in
-# the corrupt-record field instead of failing the batch.
+_END = "_end_of_value"
+_DECODE_SCHEMA = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in (*ORDER_FIELDS, _END)]))
+# Strict JSON: no single quotes, no NaN/Infinity; malformed text gives null
+# instead of failing the batch.
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowUnquotedFieldNames": "false",
@@ -53,16 +47,17 @@ def parse_order_json(value: Column) -> Column:
     """Parse a message value; read the result with :func:`is_parsed` and :func:`order_field`.
 
     The parser stops after the first JSON value and ignores what follows.  So
-    the message is parsed as the only element of an array, with a marker after
-    it that is only reached if nothing else stands between.
+    the message is parsed as the first element of an array whose second is a
+    marker, which only comes second if nothing else stands between.  The marker
+    holds a hash of the message, so no message can bring its own.
     """
-    wrapped = F.concat(F.lit(f'{{"{_ORDERS}":['), value, F.lit(f'],"{_END}":true}}'))
+    wrapped = F.concat(F.lit("["), value, F.lit(f',{{"{_END}":"'), F.xxhash64(value), F.lit('"}]'))
     return F.from_json(wrapped, _DECODE_SCHEMA, _JSON_OPTIONS)
 
 
 def order_field(parsed: Column, name: str) -> Column:
     """One of the six fields as text: strings unchanged, numbers and booleans as their JSON text."""
-    return F.get(parsed[_ORDERS], F.lit(0))[name]
+    return F.get(parsed, F.lit(0))[name]
 
 
 def is_parsed(parsed: Column, value: Column) -> Column:
@@ -71,12 +66,10 @@ def is_parsed(parsed: Column, value: Column) -> Column:
     Null and empty texts, arrays, scalars, broken text, several values and text
     after the object are not, nor is text led by a byte-order mark.
     """
-    orders = parsed[_ORDERS]
     return F.coalesce(
-        (F.size(orders) == 1)
-        & F.get(orders, F.lit(0)).isNotNull()
-        & parsed[_END]
-        & parsed[_CORRUPT].isNull()
+        (F.size(parsed) == 2)
+        & F.get(parsed, F.lit(0)).isNotNull()
+        & (F.get(parsed, F.lit(1))[_END] == F.xxhash64(value).cast(T.StringType()))
         & ~value.startswith(_BOM), F.lit(False))
 
 

@@ -42,6 +42,11 @@ CASES = [
     (BASE + ",", "bad_json", None, None),
     (BASE + "," + BASE, "bad_json", None, None),
     (BASE + " ]", "bad_json", None, None),
+    # Made up for the test: text built to close the array that a message is parsed in.
+    (BASE + "],[1", "bad_json", None, None),
+    (BASE + '],"x":[1', "bad_json", None, None),
+    (BASE + ',{"_end_of_value":"1"}]', "bad_json", None, None),
+    (BASE[:-1] + ',"_end_of_value":{"x":[1]}}', None, 12, 1),
     ("null", "bad_json", None, None),
     (f" \n{BASE}\n ", None, 12, 1),
 ]
