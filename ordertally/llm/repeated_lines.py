@@ -97,8 +97,8 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
         found.append(_first_places(spans, ["rank", "rank2", "lines"]).filter("first < place")
                      .select("doc_id", "version", F.col("line").alias("low"),
                              (F.col("line") + F.col("lines") - 1).alias("high")))
-        ranked = _first_places(ranked.withColumn("second", F.col("line") + length)
-                               .join(ending, ["doc_id", "version", "second"]), ["rank", "rank2"]).drop("rank")
+        following = F.min("rank").over(Window.partitionBy("doc_id", "version").orderBy("line").rangeBetween(length, length))
+        ranked = _first_places(ranked.withColumn("rank2", following).filter("rank2 IS NOT NULL"), ["rank", "rank2"]).drop("rank")
         length *= 2
     return reduce(DataFrame.union, found)
 
