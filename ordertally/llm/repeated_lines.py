@@ -32,13 +32,14 @@ LINE_BREAK = r"\n(?=[^\S\n]*\S)"
 
 def _lines(documents: DataFrame) -> DataFrame:
     """One row per line with a word: its number from 0, two hashes as its id, and its words, cut at spaces."""
-    def described(line: Column) -> Column:
-        text = F.btrim(line, F.lit(" \t\r\n"))
+    def described(text: Column) -> Column:
         return F.struct(F.xxhash64(text).alias("id"), F.hash(text).alias("id2"),
                         F.when(text != "", F.size(F.split(text, " "))).otherwise(0).alias("words"))
 
+    # Trimmed in a pass of its own, since a lambda works out its expressions anew at each use.
+    trimmed = F.transform(F.split("text", LINE_BREAK), lambda line: F.btrim(line, F.lit(" \t\r\n")))
     return (documents.select("doc_id", F.xxhash64("text").alias("version"),
-                             F.posexplode(F.transform(F.split("text", LINE_BREAK), described)).alias("line", "of"))
+                             F.posexplode(F.transform(trimmed, described)).alias("line", "of"))
             .select("doc_id", "version", "line", "of.*").filter("words > 0"))
 
 
