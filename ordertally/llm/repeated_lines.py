@@ -28,16 +28,22 @@ MIN_WORDS = 50
 
 #: A line reaches to the next line that has a word, so blank lines belong to the one before.
 LINE_BREAK = r"\n(?=[^\S\n]*\S)"
+#: White space within a line that is more than one blank; single blanks are left alone, as they are most of all.
+WIDE_SPACE = r"[^\S\n]{2,}|[^\S\n ]"
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """One row per line with a word: its number from 0, two hashes as its id, and its words, cut at spaces."""
+    """One row per line with a word: its number from 0, two hashes as its id, and its words.
+
+    White space of any kind and width counts as one blank.
+    """
     def described(text: Column) -> Column:
         return F.struct(F.xxhash64(text).alias("id"), F.hash(text).alias("id2"),
                         F.when(text != "", F.size(F.split(text, " "))).otherwise(0).alias("words"))
 
     # Trimmed in a pass of its own, since a lambda works out its expressions anew at each use.
-    trimmed = F.transform(F.split("text", LINE_BREAK), lambda line: F.btrim(line, F.lit(" \t\r\n")))
+    collapsed = F.regexp_replace("text", WIDE_SPACE, " ")
+    trimmed = F.transform(F.split(collapsed, LINE_BREAK), lambda line: F.btrim(line, F.lit(" \n")))
     return (documents.select("doc_id", F.xxhash64("text").alias("version"),
                              F.posexplode(F.transform(trimmed, described)).alias("line", "of"))
             .select("doc_id", "version", "line", "of.*").filter("words > 0"))

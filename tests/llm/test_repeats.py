@@ -57,6 +57,18 @@ def test_repeated_runs_of_lines(spark):
     assert repeated_lines.drop_repeated_lines(twice.limit(0)).count() == 0
 
 
+def test_white_space_within_lines_does_not_matter(spark):
+    words = prose(11, 60).split()
+    tabbed = "\n".join("\t".join(words[i:i + 10]) for i in range(0, 60, 10))
+    padded = "\r\n".join("  " + " \t  ".join(words[i:i + 10]) + " \f" for i in range(0, 60, 10))
+    wide = "total" + " " * 60 + "sum"
+    texts = [tabbed, f"x\n{tabbed}\ny  z", f"u\n \t\n{padded}\nv\t\tw", wide, f"{wide}\nend"]
+    rows = {r["doc_id"]: r for r in repeated_lines.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert [rows[i]["deleted_lines"] for i in range(5)] == [0, 6, 6, 0, 0]
+    assert rows[1]["text"] == "x\ny  z" and rows[2]["text"] == "u\n \t\nv\t\tw"
+    assert all(rows[i]["text"] == texts[i] for i in (0, 3, 4))
+
+
 def test_fingerprints_and_successors(spark):
     text = "the house of the old miller was on a hill and the river ran to the sea with all of his boats"
     texts = [text, text + " today", text, prose(4, 80), None, ""]
