@@ -1,8 +1,8 @@
 """Nearest neighbours by inner product, with an adaptive scan over dimensions.
 
 Vectors are rotated at random, so that any leading block of columns is a fair
-sample of the whole.  A query visits the lists (k-means cells) nearest to it and
-reads their vectors one column block at a time.  After each block a hypothesis
+sample of the whole.  A query visits the lists (k-means cells) whose centres have
+the greatest inner product with it, so that long vectors come first, and reads their vectors one column block at a time.  After each block a hypothesis
 test compares the distance so far with the best results found: a candidate that
 would have to be very unlucky to be among them is abandoned.  What survives all
 blocks is scored exactly on the original vectors.
@@ -78,7 +78,7 @@ class Cell:
 
     def search(self, query: np.ndarray, count: int, probed: float) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of up to ``count`` vectors with the greatest inner product."""
-        near = np.argsort(-(self.centres @ query - 0.5 * (self.centres**2).sum(axis=1)), kind="stable")
+        near = np.argsort(-(self.centres @ query), kind="stable")
         near = near[:max(1, int(np.ceil(probed * len(near))))]
         sizes = np.cumsum(self.bounds[near + 1] - self.bounds[near])
         first = near[:int(np.searchsorted(sizes, 4 * count)) + 1]

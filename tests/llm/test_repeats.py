@@ -97,3 +97,13 @@ def test_neighbours_find_nine_in_ten(spark):
         assert np.allclose(own.score, scores[own.vec_id], rtol=0, atol=1e-9)
     assert len(found) == 600 and hits >= 540
     assert vector_search.nearest(table.limit(0), table, 20).count() == 0
+
+
+def test_neighbours_of_uneven_length_are_found():
+    draw = np.random.default_rng(8)
+    vectors = draw.normal(size=(8000, 32)) * draw.lognormal(sigma=0.8, size=(8000, 1))
+    centres = vector_search.fit_lists(vectors, 62)
+    cell = vector_search.Cell(np.arange(8000), vectors, centres, np.linalg.qr(draw.normal(size=(32, 32)))[0])
+    hits = sum(len(set(np.argsort(-(vectors @ query))[:20]) & set(cell.search(query, 20, vector_search.PROBED)[0]))
+               for query in vectors[:100])
+    assert hits >= 1800
