@@ -5,17 +5,20 @@ Wherever a content word directly follows a common word, that spot gives a
 signature: the common word, the content word and the next content word.  Where
 no common word comes for a while, as in a table, content words pair up without
 one, so that such texts can be compared too.  The set of all signatures is the fingerprint, and fingerprints are compared by
-Jaccard similarity, which is only worked out for sets of similar length.
+Jaccard similarity.  :func:`pairs_alike` searches a whole corpus for similar
+ones; it only compares sets of similar length that share a rare signature.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertally.llm.common_words import COMMON_WORDS
+from ordertally.llm.saved import saved
 
 #: Content words in a row after which the next needs no common word before it.
 BARE = 4
@@ -102,3 +105,40 @@ def fingerprints(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.withColumn("signatures", signature_set(F.col("text")))
+
+
+def pairs_alike(fingerprinted: DataFrame, at_least: float = 0.5) -> DataFrame:
+    """All pairs of documents whose ``signatures`` have a likeness of ``at_least``, which is over 0 and up to 1.
+
+    Returns ``doc_id``, ``like_id`` and ``likeness``.  Documents with equal
+    fingerprints are paired with the one of the smallest id, and only that one
+    is paired with others.
+
+    Two sets that are alike share one of their rarest signatures, if each gives
+    as many as it may lack in the other, and one more.  Set lengths are cut into
+    bands so wide that the partners of a set lie in its own band or the next.
+    """
+    margin = 1e-9  # keeps rounding from losing pairs that just reach the threshold
+    band = F.floor(F.log(F.col("size").cast("double")) / (margin - math.log(at_least) * (1 + margin)))
+    sets = saved(fingerprinted.groupBy("signatures").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+                 .withColumn("key", F.monotonically_increasing_id()), "fingerprints")
+    members = sets.select("key", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
+    frequency = members.groupBy("signature").agg(F.count("*").alias("n"))
+    rarest = Window.partitionBy("key").orderBy("n", "signature")
+    given = F.col("size") - F.ceil(F.col("size") * at_least - margin) + 1
+    rare = (members.join(frequency, "signature").withColumn("place", F.row_number().over(rarest))
+            .filter((F.col("place") <= given) & (F.col("n") > 1)).select("signature", "key", "size", band.alias("band")))
+
+    larger = rare.select("signature", F.col("key").alias("key2"), F.col("size").alias("size2"),
+                         F.explode(F.array(F.col("band"), F.col("band") - 1)).alias("band"))
+    candidates = (rare.join(larger, ["signature", "band"])
+                  .filter((F.struct("size", "key") < F.struct("size2", "key2")) & (F.col("size") >= F.col("size2") * at_least - margin))
+                  .select("key", "key2").distinct())
+    second = sets.select(F.col("key").alias("key2"), F.col("id").alias("id2"), F.col("signatures").alias("signatures2"))
+    found = (candidates.join(sets, "key").join(second, "key2")
+             .select(F.least("id", "id2").alias("doc_id"), F.greatest("id", "id2").alias("like_id"),
+                     likeness(F.col("signatures"), F.col("signatures2"), at_least - margin).alias("likeness"))
+             .filter(F.col("likeness") >= at_least))
+    copies = (fingerprinted.select("doc_id", "signatures").join(sets.filter("copies > 1").select("signatures", "id"), "signatures")
+              .filter("doc_id != id").select(F.col("id").alias("doc_id"), F.col("doc_id").alias("like_id"), F.lit(1.0).alias("likeness")))
+    return found.union(copies)

@@ -80,6 +80,25 @@ def test_fingerprints_and_successors(spark):
     assert 0.6 < rows[2]["near"] < 1 and rows[5]["near"] == 1
 
 
+def test_similar_fingerprints_equal_all_pairs(spark):
+    draw, texts = random.Random(5), [None, "", "a", "b c"]
+    for group in range(5):
+        words = prose(80 + group, 60).split()
+        texts += [" ".join(words[:draw.randint(25, 60)] + prose(draw.random(), draw.randint(1, 12)).split()) for _ in range(9)]
+    texts += texts[10:12] * 2
+    marked = spot_signatures.fingerprints(documents(spark, texts))
+    sets = {r["doc_id"]: frozenset(r["signatures"]) for r in marked.collect()}
+    first = {}
+    for i in sorted(sets):
+        first.setdefault(sets[i], i)
+    for at_least in (0.3, 0.5, 0.8, 1.0):
+        want = {(first[s], i): 1.0 for i, s in sets.items() if first[s] != i}
+        want |= {(i, j): len(a & b) / len(a | b) for a, i in first.items() for b, j in first.items()
+                 if i < j and len(a & b) / len(a | b) >= at_least}
+        found = spot_signatures.pairs_alike(marked, at_least).collect()
+        assert len(found) == len(want) and {(r["doc_id"], r["like_id"]): r["likeness"] for r in found} == want
+
+
 def test_neighbours_find_nine_in_ten(spark):
     draw = np.random.default_rng(4)
     vectors = draw.normal(size=(1500, 32))
