@@ -3,7 +3,8 @@
 For each language a raw zstandard dictionary is filled with excerpts of its
 documents.  A text is encoded once with each dictionary, and the language whose
 dictionary leaves the fewest bytes wins.  Long texts are encoded in chunks, so
-that the dictionary stays in reach to the end.
+that the dictionary stays in reach to the end.  Whole bytes often tie on short
+texts, so a narrow lead is measured again, more finely.
 """
 
 from __future__ import annotations
@@ -27,6 +28,12 @@ CHUNK_BYTES = 4_096
 #: Lead over the second language, as a share of the text's encoded size, below which a text is rejected.
 MARGIN = 0.002
 UNKNOWN = "und"
+#: Shortest match and search strategy of an encoding.
+USUAL = (3, zstandard.STRATEGY_GREEDY)
+#: Those whose sizes are added up where the usual one gives a narrow lead ...
+FINER = [(3, zstandard.STRATEGY_BTOPT), (4, zstandard.STRATEGY_GREEDY), (5, zstandard.STRATEGY_LAZY2), (6, zstandard.STRATEGY_GREEDY)]
+#: ... over the text written so many times, since a very short one is stored as it is.
+REPEATS = 4
 
 
 def learn(labelled: DataFrame, excerpts: int = EXCERPTS, excerpt_chars: int = EXCERPT_CHARS) -> dict[str, bytes]:
@@ -51,10 +58,10 @@ def learn(labelled: DataFrame, excerpts: int = EXCERPTS, excerpt_chars: int = EX
     return {lang: content[lang] for lang, _ in seen.most_common()}
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    """Encodes with raw content as its dictionary; matches of three bytes count, as syllables tell languages apart."""
+def _compressor(content: bytes, min_match: int, strategy: int) -> zstandard.ZstdCompressor:
+    """Encodes with raw content as its dictionary; short matches count, as syllables tell languages apart."""
     settings = zstandard.ZstdCompressionParameters.from_level(
-        3, min_match=3, strategy=zstandard.STRATEGY_GREEDY, search_log=4, write_content_size=False)
+        3, min_match=min_match, strategy=strategy, search_log=4, write_content_size=False)
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
@@ -66,6 +73,13 @@ def _sizes(text: str, compressors: list[zstandard.ZstdCompressor]) -> list[int]:
     return [sum(len(c.compress(chunk)) for chunk in chunks) for c in compressors]
 
 
+def _lead(sizes: np.ndarray) -> tuple[int, float]:
+    """The place of the smallest size, and its lead over the second as a share of that."""
+    best = int(np.argmin(sizes))
+    second = float(np.min(np.delete(sizes, best), initial=2 * sizes[best]))
+    return best, (second - float(sizes[best])) / second
+
+
 def identify(documents: DataFrame, dictionaries: dict[str, bytes], margin: float = MARGIN) -> DataFrame:
     """Replace ``text`` by ``lang_pred``, ``score`` and ``rejected``; other columns stay.
 
@@ -81,17 +95,18 @@ def identify(documents: DataFrame, dictionaries: dict[str, bytes], margin: float
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = list(dictionaries)
-        compressors = [_compressor(dictionaries[name]) for name in names]
+        compressors = [_compressor(dictionaries[name], *USUAL) for name in names]
+        finer = []
         for part in blocks(batches, "text", 16_000_000):
             found = []
             for text in texts_of(part, "text"):
                 if not names or not any(map(str.isalpha, text)):
                     found.append((UNKNOWN, 0.0, True))
                     continue
-                sizes = np.array(_sizes(text, compressors))
-                best = int(np.argmin(sizes))
-                second = float(np.min(np.delete(sizes, best), initial=2 * sizes[best]))
-                lead = (second - float(sizes[best])) / second
+                best, lead = _lead(np.array(_sizes(text, compressors)))
+                if lead < margin:
+                    finer = finer or [[_compressor(dictionaries[name], *way) for name in names] for way in FINER]
+                    best, lead = _lead(np.sum([_sizes((text + "\n") * REPEATS, way) for way in finer], axis=0))
                 found.append((names[best], lead, lead < margin))
             columns = zip(*found)
             part = part.drop_columns(["text"])

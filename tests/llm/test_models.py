@@ -18,6 +18,9 @@ def test_languages_by_compression(spark):
     assert set(learnt) == {"a", "b"}
     told = language.identify(spark.createDataFrame(rows[300:], "doc_id long, text string, lang string"), learnt).collect()
     assert sum(r["lang"] == r["lang_pred"] for r in told) >= 97
+    short = spark.createDataFrame([(" ".join(text.split()[:3]), lang) for _, text, lang in rows[300:]], "text string, lang string")
+    told = language.identify(short, learnt).filter("NOT rejected").collect()
+    assert len(told) >= 90 and sum(r["lang"] == r["lang_pred"] for r in told) >= 0.9 * len(told)
     odd = {r["doc_id"]: r for r in language.identify(documents(spark, ODD_TEXTS), learnt).collect()}
     assert len(odd) == len(ODD_TEXTS)
     for i, text in enumerate(ODD_TEXTS):
