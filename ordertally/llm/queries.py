@@ -11,9 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordertally.llm import (language, merge_replay, near_duplicates, packing, piece_counts, quality, repeated_lines,
-                            secret_scan, spot_signatures, vector_search)
+from ordertally.llm import (fill_in_middle, language, merge_replay, near_duplicates, packing, piece_counts, quality,
+                            repeated_lines, secret_scan, spot_signatures, toxicity, vector_codes, vector_search)
 from ordertally.llm.language import held_out
+from ordertally.operators.joins import small_side
 
 #: Longest text, in tokens, that is taken whole.
 TOKEN_LIMIT = 4_096
@@ -110,3 +111,29 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
         spot_signatures.as_text(F.col("edited_signatures")).alias("edited_fingerprint"),
         spot_signatures.likeness(F.col("signatures"), F.col("edited_signatures")).alias("near_edited"),
         spot_signatures.likeness(F.col("signatures"), F.col("next_signatures")).alias("near_next"))
+
+
+def middle_last_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut in three with the middle put last, and the text restored from that, as digests."""
+    cut = fill_in_middle.rearrange(table(spark, root, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for every document, learnt from the labels of two thirds of them."""
+    documents = table(spark, root, "documents").select("doc_id", "text")
+    labels = table(spark, root, "labels").filter(~held_out(F.col("doc_id")))
+    model = toxicity.learn(documents, labels)
+    scored = toxicity.score(documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"), model)
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """A code of eight parts for every embedding, its error, and the error of all embeddings with the same label."""
+    vectors = table(spark, root, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.learn(vectors)
+    codes = vector_codes.encode(vectors, books)
+    errors = small_side(codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")), 100_000)
+    return (codes.join(errors, F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", "code", "error", "label_error", F.lit(vector_codes.digest(books)).alias("codebooks_sha256")))

@@ -1,10 +1,11 @@
 """Languages, quality and secrets on held-out rows."""
 
 import numpy as np
+import pytest
 
 from pyspark.sql import functions as F
 
-from ordertally.llm import language, quality, secret_scan
+from ordertally.llm import language, quality, secret_scan, toxicity
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 
@@ -80,3 +81,41 @@ def test_passwords_and_later_places_are_masked(spark):
 def test_secret_scan_stays_in_the_jvm(spark):
     plan = secret_scan.with_features(secret_scan.findings(documents(spark, ["x"]).select("doc_id", "text", F.lit(1))))
     assert "Python" not in plan._jdf.queryExecution().executedPlan().toString().replace("PythonRDD", "")
+
+
+def test_toxicity_by_proximal_steps(spark):
+    # The insults are made up for the test.
+    insults = ["blorpface", "you utter snarg", "grubling"]
+    texts = [prose(i, 30) + " " + (insults[i // 2 % 3] if i % 2 else "") + " " + prose(i + 1000, 30) for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(500)] + [(550, None)], "doc_id long, toxic int")
+    model = toxicity.learn(documents(spark, texts), labels)
+    assert 0 < len(model.slots) < 300
+    scored = toxicity.score(documents(spark, texts), model).filter("doc_id >= 500").collect()
+    assert sum((r["score"] >= 0.7) == (r["doc_id"] % 2 == 1) for r in scored) >= 98
+    odd = {r["doc_id"]: r["score"] for r in toxicity.score(documents(spark, ODD_TEXTS), model).collect()}
+    assert len(odd) == len(ODD_TEXTS) and all(0 <= score <= 1 for score in odd.values()) and odd[0] == odd[1]
+    none = toxicity.learn(documents(spark, ["x"]), labels.limit(0))
+    assert toxicity.score(documents(spark, ["x"]), none).count() == 1
+    assert toxicity.score(documents(spark, ["x"]).limit(0), none).count() == 0
+
+
+def test_toxicity_steps_equal_plain_ones():
+    rows, labels = [np.array(r, np.int32) for r in ([1, 2], [1, 3], [2, 3], [1, 2, 3], [2], [1])], np.array([1.0, 1, 0, 1, 0, 1])
+    model = toxicity.fit(rows * 20, np.tile(labels, 20), epochs=1)
+    pull, seen, start = dict.fromkeys([1, 2, 3, "bias"], 0.0), dict.fromkeys([1, 2, 3, "bias"], 0.0), np.log(81 / 41)
+
+    def weight(key):
+        penalty = 0 if key == "bias" else toxicity.L1
+        over = max(0.0, abs(pull[key]) - penalty)
+        return -np.sign(pull[key]) * over / ((toxicity.BETA + seen[key]**0.5) / toxicity.ALPHA + toxicity.L2)
+
+    for i in np.random.default_rng(7).permutation(120):
+        keys = [*rows[i % 6].tolist(), "bias"]
+        now = {key: weight(key) for key in keys}
+        slope = 1 / (1 + np.exp(-start - sum(now.values()))) - labels[i % 6]
+        for key in keys:
+            pull[key] += slope - ((seen[key] + slope**2)**0.5 - seen[key]**0.5) / toxicity.ALPHA * now[key]
+            seen[key] += slope**2
+    known = {key: weight(key) for key in (1, 2, 3) if weight(key)}
+    assert dict(zip(model.slots.tolist(), model.weights)) == pytest.approx(known)
+    assert model.bias == pytest.approx(start + weight("bias"))
