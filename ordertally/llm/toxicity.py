@@ -78,11 +78,14 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, seed: int = 7, epochs: int =
     bias = float(np.log(share / (1 - share)))
     if len(set(labels.tolist())) < 2:
         return Model(bias, np.empty(0, np.int32), np.empty(0))
-    found, places, texts = np.unique(np.concatenate(rows), return_inverse=True, return_counts=True)
-    used = found[texts >= MIN_TEXTS]
-    numbers = np.where(texts >= MIN_TEXTS, np.cumsum(texts >= MIN_TEXTS) - 1, -1)[places]
+    texts = np.zeros(SLOTS, np.int32)
+    for row in rows:
+        texts[row] += 1
+    used = np.flatnonzero(texts >= MIN_TEXTS)
+    numbers = np.full(SLOTS, -1, np.int32)
+    numbers[used] = np.arange(len(used))
     # The last place is the bias, which no penalty holds back.
-    rows = [np.append(row[row >= 0], len(used)) for row in np.split(numbers, np.cumsum([len(r) for r in rows])[:-1])]
+    rows = [np.append(places[places >= 0], len(used)) for places in (numbers[row] for row in rows)]
     pull, seen = np.zeros(len(used) + 1), np.zeros(len(used) + 1)
 
     def weights(at: np.ndarray) -> np.ndarray:
