@@ -15,12 +15,13 @@ ranked, and doubling stops at the longest run that is needed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordertally.llm.saved import saved
+from ordertally.llm.saved import saved, workspace
 
 #: Words that a repeated run must have to be deleted.
 MIN_WORDS = 50
@@ -86,7 +87,13 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     Lines are counted from 0.  Every run has at least ``min_words`` words; runs
     may overlap.
     """
-    places = saved(_stretches(saved(_lines(documents), "lines"), min_words), "line_places")
+    with workspace(documents.sparkSession, "repeated_lines") as save:
+        return saved(_found_runs(documents, min_words, save), "line_runs")
+
+
+def _found_runs(documents: DataFrame, min_words: int, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The runs of :func:`repeated_runs`, from tables that ``save`` keeps until they are read."""
+    places = save(_stretches(save(_lines(documents)), min_words))
     ahead = places.select("doc_id", "version", "line", F.col("ahead").alias("lines"))
     behind = places.select("doc_id", "version", F.expr("line - behind + 1").alias("line"), "behind")
     runs = ahead.union(behind).filter("lines IS NOT NULL").distinct()
@@ -96,14 +103,15 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     length, found = 1, []
     while length <= max(1, longest):
         # Here a rank stands for `length` lines, and two of them for a run of up to twice as many.
-        ranked = saved(ranked.select("doc_id", "version", "line", "place", F.col("first").alias("rank")), "line_ranks")
+        ranked = save(ranked.select("doc_id", "version", "line", "place", F.col("first").alias("rank")))
         ending = ranked.select("doc_id", "version", F.col("line").alias("second"), F.col("rank").alias("rank2"))
         spans = (runs.filter(F.col("lines").between(length, 2 * length - 1)).join(ranked, ["doc_id", "version", "line"])
                  .withColumn("second", F.col("line") + F.col("lines") - length)
                  .join(ending, ["doc_id", "version", "second"]))
-        found.append(_first_places(spans, ["rank", "rank2", "lines"]).filter("first < place")
-                     .select("doc_id", "version", F.col("line").alias("low"),
-                             (F.col("line") + F.col("lines") - 1).alias("high")))
+        # Runs are few; written out, no length is planned together with all the others.
+        found.append(save(_first_places(spans, ["rank", "rank2", "lines"]).filter("first < place")
+                          .select("doc_id", "version", F.col("line").alias("low"),
+                                  (F.col("line") + F.col("lines") - 1).alias("high"))))
         following = F.min("rank").over(Window.partitionBy("doc_id", "version").orderBy("line").rangeBetween(length, length))
         ranked = _first_places(ranked.withColumn("rank2", following).filter("rank2 IS NOT NULL"), ["rank", "rank2"]).drop("rank")
         length *= 2
