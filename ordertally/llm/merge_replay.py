@@ -72,13 +72,13 @@ class Codes(dict):
 def words(text: str) -> list[str]:
     """Cut a text at every space that starts a word, and drop those spaces.
 
-    The first word comes with a leading zero character in place of the space
-    that it lacks.
+    The first word comes with a leading space, which no other word can have, to
+    tell that it had none.
     """
     parts = text.split(" ")
     if _LOOSE_SPACE.search(text):
         parts = _WORD_START.split(text)
-    parts[0] = "\0" + parts[0]
+    parts[0] = " " + parts[0]
     return parts
 
 
@@ -88,7 +88,7 @@ def pieces(word: str, split: regex.Pattern) -> list[str]:
         return [" " + word]
     if word[:-1].isalpha() and word[-1] in ".,;:!?":
         return [" " + word[:-1], word[-1]]
-    return split.findall(word[1:] if word[:1] == "\0" else " " + word)
+    return split.findall(word[1:] if word[:1] == " " else " " + word)
 
 
 class Vocabulary:
@@ -292,26 +292,34 @@ class Block:
 
 
 #: Bytes of text whose words are merged together; a task's memory follows this bound.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 4_000_000
 
 
-def encode(documents: DataFrame, rank_file: str) -> DataFrame:
+def encode(documents: DataFrame, rank_file: str, decoded: bool = False) -> DataFrame:
     """Token ids of every text: ``doc_id``, ``n_tokens`` and ``ids`` (unsigned little-endian 32-bit).
 
     ``rank_file`` holds base64 tokens with their ranks and is read on each
     executor.  A null or empty text has no ids.  No special tokens are
     looked for or added.  Other columns are dropped; repeated rows are encoded
-    each for itself.
+    each for itself.  With ``decoded``, the ids are turned back in the same pass, as
+    :func:`decode` does it.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
         vocabulary = vocabulary_of_ranks(rank_file)
         for part in blocks(batches, "text", BLOCK_BYTES):
             ids = [row.astype("<u4") for row in Block(vocabulary, texts_of(part, "text")).ids()]
-            yield pa.record_batch({"doc_id": part.column("doc_id"), "n_tokens": pa.array(map(len, ids), pa.int64()),
-                                   "ids": pa.array([row.tobytes() for row in ids], pa.binary())})
+            encoded = pa.record_batch({"doc_id": part.column("doc_id"), "n_tokens": pa.array(map(len, ids), pa.int64()),
+                                       "ids": pa.array([row.tobytes() for row in ids], pa.binary())})
+            yield _with_decoded(encoded, vocabulary) if decoded else encoded
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_tokens long, ids binary")
+        run, "doc_id long, n_tokens long, ids binary" + ", decoded binary" * decoded)
+
+
+def _with_decoded(encoded: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
+    """Add the bytes that ``ids`` stand for."""
+    decoded = [vocabulary.tokens.take(np.frombuffer(ids or b"", "<u4")).tobytes() for ids in encoded.column("ids").to_pylist()]
+    return encoded.append_column("decoded", pa.array(decoded, pa.binary()))
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -319,9 +327,7 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     schema = encoded.drop("decoded").schema.add("decoded", "binary")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        tokens = vocabulary_of_ranks(rank_file).tokens
         for part in blocks(batches, "ids", BLOCK_BYTES):
-            decoded = [tokens.take(np.frombuffer(ids or b"", "<u4")).tobytes() for ids in part.column("ids").to_pylist()]
-            yield part.append_column("decoded", pa.array(decoded, pa.binary()))
+            yield _with_decoded(part, vocabulary_of_ranks(rank_file))
 
     return encoded.drop("decoded").mapInArrow(run, schema)

@@ -8,7 +8,7 @@ measure.  So windows come out full, and cuts stay rare.  The windows of each
 length are then dealt into step groups of equal size and similar attention cost.
 
 Packing runs inside each partition of the input.  Only lengths and views of
-the ids of one block of texts, and less than one window from before, are held.
+the ids of one block of texts, and a bounded number of ids from before, are held.
 """
 
 from __future__ import annotations
@@ -24,10 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordertally.llm.blocks import blocks, texts_of
-from ordertally.llm.merge_replay import BLOCK_BYTES, Block, vocabulary_of_merges
+from ordertally.llm.merge_replay import Block, vocabulary_of_merges
 
 #: Window lengths, longest first; each a power of two.
 WINDOWS = (1024, 512, 256, 128)
+#: Bytes of text that are encoded together.
+BLOCK_BYTES = 16_000_000
+#: Ids that may wait for longer pieces before short ones make up a long window.
+WAITING = 65_536
 #: Tokens that one training step takes.
 STEP_TOKENS = 65_536
 
@@ -93,12 +97,13 @@ class Pool:
 def pack_pool(pool: Pool, windows: tuple[int, ...], last: bool) -> Iterator[tuple[int, list[Piece]]]:
     """Full windows from the pool, longest first.
 
-    What can't fill a window stays in the pool, unless this is the ``last``
+    A window waits for a piece of its own tier while the pool is small.  What
+    can't fill a window stays in the pool, unless this is the ``last``
     call: then long pieces are cut down to shorter windows, and the rest, less
     than the shortest window, makes a window that is not full.
     """
     for window in windows:
-        while pool.total >= window and (last or pool.longest() > window // 2):
+        while pool.total >= window and (last or pool.total > WAITING or pool.longest() > window // 2):
             yield window, pool.fill(window)
     if last and pool.total:
         yield windows[0], pool.fill(pool.total)

@@ -46,7 +46,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document and the text decoded from them, as digests."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = merge_replay.decode(merge_replay.encode(table(spark, root, "documents"), ranks), ranks)
+    decoded = merge_replay.encode(table(spark, root, "documents"), ranks, decoded=True)
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -12,7 +12,7 @@ def prose(seed: int, words: int) -> str:
 
 #: Null, empty and blank texts, odd spaces, other scripts, a special token's name, a repeated text.
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "a  b ", " \n b\t\tc", "aaa aaaaaaa", "日本語 テスト 🙂🙂", "▁x▁ y", "don't we'll",
-             "x <|endoftext|> y", "\0 a\0", prose(1, 40), prose(1, 40), "é" * 3000, prose(2, 9000)]
+             "x <|endoftext|> y", "\0 a\0", "x \0y", "\0", " \0 \0", prose(1, 40), prose(1, 40), "é" * 3000, prose(2, 9000)]
 
 
 def documents(spark, texts, **extra):

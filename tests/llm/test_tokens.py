@@ -77,3 +77,13 @@ def test_empty_tables(spark):
     assert merge_replay.encode(empty, RANKS).count() == 0
     assert piece_counts.count_tokens(empty, PIECES).count() == 0
     assert packing.pack(empty, MERGES).count() == 0
+
+
+def test_short_documents_are_packed_as_they_come():
+    pool, held = packing.Pool(), []
+    for i in range(20_000):
+        pool.add(packing.Piece(i, 0, np.zeros(40, "<u4"), 40))
+        if i % 1_000 == 999:
+            assert all(sum(len(p.ids) for p in pieces) == window for window, pieces in packing.pack_pool(pool, packing.WINDOWS, last=False))
+            held.append(pool.total)
+    assert max(held) <= packing.WAITING
