@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordertally.llm.saved import saved
+from ordertally.llm.saved import saved, workspace
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,11 +19,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     every component is a star.  Rounds grow with the logarithm of the longest
     path, and no node's neighbours are gathered in one place.
     """
+    with workspace(links.sparkSession, "component_rounds") as save:
+        return saved(_stars(links, save), "components")
+
+
+def _stars(links: DataFrame, save: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rounds of :func:`connected_components`, each written by ``save``."""
     edges = (links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
              .filter("u > v").distinct())
     before = None
     while True:
-        edges = saved(edges, "components")
+        edges = save(edges)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
             return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
