@@ -15,6 +15,7 @@ through the driver.
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -25,12 +26,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordertally.llm.blocks import blocks
 from ordertally.llm.saved import workspace
 
 SCALE = 4_096
 POSITIONS, ENTRIES, ROUNDS = 8, 16, 6
 #: Vectors per salt, so that an entry that nearly all parts choose still has many owners.
 OWNER_VECTORS = 100_000
+#: Bytes of parts that a task looks at together.
+BLOCK_BYTES = 8_000_000
 #: Greatest whole number of a component; squared distances and their sums over a vector then fit 64 bits.
 LARGEST = 1 << 25
 
@@ -100,20 +104,23 @@ def _movers(generations: list[DataFrame], history: list[np.ndarray], salts: int)
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         turn = TaskContext.get().partitionId()
-        for batch in batches:
-            found = []
-            for row in batch.to_pylist():
-                position, entry = row["position"], row["entry"]
-                parts = np.frombuffer(row["parts"], np.int32).reshape(row["members"], -1).astype(np.int64)
-                for books in history[row["generation"] + 1:-1]:
+        for part in blocks(batches, "parts", BLOCK_BYTES):
+            owned, leaving, found = defaultdict(list), defaultdict(list), []
+            for row in part.to_pylist():
+                owned[row["generation"], row["position"], row["entry"], row["salt"]].append(row["parts"])
+            for (generation, position, entry, salt), stored in owned.items():
+                parts = np.frombuffer(b"".join(stored), np.int32).reshape(-1, history[0].shape[2]).astype(np.int64)
+                for books in history[generation + 1:-1]:
                     parts = parts[nearest(parts, books[position])[0] == entry]
                 now, _ = nearest(parts, history[-1][position])
                 gone = now != entry
                 if gone.any():
-                    left = parts[gone]
-                    found.append((position, entry, row["salt"], -len(left), -left.sum(axis=0), None))
-                    found += _grouped(position, now[gone], left, turn % salts)
-                turn += 1
+                    found.append((position, entry, salt, -int(gone.sum()), -parts[gone].sum(axis=0), None))
+                    leaving[position].append((now[gone], parts[gone]))
+            for position, groups in leaving.items():
+                entries, parts = map(np.concatenate, zip(*groups))
+                found += _grouped(position, entries, parts, turn % salts)
+            turn += 1
             yield _rows(found)
 
     resident = [members.filter("parts IS NOT NULL").withColumn("generation", F.lit(i)) for i, members in enumerate(generations)]
@@ -144,7 +151,7 @@ def learn(vectors: DataFrame, column: str = "embedding", order: str = "vec_id",
     with workspace(vectors.sparkSession, "code_members") as save:
         for _ in range(rounds):
             moved = _movers(generations, history, salts) if generations else _first_members(kept, column, books, salts)
-            generations.append(save(moved.repartition("position", "entry", "salt")))
+            generations.append(save(moved.repartition("position", "entry", "salt").sortWithinPartitions("position", "entry", "salt")))
             changes = (generations[-1].select("position", "entry", "members", F.posexplode("total").alias("at", "value"))
                        .groupBy("position", "entry", "at").agg(F.sum("members").alias("members"), F.sum("value").alias("value")))
             for row in changes.collect():
