@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordertally.llm.common_words import COMMON_WORDS
+from ordertally.llm.saved import saved
 
 #: Labelled findings that the forest learns from, at most.
 SAMPLE = 20_000
@@ -37,10 +38,11 @@ _SCHEME = r"(?:(?i:bearer|basic|token)[ \t]+)?+"
 _VALUE = (rf"(?::=|=>|==|[:=])(?<={_NAMED})[ \t]*+{_SCHEME}[\"'`]?+{_BEFORE}("
           r"(?<=\")(?!\")[^\n]+?(?<!\\)(?=\")|(?<=')(?!')[^\n]+?(?<!\\)(?=')|(?<=`)[^`\n]+(?=`)|"
           r"[^\s\"'`][^\s\"'`]*(?<![,;.)\]}>\\]))")
-# Values that stand for a secret or for none: variables, calls, types and the like.  Common words count as such too,
-# since masking them would take them from the whole text.
+# Values that stand for a secret or for none: variables, calls, types and the like.  Common words count as such too.
 _PLACEHOLDER = (r"^(?:\$\{.*|\$[A-Z_]+|\{\{.*|<.*|%\w?|\*+|[\w.]+[(\[].*|(?i:none|null|nil|undefined|true|false|yes|no|str|string|"
                 r"text|bool|int|optional|required|empty|hidden|redacted|changeme|\[?secret\]?|x{3,}|your.*))$")
+# A single word without quotes is a password only after a name that says so.
+_PLAIN_WORD, _PASSWORD = r"^(\p{Ll}+|\p{Lu}\p{Ll}*)$", r"(?i)(passw|passphrase|pwd)"
 _CREDENTIAL = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|auth|credential|bearer|private)"
 _HARMLESS = r"(?i)(sha\d*|md5|commit|hash|digest|checksum|uuid|isbn|order|card|phone|example|version)\W*$"
 _ASSIGNED = r"[=:]\W*$"
@@ -93,7 +95,8 @@ def with_features(found: DataFrame) -> DataFrame:
         "assigned": before.rlike(_ASSIGNED).cast("double"),
         "quoted": before.rlike("[\"'`]$").cast("double"),
         "named": before.rlike(rf"{_NAMED}[ \t]*{_SCHEME}[\"'`]?$").cast("double"),
-        "placeholder": (token.rlike(_PLACEHOLDER) | F.lower(token).isin(COMMON_WORDS)).cast("double")})
+        "placeholder": (token.rlike(_PLACEHOLDER) | F.lower(token).isin(COMMON_WORDS)
+                        | token.rlike(_PLAIN_WORD) & ~before.rlike("[\"'`]$") & ~before.rlike(_PASSWORD)).cast("double")})
 
 
 def label_findings(found: DataFrame) -> DataFrame:
@@ -152,7 +155,7 @@ def scan(documents: DataFrame) -> DataFrame:
     where it looks most like a secret.  Null and empty texts have no findings;
     repeated rows repeat theirs.
     """
-    found = with_features(findings(documents))
+    found = saved(with_features(findings(documents)), "secret_findings")
     places = judged(found, learn(label_findings(found)))
     worst = F.max(F.struct("probability", "before", "secret")).alias("worst")
     return (places.groupBy("doc_id", "version", "row", "found").agg(worst)
@@ -162,8 +165,9 @@ def scan(documents: DataFrame) -> DataFrame:
 def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     """Replace every secret in ``text`` by a mask; all rows and columns stay.
 
-    A secret is masked at all its places, but not where it is a part of a longer
-    word, as a short password may be.
+    A secret is masked at all its places, also within longer words.  One of under 16
+    characters, which may be a word of its own, is masked only where it is the
+    value of a credential.
     """
     secrets = (scan(documents).filter("secret").groupBy("doc_id", "version")
                .agg(F.sort_array(F.collect_set(F.struct(F.length("found").alias("length"), "found")), asc=False).alias("_secrets"))
@@ -172,8 +176,8 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     def without(text: Column, secret: Column) -> Column:
         literal = F.concat(F.lit(r"\Q"), F.replace(secret["found"], F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
-        word = F.concat(F.lit(r"(?<![\p{L}\p{N}])"), literal, F.lit(r"(?![\p{L}\p{N}])"))
-        return F.when(secret["length"] < 16, F.regexp_replace(text, word, F.lit(written))).otherwise(
+        value = F.concat(F.lit(rf"({_NAMED}[ \t]*+{_SCHEME}[\"'`]?+)"), literal, F.lit(r"(?![\p{L}\p{N}])"))
+        return F.when(secret["length"] < 16, F.regexp_replace(text, value, F.lit("$1" + written))).otherwise(
             F.replace(text, secret["found"], F.lit(mask)))
 
     # The longest first, since one secret may hold another.

@@ -67,11 +67,11 @@ def test_passwords_and_later_places_are_masked(spark):
     token = "3da541559918a808c2402bba5012f6c60b27661c"
     cases = {'password = "Tr0ub4dor&3"': 'password = "[secret]"', "login pwd=hunter2024, then go": "login pwd=[secret], then go",
              '{"db_password": "correct horse", "a": 1}': '{"db_password": "[secret]", "a": 1}',
-             "PASSWORD: swordfish": "PASSWORD: [secret]", "passwd='cat' of a cat or cats": "passwd='[secret]' of a [secret] or cats",
+             "PASSWORD: swordfish": "PASSWORD: [secret]", "passwd='cat' of a cat or cats": "passwd='[secret]' of a cat or cats",
              f'commit {token} and then token = "{token}"': 'commit [secret] and then token = "[secret]"',
              "Authorization: Bearer abc.def": "Authorization: Bearer [secret]"}
     plain = [f"commit {token}", "max_tokens = 512", "author: Miller", "password = None", "password: ${DB_PASSWORD}",
-             'password = ""', "password = getpass(user)", "the password is long", "time: 12"]
+             "The secret = patience, she said. Patience is rare, patience wins.", "auth = off", 'password = ""', "password = getpass(user)", "the password is long", "time: 12"]
     rows = secret_scan.mask_secrets(documents(spark, [*cases, *plain])).collect()
     assert [r["text"] for r in sorted(rows, key=lambda r: r["doc_id"])] == [*cases.values(), *plain]
     twice = documents(spark, [f'commit {token}, token = "{token}"'] * 2).withColumn("doc_id", F.lit(1))
