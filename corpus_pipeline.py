@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ordertally.llm import language, near_duplicates, packing, repeated_lines, secret_scan
 from ordertally.llm.queries import table, tokenizer_file
-from ordertally.llm.saved import saved
+from ordertally.llm.saved import saved, workspace
 
 
 def _with_lengths(docs: DataFrame) -> DataFrame:
@@ -20,8 +20,10 @@ def _with_lengths(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents whose language can't be told."""
+    """Drop the documents whose language can't be told; without a known language to learn from, all stay."""
     dictionaries = language.learn(docs.select("text", "lang"))
+    if not dictionaries:
+        return docs
     told = language.identify(docs.withColumn("_text", F.col("text")), dictionaries)
     return told.filter("NOT rejected").withColumnRenamed("_text", "text").select(docs.columns)
 
@@ -60,6 +62,9 @@ STAGES = [
 def run(spark: SparkSession, root: str) -> DataFrame:
     """All stages over the ``documents`` table, each on what the one before wrote."""
     docs = table(spark, root, "documents")
-    for name, stage in STAGES[:-1]:
-        docs = saved(stage(spark, docs, root), name.replace(" ", "_"))
-    return STAGES[-1][1](spark, docs, root)
+    *early, (name, prepare), (_, finish) = STAGES
+    with workspace(spark, "corpus_stages") as save:
+        for _, stage in early:
+            docs = save(stage(spark, docs, root))
+        docs = saved(prepare(spark, docs, root), name)
+    return finish(spark, docs, root)
