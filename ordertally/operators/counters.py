@@ -109,3 +109,16 @@ def absolute_upsert(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             .unionByName(fresh.select(*KV_COLUMNS, F.lit(1).alias("_prio"))))
     return both.groupBy("key", "field").agg(
         F.max_by("value", "_prio").cast(T.LongType()).alias("value"))
+
+
+def store_audit(stored: DataFrame, recounted: DataFrame) -> DataFrame:
+    """Counters whose stored value differs from a recount, or that only one side has.
+
+    Both sides hold one row per key and field; a null field is a plain counter.
+    ``difference`` is positive where the store counted too much.
+    """
+    both = (stored.select("key", "field", F.col("value").alias("stored"), F.lit(None).cast(T.LongType()).alias("recounted"))
+            .unionByName(recounted.select("key", "field", F.lit(None).cast(T.LongType()).alias("stored"), F.col("value").alias("recounted"))))
+    values = both.groupBy("key", "field").agg(F.max("stored").alias("stored"), F.max("recounted").alias("recounted"))
+    return (values.filter(~F.col("stored").eqNullSafe(F.col("recounted")))
+            .withColumn("difference", F.coalesce("stored", F.lit(0)) - F.coalesce("recounted", F.lit(0))))

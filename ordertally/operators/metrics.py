@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordertally.operators.joins import small_side
 from ordertally.operators.ranking import top_n_per_group
 
 GRAINS = {
@@ -26,12 +27,25 @@ GRAINS = {
 }
 
 
+def whole_sum(column: str) -> Column:
+    """Sum of a bigint column, null where it doesn't fit 64 bits.
+
+    The upper and lower halves are summed apart, so no sum on the way can overflow.
+    """
+    low = F.sum(F.col(column).bitwiseAND(F.lit(0xFFFFFFFF)))
+    high = F.sum(F.shiftright(column, 32)) + F.shiftright(low, 32)
+    return F.try_add(F.try_multiply(high, F.lit(1 << 32)), low.bitwiseAND(F.lit(0xFFFFFFFF)))
+
+
 def measures() -> list[Column]:
-    """total, success and fee of a group of valid orders, all bigint."""
+    """total, success and fee of a group of valid orders, all bigint.
+
+    ``fee`` is null where the revenue doesn't fit 64 bits; nothing stops a job.
+    """
     return [
         F.count(F.lit(1)).alias("total"),
         F.sum("paid").cast(T.LongType()).alias("success"),
-        F.sum("paid_fee").cast(T.LongType()).alias("fee"),
+        whole_sum("paid_fee").alias("fee"),
     ]
 
 
@@ -62,7 +76,7 @@ def daily_paid_count(orders: DataFrame) -> DataFrame:
 
 def daily_paid_fee(orders: DataFrame) -> DataFrame:
     """Paid revenue per day (negative fees count)."""
-    return orders.groupBy("day").agg(F.sum("paid_fee").cast(T.LongType()).alias("fee"))
+    return orders.groupBy("day").agg(whole_sum("paid_fee").alias("fee"))
 
 
 def paid_ratio(grain_stats: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -91,7 +105,9 @@ def multi_grain_stats(orders: DataFrame, grains: Sequence[str] = ("day", "hour",
         base, aggs = orders, measures()
     else:
         base = stats(orders, keys)
-        aggs = [F.sum(m).cast(T.LongType()).alias(m) for m in ("total", "success", "fee")]
+        # A part that didn't fit 64 bits leaves the sums above it unknown.
+        fee = F.when(F.count("fee") == F.count(F.lit(1)), whole_sum("fee"))
+        aggs = [*[F.sum(m).cast(T.LongType()).alias(m) for m in ("total", "success")], fee.alias("fee")]
     depth = sum((F.lit(1) - F.grouping(c)) for c in keys)
     grouped = base.groupingSets(sets, *keys).agg(*aggs, depth.alias("_depth"))
     grain = (F.when(F.col("_depth") == 1, "day")
@@ -274,3 +290,13 @@ def order_lateness_report(orders: DataFrame) -> DataFrame:
         F.count_if(F.col("lag") < 0).alias("ahead"),
         F.max("lag").alias("max_lag_seconds"),
     )
+
+
+def late_order_corrections(orders: DataFrame, publications: DataFrame) -> DataFrame:
+    """What the orders that arrived after a day's first publication add to its counters.
+
+    Later publications change nothing; an order that arrived at the very moment isn't late.
+    """
+    first = publications.groupBy("day").agg(F.min("published_at").alias("first_published_at"))
+    return stats(orders.join(small_side(first, 100_000), "day").filter("timestamp > first_published_at"),
+                 ["day", "first_published_at"])

@@ -214,3 +214,44 @@ def messages_after(messages: DataFrame, starts: DataFrame, max_partitions: int =
     return (messages.join(s, ["topic", "partition"])
             .filter(F.col("offset") >= F.col("start"))
             .select(*messages.columns))
+
+
+def messages_before(messages: DataFrame, points: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
+    """Add ``before`` to each point: how many messages of its partition have a smaller offset.
+
+    ``points`` has ``topic, partition, offset`` and columns of its own.  Messages
+    are counted per bucket of offsets, and the buckets of a partition are added up.
+    Only the messages in a point's own bucket are put in order, so a range may span
+    any number of messages at no further cost.
+    """
+    def bucketed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_b", F.floor(F.col("offset") / bucket_size))
+
+    keys = ["topic", "partition", "_b"]
+    offsets, points = bucketed(messages.select("topic", "partition", "offset")), bucketed(points)
+    counted = offsets.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    buckets = counted.unionByName(points.select(*keys, F.lit(0).alias("n"))).groupBy(*keys).agg(F.sum("n").alias("n"))
+    earlier = Window.partitionBy("topic", "partition").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    started = buckets.withColumn("_earlier", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n")
+
+    near = offsets.join(points.select(*keys).distinct(), keys, "left_semi").withColumn("_n", F.lit(1))
+    smaller = Window.partitionBy(*keys).orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
+    ranked = (near.unionByName(points.withColumn("_n", F.lit(0)), allowMissingColumns=True)
+              .withColumn("_within", F.coalesce(F.sum("_n").over(smaller), F.lit(0))).filter("_n = 0"))
+    return (ranked.join(started, keys).withColumn("before", F.col("_earlier") + F.col("_within"))
+            .drop("_b", "_n", "_within", "_earlier"))
+
+
+def day_replay_ranges(messages: DataFrame, orders: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
+    """Per day and topic partition, the offsets to read to see all of the day's orders again.
+
+    ``messages`` counts all messages in the range, those of other days and rejected ones too.
+    """
+    ranges = orders.groupBy("day", "topic", "partition").agg(
+        F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"), F.count(F.lit(1)).alias("orders"))
+    ends = F.inline(F.array(F.struct(F.col("from_offset").alias("offset"), F.lit(-1).alias("sign")),
+                            F.struct(F.col("until_offset").alias("offset"), F.lit(1).alias("sign"))))
+    points = ranges.select("*", ends)
+    return (messages_before(messages, points, bucket_size)
+            .groupBy("day", "topic", "partition", "from_offset", "until_offset", "orders")
+            .agg(F.sum(F.col("sign") * F.col("before")).alias("messages")))

@@ -66,6 +66,11 @@ def counter_store_absolute_upsert(spark: SparkSession, root: str) -> DataFrame:
     return _updated_store(spark, root, "counter_store_absolute_upsert", C.absolute_upsert)
 
 
+def counter_store_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored counters that disagree with a recount of the topic, as lost or replayed batches leave them."""
+    return C.store_audit(counter_store_latest(spark, root), counter_deltas(spark, root))
+
+
 # Reference SQL (DuckDB).
 _KV_SQL = TYPED_ORDERS_SQL + """
 , daily AS (SELECT day, count(*) AS total, CAST(sum(paid) AS BIGINT) AS success,
@@ -108,3 +113,10 @@ WHERE NOT EXISTS (SELECT 1 FROM deltas d WHERE d.key = l.key AND d.field IS NOT
 """
 
 DAY_HOUR_HASH_KV_SQL = _KV_SQL + "SELECT key, field, value FROM dhash UNION ALL SELECT key, field, value FROM hhash"
+
+COUNTER_STORE_AUDIT_SQL = _KV_SQL + """
+SELECT COALESCE(l.key, d.key) AS key, COALESCE(l.field, d.field) AS field, l.value AS stored, d.value AS recounted,
+       COALESCE(l.value, 0) - COALESCE(d.value, 0) AS difference
+FROM latest l FULL JOIN deltas d ON l.key = d.key AND l.field IS NOT DISTINCT FROM d.field
+WHERE l.value IS DISTINCT FROM d.value
+"""

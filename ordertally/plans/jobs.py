@@ -24,6 +24,7 @@ from ordertally.sources import streams as S
 from ordertally.sources.tables import (ACCESS_LINES_SCHEMA, ENVELOPE_SCHEMA, OFFSET_COMMITS_SCHEMA,
                                        access_lines, offset_commits, order_messages)
 from ordertally.streaming import jobs as J
+from ordertally.streaming import log_lines as LL
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -312,6 +313,33 @@ def filtered_word_count_job(spark: SparkSession, root: str, metric: Observation
 def top_paths_sliding_window(spark: SparkSession, root: str) -> DataFrame:
     """Streaming top three request paths per one-hour window sliding every 15 minutes."""
     run = run_dir(spark, "top_paths_sliding_window")
-    J.await_all([J.start_top_paths(S.table_stream(spark, root, "access_lines"),
-                                   f"{run}/top", _opts(run))])
+    J.await_all([J.start_top_paths(_ingested(spark, root, run), f"{run}/top", _opts(run))])
     return J.read_top_paths(spark, f"{run}/top")
+
+
+def _ingested(spark: SparkSession, root: str, run: str) -> DataFrame:
+    """Write every log line once, parsed; return that table as a stream."""
+    table = f"{run}/lines"
+    J.await_all([LL.start_line_ingest(S.table_stream(spark, root, "access_lines"), table, _opts(f"{run}/ingest"))])
+    return LL.ingested_lines(spark, table)
+
+
+def visit_sessions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming visits: each visitor's requests without a pause of 30 minutes, with the orders placed in them."""
+    run = run_dir(spark, "visit_sessions_job")
+    J.await_all([LL.start_visits(_ingested(spark, root, run), f"{run}/slots", _opts(run))])
+    return LL.read_visits(spark, f"{run}/slots")
+
+
+def log_line_ledger_job(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming ledger of the line ranges received per log file: gaps are lost lines, ``reshipped`` counts copies."""
+    run = run_dir(spark, "log_line_ledger_job")
+    J.await_all([LL.start_line_ledger(S.table_stream(spark, root, "access_lines"), f"{run}/ranges", _opts(run))])
+    return LL.read_line_ledger(spark, f"{run}/ranges")
+
+
+def batch_retention_job(spark: SparkSession, root: str, keep_days: int = 7) -> DataFrame:
+    """Streaming daily measures per arrival batch, with batches older than a week folded into one total per day."""
+    run = run_dir(spark, "batch_retention_job")
+    J.await_all([J.start_retained_deltas(_validated(spark, root, run), f"{run}/deltas", _opts(run), keep_days)])
+    return J.read_retained_deltas(spark, f"{run}/deltas", keep_days)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordertally.operators import metrics as M
 from ordertally.operators import orders as O
-from ordertally.sources.tables import order_messages
+from ordertally.sources.tables import day_publications, order_messages
 
 
 def _measured(spark: SparkSession, root: str) -> DataFrame:
@@ -95,6 +95,11 @@ def peak_paid_hour_per_day(spark: SparkSession, root: str) -> DataFrame:
     return M.peak_paid_hour_per_day(hourly_stats(spark, root))
 
 
+def late_order_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """What the orders that arrived after a day's first publication add to its counters."""
+    return M.late_order_corrections(_measured(spark, root), day_publications(spark, root))
+
+
 def tumbling_window_stats(spark: SparkSession, root: str) -> DataFrame:
     """Counters per 10-minute event-time window."""
     return M.tumbling_window_stats(_measured(spark, root))
@@ -330,3 +335,9 @@ WHERE rank <= 5
 """
 
 USER_DAILY_ORDERS_SQL = TYPED_ORDERS_SQL + f"SELECT day, userid, {_STATS} FROM measured GROUP BY day, userid"
+
+LATE_ORDER_CORRECTIONS_SQL = TYPED_ORDERS_SQL + f"""
+, first AS (SELECT day, min(published_at) AS first_published_at FROM day_publications GROUP BY day)
+SELECT day, first_published_at, {_STATS} FROM measured JOIN first USING (day)
+WHERE "timestamp" > first_published_at GROUP BY day, first_published_at
+"""

@@ -38,6 +38,12 @@ def offset_commit_regressions(spark: SparkSession, root: str) -> DataFrame:
     return P.offset_commit_regressions(offset_commits(spark, root))
 
 
+def day_replay_ranges(spark: SparkSession, root: str) -> DataFrame:
+    """Where to start and stop reading each partition to recount a day, however late its orders came."""
+    orders = O.with_buckets(O.typed_orders(order_messages(spark, root, heavy_rows=True)))
+    return P.day_replay_ranges(order_messages(spark, root), orders)
+
+
 def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of offsets missing inside each partition."""
     return P.offset_gaps(order_messages(spark, root))
@@ -186,3 +192,18 @@ SELECT make_timestamptz(epoch_us("timestamp") - epoch_us("timestamp") % 5000000)
        CAST(sum(paid_fee) AS BIGINT) AS fee
 FROM measured GROUP BY 1, 2
 """
+
+DAY_REPLAY_RANGES_SQL = TYPED_ORDERS_SQL + """
+, ranges AS (SELECT day, topic, "partition", min("offset") AS from_offset, max("offset") + 1 AS until_offset, count(*) AS orders
+             FROM measured GROUP BY ALL)
+SELECT r.*, count(*) AS messages FROM ranges r JOIN order_messages m
+  ON m.topic = r.topic AND m."partition" = r."partition" AND m."offset" >= from_offset AND m."offset" < until_offset
+GROUP BY ALL
+"""
+
+BATCH_RETENTION_SQL = f"""
+WITH deltas AS ({BATCH_DELTAS_SQL}), newest AS (SELECT max(batch_start) - INTERVAL 7 DAY AS cut FROM deltas)
+SELECT CASE WHEN batch_start >= cut THEN batch_start END AS batch_start, day, CAST(sum(total) AS BIGINT) AS total,
+       CAST(sum(success) AS BIGINT) AS success, CAST(sum(fee) AS BIGINT) AS fee
+FROM deltas, newest GROUP BY 1, 2
+"""

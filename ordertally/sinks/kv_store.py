@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from ordertally.sinks.versioned import read_current, write_batch
+from ordertally.sinks.versioned import compact, read_current, write_batch
 
 PIPELINE_CHUNK = 1000
 
@@ -65,12 +65,14 @@ def write_counters(kv: DataFrame, store: CounterStore | CommandLogStore, batch_i
                    max_writers: int | None = None) -> None:
     """Send every ``key, field, value`` row to ``store`` from the executors.
 
+    A null value, which a sum beyond 64 bits gives, leaves the counter as it was.
+
     Partitions without rows open no connection.  ``max_writers`` caps the
     number of concurrent connections by hashing the rows on their key into
     that many partitions (a small shuffle of counter rows, which leaves the
     partitioning of the stage that produced them untouched).
     """
-    rows = kv.select("key", "field", "value")
+    rows = kv.select("key", "field", "value").filter("value IS NOT NULL")
     if max_writers:
         rows = rows.repartition(max_writers, "key")
     if isinstance(store, CommandLogStore):
@@ -119,15 +121,19 @@ class CommandLogStore:
 
     Spark writes and reads the table, so any shared file system will do.  A
     batch appears only once it is complete, and a replayed batch replaces itself.
+    Every ``compact_every`` batches the current values are written as one snapshot,
+    and batches that no reader needs any more are deleted.
     """
 
     SCHEMA = "key string, field string, value bigint"
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, compact_every: int = 100):
         self.root = root
+        self.compact_every = compact_every
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         write_batch(rows, self.root, batch_id)
+        compact(rows.sparkSession, self.root, self.SCHEMA, ["key", "field"], batch_id, self.compact_every)
 
     def update(self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int) -> None:
         """Write ``merge(contents, rows)``, where the contents are those before the batch.

@@ -5,16 +5,18 @@ folder if the batch is retried, so a replay after a failure leaves one copy.
 Readers either add the per-batch rows (deltas) or keep the row of the
 latest batch per key (running totals).
 
-For current-state tables, :func:`compact` periodically writes a snapshot
-``snapshot_id=<n>`` holding the latest row per key as of batch ``n``;
-:func:`read_current` then reads the newest snapshot plus the batches after
-it, so a read never scans the whole history.
+:func:`fold_batches` periodically writes a snapshot ``snapshot_id=<n>`` that
+sums up all batches to ``n``, such as the latest row per key.  Reading takes the
+newest snapshot and the batches after it.  Batches that the snapshot before it
+covers are deleted, so a table that is written for years stays as small and as
+quick to read as a new one.  One older snapshot stays, for readers that have
+just begun and for a batch that is repeated after a crash.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,11 @@ from pyspark.sql import types as T
 _BATCH_DIR = re.compile(r"batch_id=(\d+)$")
 _SNAPSHOT_DIR = re.compile(r"snapshot_id=(\d+)$")
 
+# Folders that this process wrote.  Only these are ever deleted; what an earlier process left behind is skipped by readers.
+_written: set[str] = set()
+
+Fold = Callable[[DataFrame], DataFrame]
+
 
 def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}"
@@ -34,7 +41,20 @@ def snapshot_path(root: str, batch_id: int) -> str:
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     """Write (or rewrite) one batch's rows."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    _write(df, batch_path(root, batch_id))
+
+
+def _write(df: DataFrame, path: str) -> None:
+    _written.add(path)
+    df.write.mode("overwrite").parquet(path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder if this process wrote it."""
+    if path in _written:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _written.discard(path)
 
 
 def _schema(schema: T.StructType | str) -> T.StructType:
@@ -98,11 +118,22 @@ def latest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def read_current(spark: SparkSession, root: str, schema: T.StructType | str, keys: Sequence[str],
                  before: int | None = None) -> DataFrame:
-    """Latest row per key over batches below ``before`` (all when None).
+    """Latest row per key over batches below ``before`` (all when None)."""
+    return read_folded(spark, root, schema, _latest(keys), before)
 
-    Reads the newest snapshot and only the batches written after it.  With
-    ``before``, the snapshot is older than the last batch wanted, so that a
-    replayed batch can rewrite its own snapshot without reading it.
+
+def _latest(keys: Sequence[str]) -> Fold:
+    return lambda rows: latest_rows(rows, keys).drop("batch_id")
+
+
+def read_folded(spark: SparkSession, root: str, schema: T.StructType | str, fold: Fold,
+                before: int | None = None) -> DataFrame:
+    """``fold`` over the rows of all batches below ``before`` (all when None), which carry their ``batch_id``.
+
+    Reads the newest snapshot and only the batches written after it, so folding
+    what was folded before must give the same.  With ``before``, the snapshot is
+    older than the last batch wanted, so that a replayed batch can rewrite its own
+    snapshot without reading it.
     """
     schema = _schema(schema)
     snaps = [i for i in _list(spark, root, _SNAPSHOT_DIR) if before is None or i < before - 1]
@@ -110,16 +141,26 @@ def read_current(spark: SparkSession, root: str, schema: T.StructType | str, key
     parts = read_batches(spark, root, schema, after=base, before=before)
     if snaps:
         parts = _read_dirs(spark, root, "snapshot_id", [base], schema).unionByName(parts)
-    return latest_rows(parts, keys).drop("batch_id")
+    return fold(parts)
 
 
 def compact(spark: SparkSession, root: str, schema: T.StructType | str, keys: Sequence[str],
             batch_id: int, every: int) -> None:
     """Every ``every`` batches, snapshot the current rows as of ``batch_id``."""
+    fold_batches(spark, root, schema, _latest(keys), batch_id, every)
+
+
+def fold_batches(spark: SparkSession, root: str, schema: T.StructType | str, fold: Fold, batch_id: int, every: int) -> None:
+    """Every ``every`` batches, write what ``fold`` makes of all rows so far, and delete what is no longer read."""
     if every <= 0 or batch_id % every != every - 1:
         return
-    current = read_current(spark, root, schema, keys, before=batch_id + 1)
-    current.write.mode("overwrite").parquet(snapshot_path(root, batch_id))
+    older = [i for i in _list(spark, root, _SNAPSHOT_DIR) if i < batch_id]
+    _write(read_folded(spark, root, schema, fold, before=batch_id + 1), snapshot_path(root, batch_id))
+    if older:
+        for covered in [i for i in _list(spark, root, _BATCH_DIR) if i <= older[-1]]:
+            _delete(spark, batch_path(root, covered))
+        for replaced in older[:-1]:
+            _delete(spark, snapshot_path(root, replaced))
 
 
 def summed_rows(batches: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:

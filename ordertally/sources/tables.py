@@ -57,6 +57,12 @@ COUNTER_STORE_SCHEMA = T.StructType([
     T.StructField("updated_at", T.TimestampType()),
 ])
 
+DAY_PUBLICATIONS_SCHEMA = T.StructType([
+    T.StructField("day", T.StringType()),
+    T.StructField("published_at", T.TimestampType()),
+    T.StructField("published_by", T.StringType()),
+])
+
 DOCUMENTS_SCHEMA = T.StructType([
     T.StructField("doc_id", T.LongType()),
     T.StructField("text", T.StringType()),
@@ -69,6 +75,7 @@ SCHEMAS = {
     "text_lines": TEXT_LINES_SCHEMA,
     "word_blacklist": WORD_BLACKLIST_SCHEMA,
     "counter_store": COUNTER_STORE_SCHEMA,
+    "day_publications": DAY_PUBLICATIONS_SCHEMA,
     "documents": DOCUMENTS_SCHEMA,
 }
 
@@ -147,5 +154,9 @@ def counter_store(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "counter_store")
 
 
+def day_publications(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "day_publications")
+
+
 def documents(spark: SparkSession, root: str, heavy_rows: bool = False) -> DataFrame:
     return read_table(spark, root, "documents", heavy_rows)

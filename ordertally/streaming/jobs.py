@@ -34,6 +34,7 @@ from ordertally.operators.ranking import top_n_per_group
 from ordertally.sinks import versioned as V
 from ordertally.sinks.console import print_rows
 from ordertally.sinks.kv_store import CounterStore, write_counters
+from ordertally.sources.streams import FILES_PER_BATCH
 
 # Micro-batch interval of the live counting jobs.
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
@@ -65,8 +66,9 @@ class JobOptions:
                           self.compact_every, self.store_writers)
 
 
-def _start(df: DataFrame, opts: JobOptions, sink: Callable[[DataFrame, int], None],
-           mode: str = "update") -> StreamingQuery:
+def start_batches(df: DataFrame, opts: JobOptions, sink: Callable[[DataFrame, int], None],
+                  mode: str = "update") -> StreamingQuery:
+    """Start a query that hands each micro-batch and its id to ``sink``."""
     def run(batch: DataFrame, batch_id: int) -> None:
         sink(batch, batch_id)
         if opts.after_write is not None:
@@ -114,7 +116,7 @@ def start_batch_reports(messages: DataFrame, out: str, opts: JobOptions, console
         finally:
             classified.unpersist()
 
-    return _start(messages, opts, sink, mode="append")
+    return start_batches(messages, opts, sink, mode="append")
 
 
 def start_offset_audit(messages: DataFrame, out: str, opts: JobOptions,
@@ -123,7 +125,7 @@ def start_offset_audit(messages: DataFrame, out: str, opts: JobOptions,
     def sink(batch: DataFrame, batch_id: int) -> None:
         V.write_batch(P.batch_offset_ranges(batch, seconds), f"{out}/offsets", batch_id)
 
-    return _start(messages, opts, sink, mode="append")
+    return start_batches(messages, opts, sink, mode="append")
 
 
 DELTAS_SCHEMA = "batch_start timestamp, day string, total bigint, success bigint, fee bigint"
@@ -181,7 +183,7 @@ def start_validation(messages: DataFrame, table: str, opts: JobOptions) -> Strea
             .option("checkpointLocation", opts.checkpoint).trigger(**opts.trigger).start())
 
 
-def validated_orders(spark, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def validated_orders(spark, table: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """The valid orders of a validation table, as a stream (no second decode)."""
     reader = spark.readStream.schema(VALIDATED_SCHEMA)
     if max_files_per_trigger:
@@ -195,6 +197,35 @@ def read_rejected(spark, table: str) -> DataFrame:
     return rows.select("topic", "partition", "offset", "timestamp", "value", "reason")
 
 
+# --- per-batch measures with old batches folded --------------------------------
+
+def fold_old_deltas(rows: DataFrame, keep_days: int) -> DataFrame:
+    """Sum the measures per batch and day, and those of batches over ``keep_days`` before the newest per day alone."""
+    newest = rows.agg(F.unix_micros(F.max("batch_start"))).first()[0] or 0
+    live = F.unix_micros("batch_start") >= newest - keep_days * 86_400_000_000
+    return (rows.groupBy(F.when(live, F.col("batch_start")).alias("batch_start"), "day")
+            .agg(*[F.sum(c).cast(T.LongType()).alias(c) for c in ("total", "success", "fee")]))
+
+
+def start_retained_deltas(orders: DataFrame, out: str, opts: JobOptions, keep_days: int = 7) -> StreamingQuery:
+    """Daily measures of each 5-second arrival batch, from valid orders, with old batches folded into one total per day.
+
+    Folded batches are deleted.  An order that belongs to one still counts, in its day's total.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        slot = P.arrival_slot(F.col("timestamp"), P.BATCH_SECONDS).alias("batch_start")
+        V.write_batch(batch.groupBy(slot, "day").agg(*M.measures()), out, batch_id)
+        V.fold_batches(batch.sparkSession, out, DELTAS_SCHEMA, lambda rows: fold_old_deltas(rows, keep_days),
+                       batch_id, opts.compact_every)
+
+    return start_batches(orders, opts, sink, "append")
+
+
+def read_retained_deltas(spark, out: str, keep_days: int = 7) -> DataFrame:
+    """The live batches and the total of all older ones per day (with a null ``batch_start``)."""
+    return V.read_folded(spark, out, DELTAS_SCHEMA, lambda rows: fold_old_deltas(rows, keep_days))
+
+
 # --- running totals ---------------------------------------------------------
 
 def running_stats(orders: DataFrame, grains: Sequence[str]) -> DataFrame:
@@ -217,7 +248,7 @@ def start_running_totals(orders: DataFrame, totals: str, opts: JobOptions,
         V.write_batch(batch, totals, batch_id)
         V.compact(batch.sparkSession, totals, TOTALS_SCHEMA, TOTALS_KEYS, batch_id, opts.compact_every)
 
-    return [_start(stats, opts.sub("totals"), sink)]
+    return [start_batches(stats, opts.sub("totals"), sink)]
 
 
 def read_running_totals(spark, totals: str) -> DataFrame:
@@ -238,8 +269,8 @@ def start_daily_paid_counter(orders: DataFrame, store: CounterStore,
     def show_fee(batch: DataFrame, batch_id: int) -> None:
         print_rows(M.daily_paid_fee(batch).orderBy("day"), batch_id, "daily paid fee")
 
-    return [_start(stats, opts.sub("counters"), sink),
-            _start(orders, opts.sub("console"), show_fee, mode="append")]
+    return [start_batches(stats, opts.sub("counters"), sink),
+            start_batches(orders, opts.sub("console"), show_fee, mode="append")]
 
 
 def start_day_hour_counter(orders: DataFrame, store: CounterStore,
@@ -251,7 +282,7 @@ def start_day_hour_counter(orders: DataFrame, store: CounterStore,
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_counters(C.day_hour_hash_kv(batch), store, batch_id, opts.store_writers)
 
-    return [_start(stats, opts.sub("counters"), sink)]
+    return [start_batches(stats, opts.sub("counters"), sink)]
 
 
 # --- windows ----------------------------------------------------------------
@@ -296,7 +327,7 @@ def start_dedup_daily(orders: DataFrame, out: str, opts: JobOptions,
     def sink(batch: DataFrame, batch_id: int) -> None:
         V.write_batch(M.daily_stats(batch), out, batch_id)
 
-    return [_start(deduped, opts.sub("dedup"), sink, mode="append")]
+    return [start_batches(deduped, opts.sub("dedup"), sink, mode="append")]
 
 
 def read_dedup_daily(spark, out: str) -> DataFrame:
@@ -337,7 +368,7 @@ def start_filtered_word_count(lines: DataFrame, out: str, opts: JobOptions,
         V.write_batch(batch, out, batch_id)
         V.compact(batch.sparkSession, out, WORDS_SCHEMA, ["word"], batch_id, opts.compact_every)
 
-    return _start(counts, opts, sink)
+    return start_batches(counts, opts, sink)
 
 
 def read_word_counts(spark, out: str, blacklist: Sequence[str] = DEFAULT_BLACKLIST) -> tuple[DataFrame, DataFrame]:
@@ -362,17 +393,16 @@ def report_word_counts(spark, out: str, metric: Observation, blacklist: Sequence
 TOP_PATHS_SCHEMA = "window_start timestamp, rank int, path string, requests bigint"
 
 
-def start_top_paths(lines: DataFrame, out: str, opts: JobOptions, n: int = 3,
+def start_top_paths(parsed: DataFrame, out: str, opts: JobOptions, n: int = 3,
                     size: str = "1 hour", slide: str = "15 minutes") -> StreamingQuery:
-    """Top ``n`` request paths per sliding event-time window, kept current.
+    """Top ``n`` request paths per sliding event-time window, kept current, from a stream of parsed lines.
 
     The state store counts lines per (window, path).  Counts only grow, so
     a window's new top ``n`` is the top ``n`` of its previous top ``n`` and
     the paths whose counts changed in this batch; each batch writes the new
     lists of the windows it touched.
     """
-    parsed = L.parse_access_log(lines.dropDuplicates(["file", "line_no"]))
-    paths = (parsed.filter(F.col("matched") & F.col("event_time").isNotNull())
+    paths = (parsed.filter(F.col("event_time").isNotNull())
              .select(F.window("event_time", size, slide).start.alias("window_start"),
                      L.request_path(F.col("request")).alias("path"))
              .filter(F.col("path").isNotNull()))
@@ -396,7 +426,7 @@ def start_top_paths(lines: DataFrame, out: str, opts: JobOptions, n: int = 3,
             updated.unpersist()
         V.compact(spark, out, TOP_PATHS_SCHEMA, ["window_start", "rank"], batch_id, opts.compact_every)
 
-    return _start(counts, opts, sink)
+    return start_batches(counts, opts, sink)
 
 
 def read_top_paths(spark, out: str) -> DataFrame:
