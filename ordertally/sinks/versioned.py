@@ -133,7 +133,8 @@ def read_folded(spark: SparkSession, root: str, schema: T.StructType | str, fold
     Reads the newest snapshot and only the batches written after it, so folding
     what was folded before must give the same.  With ``before``, the snapshot is
     older than the last batch wanted, so that a replayed batch can rewrite its own
-    snapshot without reading it.
+    snapshot without reading it.  ``before`` must lie after the last snapshot but
+    one, as older batches are gone.
     """
     schema = _schema(schema)
     snaps = [i for i in _list(spark, root, _SNAPSHOT_DIR) if before is None or i < before - 1]

@@ -15,6 +15,7 @@ from ordertally.operators.ranking import top_n_per_group
 from ordertally.sinks.kv_store import CommandLogStore
 from ordertally.sources.streams import table_stream
 from ordertally.streaming import jobs as J
+from ordertally.streaming import log_lines as LL
 from tests.golden import BATCH_0, BATCH_1, HASHES, PAID_COUNTERS
 from tests.helpers import envelope, order, rows_of
 
@@ -155,7 +156,9 @@ def test_top_paths_stream_equals_batch(spark, scratch):
     lines = spark.createDataFrame(rows, "file string, line_no bigint, line string")
     land([lines.filter(F.col("line_no") % 3 == k) for k in range(3)], f"{scratch}/in/access_lines.parquet")
     stream = table_stream(spark, f"{scratch}/in", "access_lines", max_files_per_trigger=1)
-    J.await_all([J.start_top_paths(stream, f"{scratch}/top", opts(scratch, compact_every=2))])
+    J.await_all([LL.start_line_ingest(stream, f"{scratch}/lines", opts(f"{scratch}/ingest"))])
+    parsed = LL.ingested_lines(spark, f"{scratch}/lines", max_files_per_trigger=3)
+    J.await_all([J.start_top_paths(parsed, f"{scratch}/top", opts(scratch, compact_every=2))])
     assert os.path.isdir(f"{scratch}/top/snapshot_id=1")
     got = J.read_top_paths(spark, f"{scratch}/top")
     parsed = L.ingested_lines(lines)
@@ -177,3 +180,33 @@ def test_validation_table_holds_orders_and_quarantine(spark, scratch):
     assert spark.sql("SELECT count(*) FROM valid_orders").first()[0] == len(BATCH_0)
     rejected = {(r["offset"], r["reason"]) for r in J.read_rejected(spark, f"{scratch}/validated").collect()}
     assert rejected == {(5, "bad_json"), (6, "bad_time")}
+
+
+@pytest.mark.parametrize("compact_every", [1, 2, 100])
+def test_old_batches_are_folded_and_deleted(spark, scratch, compact_every):
+    """Late orders, a crash while folding and the number of folds leave the result as it is."""
+    base = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
+    arrivals = [base + dt.timedelta(days=d) for d in (0, 1, 9, 0, 12, 2)]  # the fourth and last belong to folded batches
+    frames = [envelope(spark, [order(f"o{i}", "20250901100000", 10, 1), order(f"p{i}", "20250902100000", 1, i % 2)],
+                       start_offset=10 * i, arrival=a.replace(microsecond=0)) for i, a in enumerate(arrivals)]
+    land(frames, f"{scratch}/in/order_messages.parquet")
+    failed = []
+
+    def crash_once(batch_id):
+        if batch_id == 3 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("stop after folding, before the commit")
+
+    def run(hook=None):
+        J.await_all([J.start_retained_deltas(validated(spark, f"{scratch}/in", scratch), f"{scratch}/d",
+                                             opts(scratch, hook, compact_every), keep_days=7)])
+
+    with pytest.raises(Exception):
+        run(crash_once)
+    run()
+    got = {(r["batch_start"] and r["batch_start"].day, r["day"]): (r["total"], r["success"], r["fee"])
+           for r in J.read_retained_deltas(spark, f"{scratch}/d", 7).collect()}
+    assert got == {(None, "20250901"): (4, 4, 40), (None, "20250902"): (4, 3, 3), (10, "20250901"): (1, 1, 10),
+                   (10, "20250902"): (1, 0, 0), (13, "20250901"): (1, 1, 10), (13, "20250902"): (1, 0, 0)}
+    left = [name for name in os.listdir(f"{scratch}/d") if "=" in name]
+    assert len(left) == {1: 3, 2: 4, 100: 6}[compact_every]
