@@ -30,7 +30,7 @@ from ordertally.llm.merge_replay import Block, vocabulary_of_merges
 WINDOWS = (1024, 512, 256, 128)
 #: Bytes of text that are encoded together.
 BLOCK_BYTES = 16_000_000
-#: Ids that may wait for longer pieces before short ones make up a long window.
+#: Ids that may wait before pieces too short for any tier fill windows of the shortest one.
 WAITING = 65_536
 #: Tokens that one training step takes.
 STEP_TOKENS = 65_536
@@ -97,13 +97,15 @@ class Pool:
 def pack_pool(pool: Pool, windows: tuple[int, ...], last: bool) -> Iterator[tuple[int, list[Piece]]]:
     """Full windows from the pool, longest first.
 
-    A window waits for a piece of its own tier while the pool is small.  What
-    can't fill a window stays in the pool, unless this is the ``last``
+    A window starts with a piece of its own tier.  Only the shortest windows also take
+    shorter pieces alone, once many of them wait.  What can't fill a window
+    stays in the pool, unless this is the ``last``
     call: then long pieces are cut down to shorter windows, and the rest, less
     than the shortest window, makes a window that is not full.
     """
     for window in windows:
-        while pool.total >= window and (last or pool.total > WAITING or pool.longest() > window // 2):
+        waiting = WAITING if window == windows[-1] else float("inf")
+        while pool.total >= window and (last or pool.total > waiting or pool.longest() > window // 2):
             yield window, pool.fill(window)
     if last and pool.total:
         yield windows[0], pool.fill(pool.total)

@@ -79,6 +79,15 @@ def test_empty_tables(spark):
     assert packing.pack(empty, MERGES).count() == 0
 
 
+def test_pieces_go_to_windows_of_their_tier():
+    pool = packing.Pool()
+    for i in range(6_000):
+        length = (40, 100, 100, 100, 400, 900)[i % 6]
+        pool.add(packing.Piece(i, 0, np.zeros(length, "<u4"), length))
+    made = [window for window, _ in packing.pack_pool(pool, packing.WINDOWS, last=False)]
+    assert {1024, 512, 128} <= set(made) and pool.total <= packing.WAITING
+
+
 def test_short_documents_are_packed_as_they_come():
     pool, held = packing.Pool(), []
     for i in range(20_000):
