@@ -73,6 +73,23 @@ def is_parsed(parsed: Column, value: Column) -> Column:
         & ~value.startswith(_BOM), F.lit(False))
 
 
+def mended_value(value: Column) -> Column:
+    """The value without a leading byte-order mark and without an array around its only element.
+
+    What stands in the brackets is one element exactly if it parses as one
+    object, which :func:`is_parsed` tells.
+    """
+    plain = F.when(value.startswith(_BOM), F.substr(value, F.lit(2))).otherwise(value)
+    trimmed = trim_blanks(plain)
+    in_brackets = trimmed.startswith("[") & trimmed.endswith("]")
+    return F.when(in_brackets, F.substr(trimmed, F.lit(2), F.length(trimmed) - 2)).otherwise(plain)
+
+
+def trim_blanks(text: Column) -> Column:
+    """The text without spaces, tabs and line breaks at either end; other white space stays."""
+    return F.btrim(text, F.lit(" \t\r\n"))
+
+
 def fee_as_long(fee: Column) -> Column:
     """The fee as a bigint, or null when it is not a whole ASCII number."""
     return F.when(fee.rlike(_INTEGER_TEXT), fee.try_cast(T.LongType()))

@@ -49,6 +49,33 @@ def unpaid_course_reminders(orders: DataFrame) -> DataFrame:
             .filter("paid = 0").drop("paid"))
 
 
+def course_recommendations(orders: DataFrame, n: int = 5) -> DataFrame:
+    """For each course the ``n`` others that most of its buyers paid for too.
+
+    Users who bought the same courses are counted first, so pairs of courses are
+    formed once per distinct selection.  A selection, like the partners of a
+    course, is no longer than the catalogue.  The pair of a course with itself
+    gives the number of its buyers.
+    """
+    selections = (orders.filter((F.col("paid") == 1) & F.col("userid").isNotNull() & F.col("courseid").isNotNull())
+                  .groupBy("userid").agg(F.array_sort(F.collect_set("courseid")).alias("courses"))
+                  .groupBy("courses").agg(F.count(F.lit(1)).alias("users")))
+    firsts = selections.select("users", "courses", F.posexplode("courses").alias("at", "a"))
+    pairs = (firsts.select("users", "a", F.explode(F.slice("courses", F.col("at") + 1, F.size("courses"))).alias("b"))
+             .groupBy("a", "b").agg(F.sum("users").alias("buyers_both")))
+    ways = F.when(F.col("a") == F.col("b"), F.array(F.struct("a", "b"))).otherwise(
+        F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    course = Window.partitionBy("courseid")
+    both = (pairs.select(F.explode(ways).alias("way"), "buyers_both")
+            .select(F.col("way.a").alias("courseid"), F.col("way.b").alias("other_courseid"), "buyers_both"))
+    own = F.when(F.col("courseid") == F.col("other_courseid"), F.col("buyers_both"))
+    return (both.withColumn("buyers", F.max(own).over(course)).filter("courseid != other_courseid")
+            .withColumn("rank", F.row_number().over(course.orderBy(F.desc("buyers_both"), "other_courseid")))
+            .filter(F.col("rank") <= n)
+            .select("courseid", "rank", "other_courseid", "buyers_both",
+                    (F.col("buyers_both").cast(T.DoubleType()) / F.col("buyers")).alias("share")))
+
+
 def course_funnel_daily(views: DataFrame, orders: DataFrame) -> DataFrame:
     """Page views, orders, paid orders and revenue per day and course.
 

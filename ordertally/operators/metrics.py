@@ -179,15 +179,16 @@ def sliding_window_stats(orders: DataFrame, size: str = "1 hour", slide: str = "
     return window_stats(orders, size, slide, watermark)
 
 
-def first_message_per_order(orders: DataFrame) -> DataFrame:
+def first_message_per_order(orders: DataFrame, columns: Sequence[str] = ("day", "paid", "paid_fee")) -> DataFrame:
     """Keep one message per non-null orderid: earliest arrival, then
     topic, partition and offset.  Messages without an orderid are all kept.
+    Returns its arrival, its position and the given ``columns``.
 
     One aggregation: a message without an orderid is keyed by its own
     position, so it forms a group of one.  The choice is a ``min`` over a
     struct, aggregated partially on each task before the shuffle.
     """
-    carried = ["timestamp", "topic", "partition", "offset", "day", "paid", "paid_fee"]
+    carried = ["timestamp", "topic", "partition", "offset", *columns]
     loose = F.col("orderid").isNull()
     key = [F.col("orderid").alias("_id")] + [F.when(loose, F.col(c)).alias(f"_{c}")
                                             for c in ("topic", "partition", "offset")]
@@ -200,6 +201,28 @@ def distinct_order_daily_stats(orders: DataFrame) -> DataFrame:
     return daily_stats(first_message_per_order(orders))
 
 
+def payment_outages_daily(orders: DataFrame) -> DataFrame:
+    """The longest run of orders without a paid one among them, per day on which such a run starts.
+
+    Each order id counts once.  Orders are summed per second first.  The last
+    paid second before an order names its run; it is looked up within the day,
+    and where the day has none yet, in a table with one row per day.
+    """
+    seconds = (first_message_per_order(orders, ("day", "event_time", "paid")).filter(F.col("event_time").isNotNull())
+               .groupBy("day", "event_time").agg(F.count_if(F.col("paid") == 0).alias("unpaid"), F.max("paid").alias("paid")))
+    paid_at = F.when(F.col("paid") == 1, F.col("event_time"))
+    earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (seconds.groupBy("day").agg(F.max(paid_at).alias("last"), F.sum("unpaid").alias("unpaid"))
+            .select("day", "unpaid", F.max("last").over(earlier_days).alias("before")).filter("unpaid > 0").drop("unpaid"))
+    in_day = F.max(paid_at).over(Window.partitionBy("day").orderBy("event_time"))
+    runs = (seconds.withColumn("since", in_day).filter("paid = 0").join(days, "day")
+            .groupBy(F.coalesce("since", "before").alias("since"))
+            .agg(F.min("day").alias("day"), F.min("event_time").alias("run_start"), F.max("event_time").alias("run_end"),
+                 F.sum("unpaid").alias("orders")))
+    longest = F.max_by(F.struct("run_start", "run_end", "orders"), F.struct("orders", -F.unix_micros("run_start")))
+    return runs.groupBy("day").agg(longest.alias("run")).select("day", "run.*")
+
+
 def repeat_inflation_daily(orders: DataFrame) -> DataFrame:
     """How much repeated order ids inflate each day's counters.
 

@@ -177,6 +177,33 @@ def encode_orders(orders: DataFrame) -> DataFrame:
     )
 
 
+def repair_rejects(rejects: DataFrame) -> DataFrame:
+    """Mend the rejected messages that need no guess: a byte-order mark, an array around the order, blanks around the fee.
+
+    One row per message with its ``reason`` from before and ``repaired``.  A
+    repaired one has its six fields and, as ``key`` and ``value``, the message to
+    publish; any other keeps its ``value`` and has no fields.
+    """
+    mended = X.mended_value(F.col("value"))
+    # As in decode_orders, a generator keeps the parse from being repeated.
+    both = F.struct(mended.alias("text"), X.parse_order_json(mended).alias("parsed"))
+    opened = rejects.select("*", F.explode(F.array(both)).alias("_mended"))
+    parsed = F.col("_mended.parsed")
+    ok = X.is_parsed(parsed, F.col("_mended.text"))
+    field = {name: F.when(ok, X.order_field(parsed, name)) for name in X.ORDER_FIELDS}
+    fee = X.trim_blanks(field["fee"])
+    judged = opened.select(
+        "topic", "partition", "offset", "timestamp", "reason", F.col("value").alias("_raw"),
+        X.reject_reason(ok, fee, field["time"]).isNull().alias("repaired"),
+        *[(X.fee_as_long(fee) if name == "fee" else field[name]).alias(name) for name in X.ORDER_FIELDS])
+    fields = [F.when(F.col("repaired"), F.col(name)).alias(name) for name in X.ORDER_FIELDS]
+    message = X.order_json(*[F.col(name) for name in X.ORDER_FIELDS])
+    return judged.select(
+        "topic", "partition", "offset", "timestamp", "reason", "repaired", *fields,
+        F.when(F.col("repaired"), F.col("userid")).alias("key"),
+        F.when(F.col("repaired"), message).otherwise(F.col("_raw")).alias("value"))
+
+
 def preview_messages(messages: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` raw values in (topic, partition, offset) order.
 

@@ -40,6 +40,33 @@ def reject_reason_summary(classified: DataFrame) -> DataFrame:
         (F.col("messages") - F.col("valid")).cast(T.DoubleType()) / F.col("messages"))
 
 
+def message_field_profile_daily(decoded: DataFrame) -> DataFrame:
+    """Which fields the parsed messages carry, and with which JSON type, per arrival day and topic.
+
+    A name that an object repeats counts once, with the type of its first value.
+    Objects inside a message that repeat a name are only read if the session
+    allows it (see :func:`ordertally.session.allow_repeated_names`).
+    """
+    members = F.from_json("value", "map<string, variant>")
+    names = F.array_distinct(F.map_keys("members"))
+    first_values = F.transform(names, lambda name: F.struct(name.alias("key"), F.get(F.filter(
+        F.map_entries("members"), lambda entry: entry["key"] == name), F.lit(0))["value"].alias("value")))
+    entries = F.when(F.size(names) == F.size("members"), F.map_entries("members")).otherwise(first_values)
+    rows = (decoded.filter("parsed")
+            .select(F.to_date("timestamp").alias("arrival_day"), "topic", F.explode(F.array(members)).alias("members"))
+            .select("arrival_day", "topic", F.posexplode_outer(entries).alias("at", "member")))
+    kind = F.regexp_extract(F.schema_of_variant("member.value"), "^[A-Z]+", 0)
+    named = (F.when(kind == "VOID", "null").when(kind.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(kind))
+             .otherwise("number"))
+    # The first member stands for its message, as does the row of a message without members.
+    opens = F.col("at").isNull() | (F.col("at") == 0)
+    counted = (rows.groupBy("arrival_day", "topic", F.col("member.key").alias("field"), named.alias("type"))
+               .agg(F.count(F.lit(1)).alias("messages"), F.count_if(opens).alias("opened")))
+    total = F.sum("opened").over(Window.partitionBy("arrival_day", "topic"))
+    return (counted.withColumn("share", F.col("messages").cast(T.DoubleType()) / total)
+            .filter(F.col("field").isNotNull()).drop("opened"))
+
+
 def arrival_rate_per_minute(classified: DataFrame) -> DataFrame:
     """Messages, usable orders and payload bytes per topic and arrival minute."""
     return (classified.groupBy("topic", F.date_trunc("minute", "timestamp").alias("minute_start"))

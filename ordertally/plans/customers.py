@@ -26,6 +26,11 @@ def unpaid_course_reminders(spark: SparkSession, root: str) -> DataFrame:
     return U.unpaid_course_reminders(_measured(spark, root))
 
 
+def course_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """For each course the five others that most of its buyers also paid for, to show next to it."""
+    return U.course_recommendations(_measured(spark, root))
+
+
 def course_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
     """Page views, orders, paid orders and revenue per day and course, to see where buyers are lost."""
     lines = L.ingested_lines(access_lines(spark, root, heavy_rows=True))
@@ -50,6 +55,16 @@ FROM measured WHERE userid IS NOT NULL AND courseid IS NOT NULL
 GROUP BY userid, courseid HAVING max(paid) = 0
 """
 
+COURSE_RECOMMENDATIONS_SQL = TYPED_ORDERS_SQL + """
+, bought AS (SELECT DISTINCT userid, courseid FROM measured WHERE paid = 1 AND userid IS NOT NULL AND courseid IS NOT NULL)
+, buyers AS (SELECT courseid, count(*) AS n FROM bought GROUP BY courseid)
+, pairs AS (SELECT a.courseid, b.courseid AS other_courseid, count(*) AS buyers_both
+            FROM bought a JOIN bought b ON a.userid = b.userid AND a.courseid <> b.courseid GROUP BY 1, 2)
+SELECT courseid, row_number() OVER (PARTITION BY courseid ORDER BY buyers_both DESC, other_courseid) AS "rank",
+       other_courseid, buyers_both, CAST(buyers_both AS DOUBLE) / n AS share
+FROM pairs JOIN buyers USING (courseid) QUALIFY "rank" <= 5
+"""
+
 COURSE_FUNNEL_DAILY_SQL = TYPED_ORDERS_SQL + PARSED_LINES_SQL.replace("WITH src", ", src", 1) + """
 , viewed AS (
   SELECT strftime(timezone('UTC', event_time), '%Y%m%d') AS day,

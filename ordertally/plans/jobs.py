@@ -209,11 +209,25 @@ def order_stream(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{run}/messages")
 
 
-def _validated(spark: SparkSession, root: str, run: str):
-    """Run the validation stage over the order topic; return the valid orders as a stream."""
+def _validation_table(spark: SparkSession, root: str, run: str) -> str:
+    """Run the validation stage over the order topic."""
     table = f"{run}/validated"
     J.await_all([J.start_validation(S.order_stream(spark, root), table, _opts(f"{run}/validation"))])
-    return J.validated_orders(spark, table)
+    return table
+
+
+def _validated(spark: SparkSession, root: str, run: str) -> DataFrame:
+    """Run the validation stage over the order topic; return the valid orders as a stream."""
+    return J.validated_orders(spark, _validation_table(spark, root, run))
+
+
+def quarantine_repair_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected messages, mended where that needs no guess and published as orders; the others stay in quarantine."""
+    run = run_dir(spark, "quarantine_repair_job")
+    rejects = J.rejected_messages(spark, _validation_table(spark, root, run))
+    J.await_all([J.start_repair(rejects, f"{run}/repairs", _opts(run))])
+    return J.read_repairs(spark, f"{run}/repairs").select(
+        "topic", "partition", "offset", "reason", "repaired", "time", "userid", "courseid", "fee", "flag", "orderid")
 
 
 def daily_paid_counter_job(spark: SparkSession, root: str) -> DataFrame:

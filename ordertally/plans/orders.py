@@ -125,6 +125,11 @@ def duplicate_orderids(spark: SparkSession, root: str) -> DataFrame:
     return M.duplicate_orderids(O.typed_orders(order_messages(spark, root, heavy_rows=True)))
 
 
+def payment_outages_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the longest run of orders without a paid one among them, to spot outages of the payment service."""
+    return M.payment_outages_daily(_measured(spark, root))
+
+
 def approx_distinct_orders_daily(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct order ids per day, from fixed-size sketches."""
     return M.approx_distinct_orders_daily(_measured(spark, root))
@@ -286,6 +291,19 @@ DISTINCT_ORDER_DAILY_STATS_SQL = TYPED_ORDERS_SQL + f"""
 SELECT day, {_STATS} FROM kept GROUP BY day
 """
 
+PAYMENT_OUTAGES_DAILY_SQL = TYPED_ORDERS_SQL + """
+, timed AS (
+  SELECT day, event_time, paid FROM measured
+  WHERE event_time IS NOT NULL OR orderid IS NOT NULL
+  QUALIFY orderid IS NULL OR row_number() OVER (PARTITION BY orderid ORDER BY "timestamp", topic, "partition", "offset") = 1)
+, since AS (SELECT *, max(event_time) FILTER (WHERE paid = 1) OVER (ORDER BY event_time) AS last_paid
+            FROM timed WHERE event_time IS NOT NULL)
+, runs AS (SELECT min(day) AS day, min(event_time) AS run_start, max(event_time) AS run_end, count(*) AS orders
+           FROM since WHERE last_paid IS NULL OR last_paid < event_time GROUP BY last_paid)
+SELECT day, timezone('UTC', run_start) AS run_start, timezone('UTC', run_end) AS run_end, orders
+FROM runs QUALIFY row_number() OVER (PARTITION BY day ORDER BY orders DESC, run_start) = 1
+"""
+
 REPEAT_INFLATION_DAILY_SQL = TYPED_ORDERS_SQL + f"""
 , kept AS (
   SELECT * FROM measured WHERE orderid IS NULL

@@ -9,6 +9,7 @@ from ordertally.operators import metrics as M
 from ordertally.operators import orders as O
 from ordertally.operators import topics as P
 from ordertally.plans.orders import TYPED_ORDERS_SQL
+from ordertally.session import allow_repeated_names
 from ordertally.sources.tables import offset_commits, order_messages
 
 
@@ -17,6 +18,12 @@ def reject_reason_summary(spark: SparkSession, root: str) -> DataFrame:
     return P.reject_reason_summary(O.classify_orders(order_messages(spark, root, heavy_rows=True)))
 
 
+def message_field_profile_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Fields of the messages and their JSON types per arrival day and topic, to notice when a producer changes its format."""
+    allow_repeated_names(spark)
+    return P.message_field_profile_daily(O.decode_orders(order_messages(spark, root, heavy_rows=True)))
+
+
 def arrival_rate_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Messages, usable orders and payload bytes per topic and arrival minute."""
     return P.arrival_rate_per_minute(O.classify_orders(order_messages(spark, root, heavy_rows=True)))
@@ -92,6 +99,40 @@ SELECT CAST("timestamp" AS DATE) AS arrival_day, topic, count(*) AS messages,
 FROM classified GROUP BY 1, 2
 """
 
+MESSAGE_FIELD_PROFILE_DAILY_SQL = TYPED_ORDERS_SQL + """
+, objects AS (SELECT CAST("timestamp" AS DATE) AS arrival_day, topic, CAST(value AS JSON) AS value FROM fields WHERE parsed)
+, totals AS (SELECT arrival_day, topic, count(*) AS n FROM objects GROUP BY 1, 2)
+, members AS (SELECT arrival_day, topic, unnest(json_keys(value)) AS field, unnest(json_extract(value, '$.*')) AS member
+              FROM objects)
+, typed_members AS (SELECT *, CASE json_type(member) WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+                              WHEN 'NULL' THEN 'null' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'
+                              ELSE 'number' END AS type FROM members)
+SELECT arrival_day, topic, field, type, count(*) AS messages, CAST(count(*) AS DOUBLE) / any_value(n) AS share
+FROM typed_members JOIN totals USING (arrival_day, topic) GROUP BY ALL
+"""
+
+QUARANTINE_REPAIR_SQL = TYPED_ORDERS_SQL + """
+, plain AS (SELECT *, CASE WHEN starts_with(value, chr(65279)) THEN substr(value, 2) ELSE value END AS text
+            FROM classified WHERE reason IS NOT NULL)
+, opened AS (SELECT * REPLACE (CASE WHEN NOT json_valid(text) THEN text WHEN json_type(text) <> 'ARRAY' THEN text
+                                    WHEN json_array_length(text) = 1 THEN CAST(json_extract(text, '$[0]') AS VARCHAR)
+                                    ELSE text END AS text) FROM plain)
+, objects AS (SELECT topic, "partition", "offset", reason,
+                     CASE WHEN NOT json_valid(text) THEN NULL WHEN starts_with(text, chr(65279)) THEN NULL
+                          WHEN json_type(text) = 'OBJECT' THEN text END AS text FROM opened)
+, read AS (SELECT *, json_extract_string(text, '$.time') AS t,
+                  trim(json_extract_string(text, '$.fee'), ' ' || chr(9) || chr(10) || chr(13)) AS f FROM objects)
+, judged AS (SELECT *, COALESCE(length(t) >= 12 AND regexp_full_match(f, '[+-]?[0-9]+')
+                                AND TRY_CAST(f AS BIGINT) IS NOT NULL, false) AS repaired FROM read)
+SELECT topic, "partition", "offset", reason, repaired, CASE WHEN repaired THEN t END AS "time",
+       CASE WHEN repaired THEN json_extract_string(text, '$.userid') END AS userid,
+       CASE WHEN repaired THEN json_extract_string(text, '$.courseid') END AS courseid,
+       CASE WHEN repaired THEN CAST(f AS BIGINT) END AS fee,
+       CASE WHEN repaired THEN json_extract_string(text, '$.flag') END AS flag,
+       CASE WHEN repaired THEN json_extract_string(text, '$.orderid') END AS orderid
+FROM judged
+"""
+
 ARRIVAL_RATE_PER_MINUTE_SQL = TYPED_ORDERS_SQL + """
 SELECT topic, date_trunc('minute', "timestamp") AS minute_start, count(*) AS messages,
        count(*) FILTER (WHERE reason IS NULL) AS valid,

@@ -21,6 +21,11 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let the session read JSON objects that repeat a name as variants; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-shared folder for checkpoints and job tables.
 

@@ -185,10 +185,19 @@ def start_validation(messages: DataFrame, table: str, opts: JobOptions) -> Strea
 
 def validated_orders(spark, table: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """The valid orders of a validation table, as a stream (no second decode)."""
+    return _outcome_stream(spark, table, "valid", max_files_per_trigger)
+
+
+def rejected_messages(spark, table: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
+    """The quarantine part of a validation table, as a stream."""
+    return _outcome_stream(spark, table, "rejected", max_files_per_trigger)
+
+
+def _outcome_stream(spark, table: str, outcome: str, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(VALIDATED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table).filter(F.col("outcome") == "valid")
+    return reader.parquet(table).filter(F.col("outcome") == outcome)
 
 
 def read_rejected(spark, table: str) -> DataFrame:
@@ -197,6 +206,28 @@ def read_rejected(spark, table: str) -> DataFrame:
     return rows.select("topic", "partition", "offset", "timestamp", "value", "reason")
 
 
+REPAIR_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp, reason string, time string, "
+                 "userid string, courseid string, fee bigint, flag string, orderid string, key string, value string, "
+                 "repaired boolean")
+
+
+def start_repair(rejects: DataFrame, table: str, opts: JobOptions) -> StreamingQuery:
+    """Mend rejected messages once each, into one table partitioned by whether that worked.
+
+    ``repaired=true`` holds the orders with the keyed messages to publish,
+    ``repaired=false`` what stays in quarantine.  The file sink records its
+    batches, so a repeated run publishes no message again.
+    """
+    return (O.repair_rejects(rejects).writeStream.outputMode("append").format("parquet")
+            .partitionBy("repaired").option("path", table)
+            .option("checkpointLocation", opts.checkpoint).trigger(**opts.trigger).start())
+
+
+def read_repairs(spark, table: str) -> DataFrame:
+    """Every rejected message with its repair; ``key`` and ``value`` are what is published, or the raw text."""
+    return spark.read.schema(REPAIR_SCHEMA).parquet(table)
+
+
 # --- per-batch measures with old batches folded --------------------------------
 
 def fold_old_deltas(rows: DataFrame, keep_days: int) -> DataFrame:

@@ -84,3 +84,28 @@ def test_revenue_beyond_64_bits_is_null(spark):
     assert rows_of(M.daily_stats(orders)) == want
     days = M.multi_grain_stats(orders).filter("grain = 'day'").select("day", "total", "success", "fee")
     assert rows_of(days) == want
+
+
+def test_recommendations_count_buyers_once(spark):
+    bought = {"ann": "123", "bob": "12", "cy": "13", "dee": "12", "eve": "4"}
+    orders = [order(f"{user}{course}", "20250901100000", 5, 1, user, course) for user, courses in bought.items() for course in courses]
+    orders += [orders[0], order("again", "20250902100000", 5, 1, "ann", "1"), order("open", "20250901100000", 5, 0, "eve", "1")]
+    both = measured(spark, orders)
+    assert rows_of(U.course_recommendations(both)) == [
+        ("1", 1, "2", 3, 0.75), ("1", 2, "3", 2, 0.5), ("2", 1, "1", 3, 1.0), ("2", 2, "3", 1, round(1 / 3, 9)),
+        ("3", 1, "1", 2, 1.0), ("3", 2, "2", 1, 0.5)]
+    assert rows_of(U.course_recommendations(both, 1)) == [("1", 1, "2", 3, 0.75), ("2", 1, "1", 3, 1.0), ("3", 1, "1", 2, 1.0)]
+
+
+def test_outages_cross_midnight_and_end_at_a_payment(spark):
+    def at(day, hour):
+        return dt.datetime(2025, 9, day, hour)
+
+    times = [("0108", 0), ("0109", 0), ("0110", 1), ("0110", 0), ("0111", 0), ("0112", 1), ("0123", 0), ("0305", 0), ("0306", 0),
+             ("0307", 1), ("0308", 0), ("0309", 1), ("0310", 0)]
+    orders = [order(f"o{i}", f"202509{time}0000", 5, flag) for i, (time, flag) in enumerate(times)]
+    want = [("20250901", at(1, 23), at(3, 6), 3), ("20250903", at(3, 8), at(3, 8), 1)]
+    assert rows_of(M.payment_outages_daily(measured(spark, orders))) == want
+    assert rows_of(M.payment_outages_daily(measured(spark, [*reversed(orders), *orders]))) == want
+    unpaid = measured(spark, [o for o in orders if o["flag"] == "0"])
+    assert rows_of(M.payment_outages_daily(unpaid)) == [("20250901", at(1, 8), at(3, 10), 9)]

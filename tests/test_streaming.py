@@ -1,6 +1,7 @@
 """Streaming jobs on landed files: stream equals batch, restarts and late data."""
 
 import datetime as dt
+import json
 import os
 import time
 
@@ -210,3 +211,28 @@ def test_old_batches_are_folded_and_deleted(spark, scratch, compact_every):
                    (10, "20250902"): (1, 0, 0), (13, "20250901"): (1, 1, 10), (13, "20250902"): (1, 0, 0)}
     left = [name for name in os.listdir(f"{scratch}/d") if "=" in name]
     assert len(left) == {1: 3, 2: 4, 100: 6}[compact_every]
+
+
+def test_rejects_are_mended_and_published_once(spark, scratch):
+    good = json.dumps(order("o", "20250901100000", 5, 1))
+    padded, half = good.replace('"5"', '" \\t5\\n"'), good.replace('"5"', '"5.5"')
+    # Made-up messages: the first five can be mended, the others can't; the last is a valid order.
+    first = ["﻿" + good, f" [{good}]\n", padded, f"﻿[{padded}]", good.replace('"5"', "5").join("[]"),
+             half, f"[{good},{good}]", f"[[{good}]]", "[]", "﻿﻿" + good, good.replace('"5"', '" 5"'), good[:-1], None, good]
+    folder = f"{scratch}/in/order_messages.parquet"
+
+    def repaired():
+        validated(spark, f"{scratch}/in", scratch)
+        J.await_all([J.start_repair(J.rejected_messages(spark, f"{scratch}/validated"), f"{scratch}/repairs", opts(scratch))])
+        return J.read_repairs(spark, f"{scratch}/repairs").persist()
+
+    land([envelope(spark, first)], folder)
+    once = repaired()
+    assert {r["offset"] for r in once.filter("repaired").collect()} == set(range(5))
+    assert {r["value"] for r in once.filter("repaired").collect()} == {json.dumps(json.loads(good), separators=(",", ":"))}
+    kept = {r["offset"]: r["value"] for r in once.filter("NOT repaired").collect()}
+    assert kept == dict(enumerate(first[5:13], 5))
+    assert O.repair_rejects(once.filter("NOT repaired")).filter("repaired").count() == 0
+    assert rows_of(repaired()) == rows_of(once)
+    land([envelope(spark, ["﻿" + good], start_offset=50)], folder)
+    assert repaired().filter("repaired").count() == 6

@@ -3,8 +3,11 @@
 import datetime as dt
 import random
 
+from ordertally.operators import orders as O
 from ordertally.operators import topics as P
+from ordertally.session import allow_repeated_names
 from ordertally.sources.tables import ENVELOPE_SCHEMA, OFFSET_COMMITS_SCHEMA
+from tests.helpers import envelope, rows_of
 
 T0 = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
 
@@ -79,3 +82,14 @@ def test_producer_resends_are_exact(spark):
     got = [(r["topic"], r["value"], r["copies"], r["partitions"], r["first_offset"], r["span_seconds"])
            for r in P.producer_resends(msgs).collect()]
     assert got == [("t", "v1", 2, 2, 1, 3.0)]
+
+
+def test_field_profile_reads_every_member(spark):
+    allow_repeated_names(spark)
+    values = ['{"fee": "1", "Fee": 1, "n": null}', '{"fee": 1.5e400, "\\u006e": [1], "o": {"x": 1, "x": 2}}', "{}",
+              '{"fee": true, "fee": "1", "": false}', "[1]", '{"fee": 1} 2']  # made up; two are no objects
+    day = dt.date(2020, 1, 10)
+    found = P.message_field_profile_daily(O.decode_orders(envelope(spark, values)))
+    want = {("fee", "string"), ("Fee", "number"), ("n", "null"), ("fee", "number"), ("n", "array"), ("o", "object"),
+            ("fee", "boolean"), ("", "boolean")}
+    assert rows_of(found) == sorted(((day, "t", *pair, 1, 0.25) for pair in want), key=repr)
