@@ -40,13 +40,15 @@ def learn(labelled: DataFrame, excerpts: int = EXCERPTS, excerpt_chars: int = EX
     """Dictionary content of each value of ``lang``, the most frequent language first.
 
     Documents are dealt into ``excerpts`` samples by a hash of their text, and
-    the document with the smallest hash of each sample gives an excerpt.  So a
+    the document with the smallest hash of each sample gives an excerpt, from a
+    place that another hash draws.  So a
     language costs at most ``excerpts * excerpt_chars`` characters, whatever
     the size of the corpus.  Rows without a language or without letters teach nothing.
     """
     place = F.xxhash64("text")
+    start = F.pmod(F.hash("text"), F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1) + 1
     found = (labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-             .select("lang", F.substring("text", 1, excerpt_chars).alias("excerpt"), place.alias("place"))
+             .select("lang", F.substring("text", start, F.lit(excerpt_chars)).alias("excerpt"), place.alias("place"))
              .groupBy("lang", F.pmod("place", F.lit(excerpts)).alias("sample"))
              .agg(F.min_by("excerpt", "place").alias("excerpt"), F.count("*").alias("documents"))
              .orderBy("lang", "sample").collect())
