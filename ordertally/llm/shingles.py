@@ -66,9 +66,13 @@ class MinMaxBands:
             np.maximum(most, values.max(axis=1), out=most)
         return np.concatenate([least, most])
 
-    def keys(self, shingles: np.ndarray) -> np.ndarray:
-        """One 64-bit key per band."""
-        bands = self.signature(shingles).reshape(-1, self.rows)
+    def marks(self, signature: np.ndarray) -> np.ndarray:
+        """One byte per signature value, to estimate how alike two sets are."""
+        return (_scramble(signature) >> np.uint64(56)).astype(np.uint8)
+
+    def keys(self, signature: np.ndarray) -> np.ndarray:
+        """One 64-bit key per band of a signature."""
+        bands = signature.reshape(-1, self.rows)
         key = np.arange(len(bands), dtype=np.uint64)
         for i in range(self.rows):
             key = _scramble(key * _MIX[0] + bands[:, i])

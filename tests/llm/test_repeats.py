@@ -43,6 +43,23 @@ def test_large_groups_are_compared_in_blocks(spark, monkeypatch):
     assert {r["component_id"] for r in rows} == {0}
 
 
+def test_texts_that_share_a_passage_form_no_group(spark):
+    shared = prose(4, 92)
+    texts = [f"{shared} {prose(1_000 + i, 100)}" for i in range(400)] + [f"{shared} {prose(1_000, 99)} end"]
+    classes = near_duplicates.sketches(documents(spark, texts), 3).withColumnRenamed("doc_id", "class")
+    links = near_duplicates.likely_links(classes, 80).collect()
+    assert {tuple(row) for row in links} == {(400, 0)}
+
+
+def test_very_common_bands_are_linked_without_signatures(spark, monkeypatch):
+    words = prose(9, 200).split()
+    classes = near_duplicates.sketches(documents(spark, [" ".join([*words, f"end{i}"]) for i in range(30)]), 3)
+    for most in (4, 4_096):
+        monkeypatch.setattr(near_duplicates, "FAMILY", most)
+        found = connected_components(near_duplicates.likely_links(classes.withColumnRenamed("doc_id", "class"), 80))
+        assert {r["component"] for r in found.collect()} == {0} and found.count() == 30
+
+
 def test_repeated_runs_of_lines(spark):
     a, b, c, d = (prose(i, 20) for i in range(4))
     one = prose(7, 60)
