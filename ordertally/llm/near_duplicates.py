@@ -98,11 +98,13 @@ def likely_links(classes: DataFrame, percent: int) -> DataFrame:
     """
     alike = percent / 100
     far = CLOSE + 1 - alike + DEVIATIONS * np.sqrt(alike * (1 - alike) / (2 * PERMUTATIONS))
-    in_bands = classes.select("class", "marks", F.explode("bands").alias("band"))
+    in_bands = classes.select("class", F.explode("bands").alias("band"))
     shared = in_bands.groupBy("band").agg(F.min("class").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     part = F.when(F.col("n") > FAMILY, F.pmod(F.xxhash64("class"), F.ceil(F.col("n") / FAMILY)))
     columns = ["band", "part", "class", "first", "marks"]
-    members = in_bands.join(shared, "band").withColumn("part", part).select(columns)
+    # Marks are only sent where a band is shared.
+    members = (in_bands.join(shared, "band").withColumn("part", part)
+               .join(classes.select("class", "marks"), "class").select(columns))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         band, family = None, None
