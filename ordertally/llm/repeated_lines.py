@@ -134,14 +134,12 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
                .withColumn("run", F.when(F.col("low") <= before + 1, 0).otherwise(1))
                .withColumn("run", F.sum("run").over(document.rowsBetween(Window.unboundedPreceding, 0)))
                .groupBy("doc_id", "version", "run").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-               .groupBy("doc_id", "version").agg(F.collect_list(F.struct("low", "high")).alias("_runs")))
-    count = F.aggregate("_runs", F.lit(0), lambda total, run: total + (run["high"] - run["low"] + 1).cast("int"))
-    kept = F.filter(F.split("text", LINE_BREAK), lambda line, i: ~F.exists(
-        "_runs", lambda run: i.between(run["low"], run["high"])))
-    columns = [c for c in documents.columns if c != "deleted_lines"]
-    return (documents.withColumn("_version", F.xxhash64("text"))
-            .join(maximal.withColumnsRenamed({"doc_id": "_doc_id", "version": "_runs_version"}),
-                  (F.col("doc_id") == F.col("_doc_id")) & (F.col("_version") == F.col("_runs_version")), "left")
-            .select(*[F.when(F.col("_runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-                      if c == "text" else F.col(c) for c in columns],
+               .groupBy("doc_id", "version").agg(F.collect_list(F.struct("low", "high")).alias("runs")))
+    count = F.aggregate("found.runs", F.lit(0), lambda total, run: total + (run["high"] - run["low"] + 1).cast("int"))
+    kept = F.filter(F.split("of.text", LINE_BREAK), lambda line, i: ~F.exists(
+        "found.runs", lambda run: i.between(run["low"], run["high"])))
+    text = F.when(F.col("found.runs").isNull(), F.col("of.text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    same = (F.col("of.doc_id") == F.col("found.doc_id")) & (F.xxhash64("of.text") == F.col("found.version"))
+    return (documents.alias("of").join(maximal.alias("found"), same, "left")
+            .select(*[text if c == "text" else F.col(f"of.`{c}`") for c in documents.columns if c != "deleted_lines"],
                     F.coalesce(count, F.lit(0)).alias("deleted_lines")))

@@ -170,8 +170,7 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     value of a credential.
     """
     secrets = (scan(documents).filter("secret").groupBy("doc_id", "version")
-               .agg(F.sort_array(F.collect_set(F.struct(F.length("found").alias("length"), "found")), asc=False).alias("_secrets"))
-               .withColumnsRenamed({"doc_id": "_doc_id", "version": "_version"}))
+               .agg(F.sort_array(F.collect_set(F.struct(F.length("found").alias("length"), "found")), asc=False).alias("secrets")))
     written = mask.replace("\\", r"\\").replace("$", r"\$")
 
     def without(text: Column, secret: Column) -> Column:
@@ -181,8 +180,8 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
             F.replace(text, secret["found"], F.lit(mask)))
 
     # The longest first, since one secret may hold another.
-    masked = F.aggregate("_secrets", F.col("text"), without)
-    same = (F.col("doc_id") == F.col("_doc_id")) & (F.xxhash64("text") == F.col("_version"))
-    return (documents.join(secrets, same, "left")
-            .select(*[F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(masked).alias("text")
-                      if c == "text" else F.col(c) for c in documents.columns]))
+    masked = F.aggregate("found.secrets", F.col("of.text"), without)
+    text = F.when(F.col("found.secrets").isNull(), F.col("of.text")).otherwise(masked).alias("text")
+    same = (F.col("of.doc_id") == F.col("found.doc_id")) & (F.xxhash64("of.text") == F.col("found.version"))
+    return (documents.alias("of").join(secrets.alias("found"), same, "left")
+            .select(*[text if c == "text" else F.col(f"of.`{c}`") for c in documents.columns]))

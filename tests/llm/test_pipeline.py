@@ -1,5 +1,7 @@
 """The corpus pipeline from raw documents to packed windows, and its stages one by one."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.samples import prose
 
@@ -39,3 +41,18 @@ def test_without_languages_or_documents(spark, scratch):
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, scratch).collect()} == {0, 1}
     docs.limit(0).write.parquet(f"{scratch}/none/documents.parquet")
     assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
+
+
+def test_columns_of_any_name_and_repeated_rows_pass(spark, scratch):
+    passage = prose(2, 60)
+    texts = [prose(1, 90), f"{passage}\n{prose(3, 80)}", f"{passage}\n{prose(4, 80)}", prose(1, 90)]
+    names = ["score", "lang_pred", "rejected", "deleted_lines", "_doc_id", "_version", "version", "found", "row", "whole", "of", "a.b"]
+    docs = corpus(spark, scratch, texts).select("*", *[F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in names])
+    docs = docs.union(docs.filter("doc_id = 1"))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        columns = docs.columns
+        docs = stage(spark, docs, scratch).persist()
+        assert docs.columns == columns
+    rows = docs.collect()
+    assert sorted(r["doc_id"] for r in rows) == [0, 1, 2]
+    assert all(r[name] == f"{name} {r['doc_id']}" for r in rows for name in names)
