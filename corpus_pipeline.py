@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from ordertally.llm import language, near_duplicates, packing, repeated_lines, secret_scan
 from ordertally.llm.queries import table, tokenizer_file
 from ordertally.llm.saved import saved, workspace
+from ordertally.operators.joins import small_side
+
+#: Ids of repeated rows that are sent to every executor, at most.
+FEW_IDS = 1_000_000
 
 
 def _with_lengths(docs: DataFrame) -> DataFrame:
@@ -19,25 +23,47 @@ def _with_lengths(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
 
 
+def _nested(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and the other columns as one, ``row``, so that none is taken for a column that a stage adds."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    return docs.select("doc_id", "text", others.alias("row"))
+
+
+def _flat(nested: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that went into :func:`_nested`."""
+    return nested.select([F.col("text" if c == "text" else f"row.`{c}`") for c in columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents whose language can't be told; without a known language to learn from, all stay."""
     dictionaries = language.learn(docs.select("text", "lang"))
     if not dictionaries:
         return docs
-    told = language.identify(docs.withColumn("_text", F.col("text")), dictionaries)
-    return told.filter("NOT rejected").withColumnRenamed("_text", "text").select(docs.columns)
+    told = language.identify(_nested(docs).withColumn("whole", F.col("text")), dictionaries)
+    return _flat(told.filter("NOT rejected").withColumnRenamed("whole", "text"), docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Delete runs of lines that an earlier document has, and documents of which nothing is left."""
-    shortened = repeated_lines.drop_repeated_lines(docs)
-    return _with_lengths(shortened.filter("deleted_lines = 0 OR text != ''").select(docs.columns))
+    shortened = repeated_lines.drop_repeated_lines(_nested(docs))
+    return _with_lengths(_flat(shortened.filter("deleted_lines = 0 OR text != ''"), docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    dropped = near_duplicates.near_duplicates(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A row that is there several times, with one id and text, stays once.
+    """
+    found = saved(near_duplicates.near_duplicates(docs), "near_duplicates")
+    dropped = found.filter("doc_id != component_id").select("doc_id").distinct()
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    kept = docs.join(dropped, "doc_id", "left_anti").select(columns)
+    repeated = found.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    repeated = small_side(repeated, FEW_IDS)
+    once = kept.join(repeated, "doc_id", "left_semi").select(columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(columns).union(once)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
