@@ -38,6 +38,11 @@ _JSON_OPTIONS = {
     "allowComments": "false",
 }
 
+# The sign and digits of a JSON number with a fraction, an exponent or a minus before zero, as value of an order field.
+# The parser would write such a number its own way: 12.50 as 12.5, 1e2 as 100.0.
+_NUMBER_FIELD = (rf'("(?:{"|".join(ORDER_FIELDS)})"[ \t\r\n]*+:[ \t\r\n]*+)'
+                 r"(-0|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?|[eE][+-]?[0-9]++))(?=[ \t\r\n,}])")
+
 _BOM = "﻿"
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 _FOURTEEN_DIGITS = r"\A[0-9]{14}\z"
@@ -50,13 +55,16 @@ def parse_order_json(value: Column) -> Column:
     the message is parsed as the first element of an array whose second is a
     marker, which only comes second if nothing else stands between.  The marker
     holds a hash of the message, so no message can bring its own.
+
+    Numbers that the parser would write differently are quoted first.
     """
-    wrapped = F.concat(F.lit("["), value, F.lit(f',{{"{_END}":"'), F.xxhash64(value), F.lit('"}]'))
+    literal = F.regexp_replace(value, _NUMBER_FIELD, '$1"$2"')
+    wrapped = F.concat(F.lit("["), literal, F.lit(f',{{"{_END}":"'), F.xxhash64(value), F.lit('"}]'))
     return F.from_json(wrapped, _DECODE_SCHEMA, _JSON_OPTIONS)
 
 
 def order_field(parsed: Column, name: str) -> Column:
-    """One of the six fields as text: strings unchanged, numbers and booleans as their JSON text."""
+    """One of the six fields as text: strings unchanged, numbers and booleans as written in the message."""
     return F.get(parsed, F.lit(0))[name]
 
 

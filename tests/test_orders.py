@@ -81,6 +81,22 @@ def test_decoded_text_keeps_json_literals(spark):
         "20200109120000", "12", "true", " A b ", None)
 
 
+@pytest.mark.parametrize("number", ["12.50", "1e2", "-0", "1E+400", "-3.10e-2", "0.0", "12345678901234567890.10", "7", "-7"])
+def test_numbers_are_taken_as_written(spark, number):
+    r = O.decode_orders(envelope(spark, [f'{{"userid":"\\\\","fee" : {number} ,"orderid":{number}}}'])).first()
+    assert (r["parsed"], r["userid"], r["fee"], r["orderid"]) == (True, "\\", number, number)
+
+
+@pytest.mark.parametrize("text", ['{"fee":1.}', '{"fee":01.5}', '{"fee":.5}', '{"fee":1.5e}', '{"fee":+1.5}', '{"fee":1.5.5}', '{"fee":1.5 5}'])
+def test_broken_numbers_are_no_json(spark, text):
+    assert O.decode_orders(envelope(spark, [text])).first()["parsed"] is False
+
+
+def test_numbers_within_texts_stay(spark):
+    r = O.decode_orders(envelope(spark, [r'{"userid":"\"fee\":1.50,","fee":"1.50"}'])).first()
+    assert (r["parsed"], r["userid"], r["fee"]) == (True, '"fee":1.50,', "1.50")
+
+
 def test_unparsed_rows_have_null_fields(spark):
     r = O.decode_orders(envelope(spark, ["[1]"])).first()
     assert r["parsed"] is False
