@@ -121,7 +121,7 @@ def step_groups(costs: np.ndarray, size: int) -> np.ndarray:
 
 
 def pack(documents: DataFrame, tokenizer_file: str, windows: tuple[int, ...] = WINDOWS,
-         step_tokens: int = STEP_TOKENS, end_id: int = 0) -> DataFrame:
+         step_tokens: int = STEP_TOKENS, end_id: int = 0, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Pack all documents into windows; one row per piece of a document.
 
     ``tokenizer_file`` is the JSON file of a byte-level BPE tokenizer, read on
@@ -129,6 +129,8 @@ def pack(documents: DataFrame, tokenizer_file: str, windows: tuple[int, ...] = W
     document's ids before the piece, ``offset`` those before it in its window
     ``sequence_id``; ``window`` is the length to pad to, which is needed at
     most once per partition.  ``ids`` are unsigned little-endian 32-bit numbers.
+    Up to ``block_bytes`` of text are encoded together: fewer take less memory and
+    more time.
 
     A null or empty text is just its end id.  Repeated rows are packed each for
     itself.  Other columns are dropped.  An empty table gives no rows.
@@ -159,7 +161,7 @@ def pack(documents: DataFrame, tokenizer_file: str, windows: tuple[int, ...] = W
             return pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*found), kinds)],
                                    names=[field.split()[0] for field in PACKED_SCHEMA.split(", ")])
 
-        for part in blocks(batches, "text", BLOCK_BYTES):
+        for part in blocks(batches, "text", block_bytes):
             packed = []
             doc_ids = part.column("doc_id").to_pylist()
             for doc_id, ids in zip(doc_ids, Block(vocabulary, texts_of(part, "text")).ids()):

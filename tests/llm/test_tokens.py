@@ -48,9 +48,10 @@ def test_counts_equal_the_library(spark):
     assert {r["score"] for r in rows} == {"kept"}
 
 
-def test_packing_places_every_id_once(spark):
+@pytest.mark.parametrize("block_bytes", [packing.BLOCK_BYTES, 100])
+def test_packing_places_every_id_once(spark, block_bytes):
     tokenizer = Tokenizer.from_file(MERGES)
-    rows = packing.pack(documents(spark, ODD_TEXTS).repartition(2), MERGES).toPandas()
+    rows = packing.pack(documents(spark, ODD_TEXTS).repartition(2), MERGES, block_bytes=block_bytes).toPandas()
     for i, text in enumerate(ODD_TEXTS):
         own = rows[rows.doc_id == i].sort_values("start")
         ids = np.concatenate([np.frombuffer(b, "<u4") for b in own.ids])
