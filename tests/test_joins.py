@@ -6,7 +6,7 @@ from ordertally.operators.joins import small_side
 
 
 def is_broadcast(spark, side):
-    plan = spark.range(10).join(side, "id")._jdf.queryExecution().optimizedPlan().toString()
+    plan = spark.range(10).join(side, "id")._jdf.queryExecution().analyzed().toString()
     return "strategy=broadcast" in plan
 
 
