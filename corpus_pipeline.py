@@ -16,6 +16,8 @@ from ordertally.operators.joins import small_side
 
 #: Ids of repeated rows that are sent to every executor, at most.
 FEW_IDS = 1_000_000
+#: Bytes of text that are encoded together; few, since executors still hold memory of the stages before.
+PACKING_BLOCK = 4_000_000
 
 
 def _with_lengths(docs: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pack the documents into training windows."""
-    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"))
+    return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), block_bytes=PACKING_BLOCK)
 
 
 STAGES = [
