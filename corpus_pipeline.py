@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from ordertally.llm import language, near_duplicates, packing, repeated_lines, secret_scan
 from ordertally.llm.queries import table, tokenizer_file
 from ordertally.llm.saved import saved, workspace
-from ordertally.operators.joins import small_side
+from ordertally.llm.split import split_by_ids
 
-#: Ids of repeated rows that are sent to every executor, at most.
-FEW_IDS = 1_000_000
 #: Bytes of text that are encoded together; few, since executors still hold memory of the stages before.
 PACKING_BLOCK = 4_000_000
 
@@ -58,14 +56,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
     """
     found = saved(near_duplicates.near_duplicates(docs), "near_duplicates")
     dropped = found.filter("doc_id != component_id").select("doc_id").distinct()
-    columns = [F.col(f"`{c}`") for c in docs.columns]
-    kept = docs.join(dropped, "doc_id", "left_anti").select(columns)
-    repeated = found.filter("doc_id = component_id").groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    repeated = small_side(repeated, FEW_IDS)
-    once = kept.join(repeated, "doc_id", "left_semi").select(columns).dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(columns).union(once)
+    repeated = found.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    concerned, others = split_by_ids(docs, dropped.union(repeated))
+    kept = concerned.join(dropped, "doc_id", "left_anti").select([F.col(f"`{c}`") for c in docs.columns])
+    return others.union(kept.dropDuplicates(["doc_id", "text"]))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

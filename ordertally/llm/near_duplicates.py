@@ -24,6 +24,7 @@ from ordertally.llm.blocks import blocks, texts_of
 from ordertally.llm.components import connected_components
 from ordertally.llm.saved import saved
 from ordertally.llm.shingles import MinMaxBands, fingerprint, shingle_set
+from ordertally.llm.split import split_by_ids
 
 #: 60 permutations give 120 values, in 24 bands of 5.  A pair of similarity
 #: 0.8 shares no band with probability 0.00007.
@@ -33,8 +34,6 @@ FAMILY = 4_096
 #: Share of signature values in which a class may differ from the one that stands for it, and standard
 #: deviations by which the signatures of a true link may be less alike than the sets.
 CLOSE, DEVIATIONS = 0.1, 5
-#: Bits of the map of candidate ids that is sent to every executor, 16 MB at most.
-BITS = 1 << 27
 #: Classes of a group that are compared in one task, at most twice as many.
 BLOCK = 512
 
@@ -185,21 +184,6 @@ def confirmed_links(members: DataFrame, shingle_words: int, percent: int) -> Dat
             .mapInArrow(run, "a long, b long"))
 
 
-def _possible(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose ``doc_id`` may be among ``ids``, and few others, so that the rest need no shuffle.
-
-    The ids are hashed into a bitmap of fixed size.  With very many ids more of
-    the others get through, but none of the ids is lost.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(BITS))
-    marked = (ids.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")))
-    bit = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return (texts.join(F.broadcast(marked), F.bitmap_bucket_number(place) == F.col("bucket"))
-            .filter(F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1).drop("bucket", "bits"))
-
-
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate component of every document.
 
@@ -226,8 +210,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
              .select("doc_id", F.struct("component", F.least("own", "other").alias("low"),
                                         F.greatest("own", "other").alias("high")).alias("cell")))
     texts = documents.select(F.col("doc_id").cast("long"), "text").filter("text IS NOT NULL")
-    links = confirmed_links(_possible(texts, groups.select(F.col("node").alias("doc_id"))).join(cells, "doc_id"),
-                            shingle_words, percent)
+    candidates, _ = split_by_ids(texts, groups.select(F.col("node").alias("doc_id")))
+    links = confirmed_links(candidates.join(cells, "doc_id"), shingle_words, percent)
     linked = connected_components(links)
 
     labels = (classes.select("digest", "class").join(linked, F.col("class") == F.col("node"), "left")

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordertally.llm.saved import saved, workspace
+from ordertally.llm.split import split_by_ids
 
 #: Words that a repeated run must have to be deleted.
 MIN_WORDS = 50
@@ -130,8 +131,8 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
     """
     document = Window.partitionBy("doc_id", "version").orderBy("low", "high")
     before = F.max("high").over(document.rowsBetween(Window.unboundedPreceding, -1))
-    maximal = (repeated_runs(documents, min_words)
-               .withColumn("run", F.when(F.col("low") <= before + 1, 0).otherwise(1))
+    runs = repeated_runs(documents, min_words)
+    maximal = (runs.withColumn("run", F.when(F.col("low") <= before + 1, 0).otherwise(1))
                .withColumn("run", F.sum("run").over(document.rowsBetween(Window.unboundedPreceding, 0)))
                .groupBy("doc_id", "version", "run").agg(F.min("low").alias("low"), F.max("high").alias("high"))
                .groupBy("doc_id", "version").agg(F.collect_list(F.struct("low", "high")).alias("runs")))
@@ -140,6 +141,9 @@ def drop_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> Dat
         "found.runs", lambda run: i.between(run["low"], run["high"])))
     text = F.when(F.col("found.runs").isNull(), F.col("of.text")).otherwise(F.array_join(kept, "\n")).alias("text")
     same = (F.col("of.doc_id") == F.col("found.doc_id")) & (F.xxhash64("of.text") == F.col("found.version"))
-    return (documents.alias("of").join(maximal.alias("found"), same, "left")
-            .select(*[text if c == "text" else F.col(f"of.`{c}`") for c in documents.columns if c != "deleted_lines"],
-                    F.coalesce(count, F.lit(0)).alias("deleted_lines")))
+    columns = [c for c in documents.columns if c != "deleted_lines"]
+    concerned, others = split_by_ids(documents, runs)
+    shortened = (concerned.alias("of").join(maximal.alias("found"), same, "left")
+                 .select(*[text if c == "text" else F.col(f"of.`{c}`") for c in columns],
+                         F.coalesce(count, F.lit(0)).alias("deleted_lines")))
+    return others.select(*[F.col(f"`{c}`") for c in columns], F.lit(0).alias("deleted_lines")).union(shortened)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ordertally.llm.common_words import COMMON_WORDS
 from ordertally.llm.saved import saved
+from ordertally.llm.split import split_by_ids
 
 #: Labelled findings that the forest learns from, at most.
 SAMPLE = 20_000
@@ -171,6 +172,7 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     """
     secrets = (scan(documents).filter("secret").groupBy("doc_id", "version")
                .agg(F.sort_array(F.collect_set(F.struct(F.length("found").alias("length"), "found")), asc=False).alias("secrets")))
+    secrets = saved(secrets, "secrets")
     written = mask.replace("\\", r"\\").replace("$", r"\$")
 
     def without(text: Column, secret: Column) -> Column:
@@ -183,5 +185,6 @@ def mask_secrets(documents: DataFrame, mask: str = "[secret]") -> DataFrame:
     masked = F.aggregate("found.secrets", F.col("of.text"), without)
     text = F.when(F.col("found.secrets").isNull(), F.col("of.text")).otherwise(masked).alias("text")
     same = (F.col("of.doc_id") == F.col("found.doc_id")) & (F.xxhash64("of.text") == F.col("found.version"))
-    return (documents.alias("of").join(secrets.alias("found"), same, "left")
-            .select(*[text if c == "text" else F.col(f"of.`{c}`") for c in documents.columns]))
+    concerned, others = split_by_ids(documents, secrets)
+    return others.union(concerned.alias("of").join(secrets.alias("found"), same, "left")
+                        .select(*[text if c == "text" else F.col(f"of.`{c}`") for c in documents.columns]))

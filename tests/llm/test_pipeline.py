@@ -1,8 +1,10 @@
 """The corpus pipeline from raw documents to packed windows, and its stages one by one."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ordertally.llm.split import split_by_ids
 from tests.llm.samples import prose
 
 SCHEMA = "doc_id long, text string, lang string, n_chars long"
@@ -56,3 +58,46 @@ def test_columns_of_any_name_and_repeated_rows_pass(spark, scratch):
     rows = docs.collect()
     assert sorted(r["doc_id"] for r in rows) == [0, 1, 2]
     assert all(r[name] == f"{name} {r['doc_id']}" for r in rows for name in names)
+
+
+def shuffled_bytes(node):
+    """Bytes that the shuffles of a plan wrote when it ran."""
+    kind = node.getClass().getSimpleName()
+    if kind == "ShuffleExchangeExec":
+        own, below = node.metrics().apply("dataSize").value(), node.children()
+    elif kind == "AdaptiveSparkPlanExec":
+        return shuffled_bytes(node.executedPlan())
+    else:
+        own, below = 0, node.children()
+    if kind.endswith("QueryStageExec"):
+        return shuffled_bytes(node.plan())
+    return own + sum(shuffled_bytes(below.apply(i)) for i in range(below.size()))
+
+
+@pytest.mark.parametrize("stage, changed", [(corpus_pipeline.drop_repeated_passages, 1),
+                                            (corpus_pipeline.keep_one_of_near_duplicates, 3),
+                                            (corpus_pipeline.mask_secrets, 4)])
+def test_texts_that_stay_as_they_are_are_not_shuffled(spark, scratch, stage, changed):
+    passage, story = prose(2, 60), prose(5, 100)
+    # The password is made up for the test.
+    texts = [f"{passage}\n{prose(3, 80)}", f"{passage}\n{prose(4, 80)}", story, f"{story} end", 'password = "k3&vR9!xQ2"']
+    docs = corpus(spark, scratch, [*texts, *[prose(seed, 4_000) for seed in range(10, 40)]])
+    before = {r["doc_id"]: r["text"] for r in docs.collect()}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        result = stage(spark, docs, scratch)
+        after = {r["doc_id"]: r["text"] for r in result.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert {i for i in before if before[i] != after.get(i)} == {changed}
+    assert 0 < shuffled_bytes(result._jdf.queryExecution().executedPlan()) < sum(map(len, before.values())) / 10
+
+
+def test_split_by_ids_loses_no_row(spark):
+    rows = spark.createDataFrame([(i, f"text {i}", "kept") for i in [*range(500), 7, None, None]], "doc_id int, bits string, `a.b` string")
+    among, others = split_by_ids(rows, spark.createDataFrame([(i,) for i in [*range(0, 500, 7), 7, None]], "doc_id long"))
+    assert among.columns == others.columns == rows.columns
+    assert sorted(map(repr, among.union(others).collect())) == sorted(map(repr, rows.collect()))
+    found = [r["doc_id"] for r in among.collect()]
+    assert set(range(0, 500, 7)) <= set(found) and found.count(7) == 2 and len(found) < 80
